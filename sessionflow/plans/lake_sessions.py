@@ -94,10 +94,15 @@ def sessionize(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.sessionize(lake(spark, tables))
 
 
-# Sessions of the lake's complete rows, gap 30 minutes, in plain SQL window functions.
-LAKE_SESSIONS_SQL = """
+def sessions_sql(source: str) -> str:
+    """SQL defining a ``sessions`` view over the complete rows of ``source`` (a table or subquery)."""
+    return _SESSIONS_TEMPLATE.replace("{source}", source)
+
+
+# Sessions of complete rows, gap 30 minutes, in plain SQL window functions.
+_SESSIONS_TEMPLATE = """
 WITH ev AS (
-  SELECT user_id, "timestamp" AS ts, event_type FROM lake_events
+  SELECT user_id, "timestamp" AS ts, event_type FROM {source}
   WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
 ), marked AS (
   SELECT *, CASE WHEN LAG(ts) OVER w IS NULL OR ts - LAG(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS opens
@@ -124,6 +129,8 @@ WITH ev AS (
 )
 """
 
+LAKE_SESSIONS_SQL = sessions_sql("lake_events")
+
 SESSION_METRICS_SQL = LAKE_SESSIONS_SQL + "SELECT * FROM sessions"
 
 SESSION_DURATION_SQL = LAKE_SESSIONS_SQL + "SELECT user_id, session_id, session_duration_seconds FROM sessions"
