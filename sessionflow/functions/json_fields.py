@@ -1,8 +1,10 @@
 """Typed field access on parsed JSON (VARIANT) values, as the ingest API's rules read them.
 
-A request body is parsed once with ``try_parse_json``; fields are then read with
-``try_variant_get`` and classified by ``schema_of_variant``. All of it is built-in
-expressions, so validation stays inside whole-stage code generation.
+A body is parsed once with ``try_parse_json``. The work then runs in stages, each a separate
+projection (or, inside arrays, a separate ``transform``): pick the fields out of the
+document, classify each field's JSON kind with ``schema_of_variant``, then apply the rules.
+Each stage refers to the previous one by name, so the parse and the lookups happen once per
+value instead of once per rule that reads them. All of it is built-in expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 _LONG_LIMIT = 9.223372036854775e18
 _DIGITS = r"^[+-]?[0-9]+$"
 _WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?$"
+_OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 
 def parse_json(text: Column) -> Column:
@@ -20,6 +23,11 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def looks_like_object(text: Column) -> Column:
+    """True when the text's first non-blank character opens a JSON object."""
+    return F.coalesce(text.rlike(_OBJECT_TEXT), F.lit(False))
+
+
 def field(value: Column, name: str) -> Column:
     """Field ``name`` of a JSON object as a VARIANT; SQL NULL when absent."""
     return F.try_variant_get(value, f"$.{name}", "variant")
@@ -30,41 +38,42 @@ def kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_object(value: Column) -> Column:
-    return F.coalesce(kind(value).startswith("OBJECT"), F.lit(False))
+def pick_fields(doc: Column, names: tuple[str, ...]) -> Column:
+    """Stage 1: a struct of the named fields of an object, each a VARIANT or NULL."""
+    return F.struct(*[field(doc, n).alias(n) for n in names])
 
 
-def is_json_null(value: Column) -> Column:
-    """True for an explicit JSON ``null``."""
-    return F.coalesce(kind(value) == F.lit("VOID"), F.lit(False))
+def classify_fields(fields: Column, names: tuple[str, ...]) -> Column:
+    """Stage 2: for each field ``n``, ``n`` (the VARIANT) and ``n_kind`` (its JSON kind)."""
+    parts = []
+    for n in names:
+        parts += [fields[n].alias(n), kind(fields[n]).alias(f"{n}_kind")]
+    return F.struct(*parts)
 
 
-def strict_long(value: Column) -> Column:
+def strict_long(value: Column, k: Column) -> Column:
     """A JSON integer as BIGINT; NULL for any other kind, text and booleans included."""
-    return F.when(kind(value) == F.lit("BIGINT"), F.try_variant_get(value, "$", "bigint"))
+    return F.when(k == F.lit("BIGINT"), F.try_variant_get(value, "$", "bigint"))
 
 
-def strict_string(value: Column) -> Column:
+def strict_string(value: Column, k: Column) -> Column:
     """A JSON string; NULL for any other kind."""
-    return F.when(kind(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+    return F.when(k == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
-def whole_number(value: Column) -> Column:
+def whole_number(value: Column, k: Column) -> Column:
     """The BIGINT a lenient integer field accepts, else NULL.
 
     Accepted: JSON integers, decimals and floats without a fraction, strings of decimal
     digits (optionally signed), and ``true``/``false`` as 1/0. Values beyond BIGINT are not.
     """
-    k = kind(value)
     text = F.try_variant_get(value, "$", "string")
     as_double = F.try_variant_get(value, "$", "double")
     return (
         F.when(k == F.lit("BIGINT"), F.try_variant_get(value, "$", "bigint"))
         .when(k.startswith("DECIMAL") & text.rlike(_WHOLE_DECIMAL), F.try_variant_get(value, "$", "bigint"))
         .when(
-            k.isin("DOUBLE", "FLOAT")
-            & (as_double == F.floor(as_double))
-            & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
+            k.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
             as_double.cast("long"),
         )
         .when((k == F.lit("STRING")) & text.rlike(_DIGITS), text.try_cast("long"))
@@ -72,14 +81,13 @@ def whole_number(value: Column) -> Column:
     )
 
 
-def is_falsy_time(value: Column) -> Column:
+def is_falsy_time(value: Column, k: Column) -> Column:
     """True when a time field is absent, null, numeric zero, ``false`` or an empty string."""
-    k = kind(value)
+    numeric = (k == F.lit("BIGINT")) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
     return (
         value.isNull()
         | (k == F.lit("VOID"))
-        | ((k == F.lit("BIGINT")) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"))
-        & (F.try_variant_get(value, "$", "double") == F.lit(0.0))
+        | (numeric & (F.try_variant_get(value, "$", "double") == F.lit(0.0)))
         | ((k == F.lit("BOOLEAN")) & ~F.try_variant_get(value, "$", "boolean"))
         | ((k == F.lit("STRING")) & (F.try_variant_get(value, "$", "string") == F.lit("")))
     )

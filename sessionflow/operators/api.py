@@ -7,24 +7,26 @@ booleans), ``event_type`` is exactly one of the three known types (case and spac
 absent, null or a string. A missing or falsy time takes the request's receive time. Unknown
 fields are dropped.
 
-All checks are column expressions over a VARIANT parsed once per body; a bulk envelope is
-checked with ``forall`` over its array and flattened with ``posexplode``, so nothing shuffles.
+All checks are column expressions over a VARIANT parsed once per body, run in stages (see
+``sessionflow.functions.json_fields``). A bulk envelope is checked with ``forall``-style
+array functions and flattened with ``posexplode``, so nothing shuffles.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sessionflow.functions.json_fields import (
-    field,
+    classify_fields,
     is_falsy_time,
-    is_json_null,
-    is_object,
     kind,
+    looks_like_object,
     parse_json,
+    pick_fields,
     whole_number,
 )
 from sessionflow.functions.time import to_epoch_ms
@@ -35,6 +37,7 @@ BULK_ROUTE = "/ingest/bulk"
 
 NOT_AN_OBJECT = "body is not a JSON object"
 NOT_A_LIST = "events must be a list"
+ITEM_NOT_AN_OBJECT = "event is not a JSON object"
 BAD_USER = "user_id must be a whole number"
 BAD_ITEM = "item_id must be a whole number"
 BAD_TYPE = "event_type must be one of: " + ", ".join(EVENT_TYPES)
@@ -48,77 +51,101 @@ def _clock(received_at: str = "received_at") -> Column:
     return to_epoch_ms(received_at)
 
 
-def resolved_timestamp(value: Column, clock_ms: Column) -> Column:
-    """The event time: the clock for a falsy time, a whole number kept as is, else NULL."""
-    return F.when(is_falsy_time(value), clock_ms).otherwise(whole_number(value))
+def _counted(checked: DataFrame, what: str, ok: Column) -> tuple[DataFrame, Observation]:
+    """Counts accepted and rejected requests as rows pass, before they are split.
 
+    Besides reporting the counts, the observation keeps Spark from pushing the split's filter
+    below the validation stages, which would evaluate them twice and without staging.
+    """
+    obs = Observation(f"{what}_{uuid.uuid4().hex[:8]}")
+    counted = checked.observe(obs, F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected"))
+    return counted, obs
 
-def type_ok(value: Column, allowed: tuple[str, ...] = EVENT_TYPES) -> Column:
-    """True when the field is a JSON string exactly equal to an allowed type."""
-    t = field(value, "event_type")
-    return F.coalesce((kind(t) == F.lit("STRING")) & F.try_variant_get(t, "$", "string").isin(*allowed), F.lit(False))
 
+def _normalized(k: Column, clock_ms: Column, allowed: tuple[str, ...]) -> Column:
+    """Stage 3: typed values and per-field verdicts from classified fields ``k``."""
 
-def checked_event(value: Column, clock_ms: Column, allowed: tuple[str, ...] = EVENT_TYPES) -> Column:
-    """A struct of the normalized event fields and ``reasons``, the list of broken rules."""
-    user, item = whole_number(field(value, "user_id")), whole_number(field(value, "item_id"))
-    ts_field, session = field(value, "timestamp"), field(value, "session_id")
-    ts = resolved_timestamp(ts_field, clock_ms)
-    session_ok = session.isNull() | is_json_null(session) | (kind(session) == F.lit("STRING"))
-    obj = is_object(value)
-    problems = [
-        (~obj, NOT_AN_OBJECT),
-        (obj & user.isNull(), BAD_USER),
-        (obj & item.isNull(), BAD_ITEM),
-        (obj & ~type_ok(value, allowed), BAD_TYPE),
-        (obj & ts.isNull(), BAD_TIME),
-        (obj & ~F.coalesce(session_ok, F.lit(False)), BAD_SESSION),
-    ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(text)) for cond, text in problems]), lambda r: r.isNotNull())
+    def v(name: str) -> Column:
+        return k[name]
+
+    def kd(name: str) -> Column:
+        return k[f"{name}_kind"]
+
+    type_text = F.when(kd("event_type") == F.lit("STRING"), F.try_variant_get(v("event_type"), "$", "string"))
+    falsy = is_falsy_time(v("timestamp"), kd("timestamp"))
+    session_kind = kd("session_id")
     return F.struct(
-        user.alias("user_id"),
-        item.alias("item_id"),
-        F.try_variant_get(field(value, "event_type"), "$", "string").alias("event_type"),
-        ts.alias("timestamp"),
-        F.when(kind(session) == F.lit("STRING"), F.try_variant_get(session, "$", "string")).alias("session_id"),
-        reasons.alias("reasons"),
+        whole_number(v("user_id"), kd("user_id")).alias("user_id"),
+        whole_number(v("item_id"), kd("item_id")).alias("item_id"),
+        type_text.alias("event_type"),
+        F.coalesce(type_text.isin(*allowed), F.lit(False)).alias("type_ok"),
+        F.when(falsy, clock_ms).otherwise(whole_number(v("timestamp"), kd("timestamp"))).alias("timestamp"),
+        F.when(session_kind == F.lit("STRING"), F.try_variant_get(v("session_id"), "$", "string")).alias("session_id"),
+        (v("session_id").isNull() | session_kind.isin("VOID", "STRING")).alias("session_ok"),
     )
 
 
-def _single(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("route") == F.lit(SINGLE_ROUTE)).withColumn("_body", parse_json(F.col("body")))
+def _finished(n: Column, is_obj: Column, not_object_reason: str) -> Column:
+    """Stage 4: the normalized event and ``reasons``, the list of broken rules."""
+    problems = [
+        (~is_obj, not_object_reason),
+        (is_obj & n["user_id"].isNull(), BAD_USER),
+        (is_obj & n["item_id"].isNull(), BAD_ITEM),
+        (is_obj & ~n["type_ok"], BAD_TYPE),
+        (is_obj & n["timestamp"].isNull(), BAD_TIME),
+        (is_obj & ~n["session_ok"], BAD_SESSION),
+    ]
+    reasons = F.filter(F.array(*[F.when(c, F.lit(text)) for c, text in problems]), lambda r: r.isNotNull())
+    return F.struct(*[n[c].alias(c) for c in EVENT_FIELDS], reasons.alias("reasons"))
+
+
+def _single(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+    """Single-event requests with ``_n`` (normalized fields) and ``_event`` (event and reasons)."""
+    cols = requests.columns
+    body = F.col("body")
+    parsed = requests.where(F.col("route") == F.lit(SINGLE_ROUTE)).select(
+        *cols, F.when(looks_like_object(body), parse_json(body)).alias("_doc")
+    )
+    picked = parsed.select(*cols, "_doc", pick_fields(F.col("_doc"), EVENT_FIELDS).alias("_f"))
+    typed = picked.select(*cols, "_doc", classify_fields(F.col("_f"), EVENT_FIELDS).alias("_k"))
+    normal = typed.select(*cols, "_doc", _normalized(F.col("_k"), _clock(), allowed).alias("_n"))
+    obj = F.col("_doc").isNotNull()
+    return normal.select(*cols, obj.alias("_is_object"), "_n", _finished(F.col("_n"), obj, NOT_AN_OBJECT).alias("_event"))
 
 
 def validate_schema(requests: DataFrame) -> DataFrame:
     """Per single-event request: ``accepted`` and ``reasons`` (empty when accepted)."""
-    checked = _single(requests).withColumn("_event", checked_event(F.col("_body"), _clock()))
-    return checked.select(
-        "request_id",
-        (F.size("_event.reasons") == 0).alias("accepted"),
-        F.col("_event.reasons").alias("reasons"),
+    return _single(requests).select(
+        "request_id", (F.size("_event.reasons") == 0).alias("accepted"), F.col("_event.reasons").alias("reasons")
     )
 
 
 def validate_event_type(requests: DataFrame) -> DataFrame:
     """Per single-event request whose body is a JSON object: ``type_ok``."""
-    bodies = _single(requests).where(is_object(F.col("_body")))
-    return bodies.select("request_id", type_ok(F.col("_body")).alias("type_ok"))
+    bodies, _ = _counted(_single(requests), "type_check", F.col("_is_object"))
+    return bodies.where("_is_object").select("request_id", F.col("_n.type_ok").alias("type_ok"))
 
 
 def default_timestamp(requests: DataFrame) -> DataFrame:
     """Per single-event request whose body is a JSON object: the resolved event ``timestamp``."""
-    bodies = _single(requests).where(is_object(F.col("_body")))
-    return bodies.select(
-        "request_id", resolved_timestamp(field(F.col("_body"), "timestamp"), _clock()).alias("timestamp")
-    )
+    bodies, _ = _counted(_single(requests), "time_check", F.col("_is_object"))
+    return bodies.where("_is_object").select("request_id", F.col("_n.timestamp").alias("timestamp"))
 
 
 @dataclass
 class Ingested:
-    """Accepted events and set-aside requests of one ingest run."""
+    """Accepted events and set-aside requests of one ingest run.
+
+    ``counts()`` gives the numbers of accepted and rejected requests once either DataFrame
+    has been written or otherwise computed.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    observation: Observation
+
+    def counts(self) -> dict[str, int]:
+        return {k: int(v) for k, v in self.observation.get.items()}
 
 
 def ingest_events(requests: DataFrame) -> Ingested:
@@ -126,30 +153,52 @@ def ingest_events(requests: DataFrame) -> Ingested:
 
     Requests repeated by client retries carry their own request id and each yield a row.
     """
-    checked = _single(requests).withColumn("_event", checked_event(F.col("_body"), _clock()))
     ok = F.size("_event.reasons") == 0
+    checked, obs = _counted(_single(requests), "ingest_single", ok)
     accepted = checked.where(ok).select("request_id", *[F.col(f"_event.{c}").alias(c) for c in EVENT_FIELDS])
     rejected = checked.where(~ok).select("request_id", "route", F.col("_event.reasons").alias("reasons"))
-    return Ingested(accepted, rejected)
+    return Ingested(accepted, rejected, obs)
 
 
-def _checked_envelopes(requests: DataFrame) -> DataFrame:
-    bulk = requests.where(F.col("route") == F.lit(BULK_ROUTE)).withColumn("_body", parse_json(F.col("body")))
-    items = F.try_variant_get(F.col("_body"), "$.events", "array<variant>")
+def _checked_envelopes(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+    """Bulk requests with ``_events`` (checked events) and ``_reasons`` (empty when accepted)."""
+    cols = requests.columns
+    body = F.col("body")
+    parsed = requests.where(F.col("route") == F.lit(BULK_ROUTE)).select(
+        *cols, F.when(looks_like_object(body), parse_json(body)).alias("_doc")
+    )
+    listed = parsed.select(*cols, "_doc", F.try_variant_get(F.col("_doc"), "$.events", "array<variant>").alias("_items"))
     clock = _clock()
-    checked = F.transform(items, lambda e: checked_event(e, clock))
+    picked = listed.select(
+        *cols, "_doc",
+        F.transform("_items", lambda e: F.struct(
+            F.coalesce(kind(e).startswith("OBJECT"), F.lit(False)).alias("is_obj"),
+            pick_fields(e, EVENT_FIELDS).alias("f"))).alias("_items"),
+    )
+    typed = picked.select(
+        *cols, "_doc",
+        F.transform("_items", lambda s: F.struct(s["is_obj"].alias("is_obj"), classify_fields(s["f"], EVENT_FIELDS).alias("k"))).alias("_items"),
+    )
+    normal = typed.select(
+        *cols, "_doc",
+        F.transform("_items", lambda s: F.struct(s["is_obj"].alias("is_obj"), _normalized(s["k"], clock, allowed).alias("n"))).alias("_items"),
+    )
+    checked = normal.select(
+        *cols, "_doc",
+        F.transform("_items", lambda s: _finished(s["n"], s["is_obj"], ITEM_NOT_AN_OBJECT)).alias("_events"),
+    )
     item_reasons = F.flatten(
         F.transform(
-            checked,
+            "_events",
             lambda c, i: F.transform(c["reasons"], lambda r: F.concat(F.lit("events["), i.cast("string"), F.lit("]: "), r)),
         )
     )
     reasons = (
-        F.when(~is_object(F.col("_body")), F.array(F.lit(NOT_AN_OBJECT)))
-        .when(items.isNull(), F.array(F.lit(NOT_A_LIST)))
+        F.when(F.col("_doc").isNull(), F.array(F.lit(NOT_AN_OBJECT)))
+        .when(F.col("_events").isNull(), F.array(F.lit(NOT_A_LIST)))
         .otherwise(item_reasons)
     )
-    return bulk.withColumn("_events", checked).withColumn("_reasons", reasons)
+    return checked.select(*cols, "_events", reasons.alias("_reasons"))
 
 
 @dataclass
@@ -159,42 +208,43 @@ class BulkIngested:
     accepted: DataFrame
     counts: DataFrame
     rejected: DataFrame
+    observation: Observation
 
 
 def ingest_bulk(requests: DataFrame) -> BulkIngested:
     """Bulk envelopes: all events valid, or the whole envelope is rejected; ``[]`` is valid."""
-    env = _checked_envelopes(requests)
     ok = F.size("_reasons") == 0
+    env, obs = _counted(_checked_envelopes(requests), "ingest_bulk", ok)
     good = env.where(ok)
     accepted = good.select("request_id", F.posexplode("_events").alias("position", "_e")).select(
-        "request_id", F.col("position").cast("int").alias("position"), *[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS]
+        "request_id",
+        F.col("position").cast("int").alias("position"),
+        *[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS],
     )
     counts = good.select("request_id", F.size("_events").cast("long").alias("events"))
     rejected = env.where(~ok).select("request_id", "route", F.col("_reasons").alias("reasons"))
-    return BulkIngested(accepted, counts, rejected)
+    return BulkIngested(accepted, counts, rejected, obs)
 
 
 def accepted_events(requests: DataFrame) -> DataFrame:
     """Accepted events of both routes with ``request_id`` and ``position`` (0 for single events)."""
-    single = ingest_events(requests).accepted.select(
-        "request_id", F.lit(0).cast("int").alias("position"), *EVENT_FIELDS
-    )
+    single = ingest_events(requests).accepted.select("request_id", F.lit(0).cast("int").alias("position"), *EVENT_FIELDS)
     return single.unionByName(ingest_bulk(requests).accepted)
 
 
 def ingest_outcomes(requests: DataFrame) -> DataFrame:
     """Requests and yielded events per (route, accepted); other routes count as rejected."""
-    single = _single(requests).withColumn("_event", checked_event(F.col("_body"), _clock()))
-    single = single.select(
-        "route", (F.size("_event.reasons") == 0).alias("accepted"), F.lit(1).cast("long").alias("_events")
+    single_ok = F.size("_event.reasons") == 0
+    single = _single(requests).select(
+        "route", single_ok.alias("accepted"), F.when(single_ok, 1).otherwise(0).cast("long").alias("_events")
+    )
+    bulk_ok = F.size("_reasons") == 0
+    bulk = _checked_envelopes(requests).select(
+        "route", bulk_ok.alias("accepted"), F.when(bulk_ok, F.size("_events")).otherwise(0).cast("long").alias("_events")
     )
-    env = _checked_envelopes(requests)
-    ok = F.size("_reasons") == 0
-    bulk = env.select("route", ok.alias("accepted"), F.when(ok, F.size("_events")).otherwise(0).cast("long").alias("_events"))
     other = requests.where(~F.col("route").isin(SINGLE_ROUTE, BULK_ROUTE) | F.col("route").isNull()).select(
         "route", F.lit(False).alias("accepted"), F.lit(0).cast("long").alias("_events")
     )
-    single = single.withColumn("_events", F.when(F.col("accepted"), F.col("_events")).otherwise(F.lit(0).cast("long")))
     return (
         single.unionByName(bulk)
         .unionByName(other)

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.json_fields import field, is_object, parse_json, strict_long, strict_string
+from sessionflow.functions.json_fields import (
+    classify_fields,
+    looks_like_object,
+    parse_json,
+    pick_fields,
+    strict_long,
+    strict_string,
+)
 from sessionflow.schema import EVENT_COLUMNS, MESSAGE_FIELDS
 
 
@@ -29,30 +36,30 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(message_key().alias("key"), message_value().alias("value"))
 
 
-def decoded_value(value: Column) -> Column:
-    """A message value as a struct of the five event fields.
+def _staged_decode(records: DataFrame) -> DataFrame:
+    """Decodes ``value`` into ``_e``, a struct of the five event fields, plus ``decodable``.
 
     Bytes are read as UTF-8 with invalid sequences replaced, then parsed as one JSON object.
     A missing or wrong-typed field is NULL (ids and time must be JSON integers, type and
-    session JSON strings); a NULL, empty or unparsable value gives all NULLs. Extra fields
-    are ignored and nothing is validated, so legacy type names pass through.
+    session JSON strings); a NULL, empty or unparsable value, or one that is not an object,
+    gives all NULLs. Extra fields are ignored and nothing is validated, so legacy type names
+    pass through. Parsing, field lookup and kind checks are separate projections, so each
+    runs once per record.
     """
-    doc = parse_json(F.make_valid_utf8(value.cast("string")))
-    obj = F.when(is_object(doc), doc)
-    return F.struct(
-        strict_long(field(obj, "user_id")).alias("user_id"),
-        strict_long(field(obj, "item_id")).alias("item_id"),
-        strict_string(field(obj, "event_type")).alias("event_type"),
-        strict_long(field(obj, "timestamp")).alias("timestamp"),
-        strict_string(field(obj, "session_id")).alias("session_id"),
-    )
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    parsed = records.select(F.when(looks_like_object(text), parse_json(text)).alias("_doc"))
+    picked = parsed.select("_doc", pick_fields(F.col("_doc"), MESSAGE_FIELDS).alias("_f"))
+    typed = picked.select("_doc", classify_fields(F.col("_f"), MESSAGE_FIELDS).alias("_k"))
+    k = F.col("_k")
+    readers = {"user_id": strict_long, "item_id": strict_long, "event_type": strict_string,
+               "timestamp": strict_long, "session_id": strict_string}
+    event = F.struct(*[readers[n](k[n], k[f"{n}_kind"]).alias(n) for n in MESSAGE_FIELDS])
+    return typed.select(event.alias("_e"), F.col("_doc").isNotNull().alias("decodable"))
 
 
 def decode_events(records: DataFrame) -> DataFrame:
     """One event row per record; key, topic, partition, offset and broker time are dropped."""
-    return records.select(decoded_value(F.col("value")).alias("_e")).select(
-        *[F.col(f"_e.{c}").alias(c) for c in MESSAGE_FIELDS]
-    )
+    return _staged_decode(records).select(*[F.col(f"_e.{c}").alias(c) for c in MESSAGE_FIELDS])
 
 
 def decode_to_lake_columns(records: DataFrame) -> DataFrame:
@@ -62,7 +69,4 @@ def decode_to_lake_columns(records: DataFrame) -> DataFrame:
 
 def decode_with_status(records: DataFrame) -> DataFrame:
     """Decoded events in lake column order plus ``decodable``: whether the value was a JSON object."""
-    doc = parse_json(F.make_valid_utf8(F.col("value").cast("string")))
-    return records.select(decoded_value(F.col("value")).alias("_e"), is_object(doc).alias("decodable")).select(
-        *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], "decodable"
-    )
+    return _staged_decode(records).select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], "decodable")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import api
-from sessionflow.sources.tables import read_table
+from sessionflow.sources.tables import read_table, spread_to_cores
 
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "ingest_requests")
+    return spread_to_cores(read_table(spark, tables, "ingest_requests"))
 
 
 def validate_schema(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,14 +10,14 @@ from sessionflow.plans.api_ingest import requests
 from sessionflow.plans.lake_sessions import lake
 from sessionflow.schema import EVENT_COLUMNS, RECORD_SCHEMA
 from sessionflow.sources.lake import read_event_lake, write_event_lake
-from sessionflow.sources.tables import read_table
+from sessionflow.sources.tables import read_table, spread_to_cores
 from sessionflow.sources.topic import publish_events as publish
 from sessionflow.sources.topic import read_records
 from sessionflow.sources.workspace import run_folder
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "topic_records", RECORD_SCHEMA)
+    return spread_to_cores(read_table(spark, tables, "topic_records", RECORD_SCHEMA))
 
 
 def decode_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,3 +14,16 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     """Reads table ``name``; a declared ``schema`` skips reading it from the file footers."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(folder, name))
+
+
+def spread_to_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robins a batch input over at least ``min_partitions`` tasks (default: all cores).
+
+    For per-row CPU-heavy steps such as JSON parsing of a table that arrives in fewer splits
+    than there are cores. A large input already has many splits and is returned unchanged,
+    so no shuffle is added where the scan is parallel anyway.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
