@@ -36,7 +36,7 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(message_key().alias("key"), message_value().alias("value"))
 
 
-def _staged_decode(records: DataFrame) -> DataFrame:
+def _staged_decode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decodes ``value`` into ``_e``, a struct of the five event fields, plus ``decodable``.
 
     Bytes are read as UTF-8 with invalid sequences replaced, then parsed as one JSON object.
@@ -47,14 +47,14 @@ def _staged_decode(records: DataFrame) -> DataFrame:
     runs once per record.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = records.select(F.when(looks_like_object(text), parse_json(text)).alias("_doc"))
-    picked = parsed.select("_doc", pick_fields(F.col("_doc"), MESSAGE_FIELDS).alias("_f"))
-    typed = picked.select("_doc", classify_fields(F.col("_f"), MESSAGE_FIELDS).alias("_k"))
+    parsed = records.select(*keep, F.when(looks_like_object(text), parse_json(text)).alias("_doc"))
+    picked = parsed.select(*keep, "_doc", pick_fields(F.col("_doc"), MESSAGE_FIELDS).alias("_f"))
+    typed = picked.select(*keep, "_doc", classify_fields(F.col("_f"), MESSAGE_FIELDS).alias("_k"))
     k = F.col("_k")
     readers = {"user_id": strict_long, "item_id": strict_long, "event_type": strict_string,
                "timestamp": strict_long, "session_id": strict_string}
     event = F.struct(*[readers[n](k[n], k[f"{n}_kind"]).alias(n) for n in MESSAGE_FIELDS])
-    return typed.select(event.alias("_e"), F.col("_doc").isNotNull().alias("decodable"))
+    return typed.select(*keep, event.alias("_e"), F.col("_doc").isNotNull().alias("decodable"))
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -70,3 +70,10 @@ def decode_to_lake_columns(records: DataFrame) -> DataFrame:
 def decode_with_status(records: DataFrame) -> DataFrame:
     """Decoded events in lake column order plus ``decodable``: whether the value was a JSON object."""
     return _staged_decode(records).select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], "decodable")
+
+
+def decode_with_broker_time(records: DataFrame) -> DataFrame:
+    """Decoded events in lake column order plus ``broker_ms``, the record's append time in epoch ms."""
+    with_time = records.withColumn("_broker_ms", F.unix_millis(F.col("timestamp")))
+    decoded = _staged_decode(with_time, keep=("_broker_ms",))
+    return decoded.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], F.col("_broker_ms").alias("broker_ms"))

@@ -175,3 +175,87 @@ __all__ = [
     "verify_load",
     "with_shares",
 ]
+
+
+# Lateness buckets: upper bounds in milliseconds and labels; the last bucket is open.
+LATENESS_BUCKETS = (
+    (0, "early"),
+    (60_000, "< 1 min"),
+    (600_000, "1-10 min"),
+    (3_600_000, "10-60 min"),
+    (21_600_000, "1-6 h"),
+    (86_400_000, "6-24 h"),
+    (604_800_000, "1-7 d"),
+)
+LATEST_BUCKET = ">= 7 d"
+
+
+def lateness_distribution(events: DataFrame) -> DataFrame:
+    """Records per lateness bucket: broker append time minus event time.
+
+    ``events`` are decoded records with ``broker_ms`` (see ``codec.decode_with_broker_time``).
+    Records without an event time are left out. ``early`` holds events stamped after the
+    broker received them (client clock skew).
+    """
+    lateness = F.col("broker_ms") - F.col("timestamp")
+    label, order = None, None
+    for i, (bound, text) in enumerate(LATENESS_BUCKETS):
+        cond = lateness < F.lit(bound)
+        label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
+        order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
+    label = label.otherwise(F.lit(LATEST_BUCKET))
+    order = order.otherwise(F.lit(len(LATENESS_BUCKETS)))
+    counts = (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy(order.alias("bucket_order"), label.alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    return counts.withColumn("bucket_order", F.col("bucket_order").cast("int"))
+
+
+def busiest_users(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with most events per active clock hour, from complete rows.
+
+    Two partial aggregates (per user and hour, then per user) keep a crawler's millions of
+    events to one row per hour before the per-user step.
+    """
+    hourly = (
+        events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("user_id", floor_to("timestamp", 3_600_000).alias("_hour"))
+        .agg(F.count(F.lit(1)).alias("_events"))
+    )
+    per_user = hourly.groupBy("user_id").agg(
+        F.sum("_events").cast("long").alias("events"), F.count(F.lit(1)).alias("active_hours")
+    )
+    ranked = per_user.withColumn("events_per_active_hour", F.col("events") / F.col("active_hours"))
+    return ranked.orderBy(F.col("events_per_active_hour").desc(), F.col("user_id").asc()).limit(k)
+
+
+def reconcile_sessions(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per status, how many session ids the stored warehouse table and a rebuild agree on.
+
+    ``rebuilt`` is in the warehouse shape (see ``sessions.warehouse_projection``). Stored
+    rows are first collapsed to distinct versions. Statuses: ``match`` (one stored version,
+    equal to the rebuild), ``stale_copies`` (the rebuild is stored along with other versions),
+    ``differs`` (no stored version equals it), ``only_stored``, ``only_rebuilt``.
+    """
+    versions = stored.select(*WAREHOUSE_COLUMNS).distinct()
+    fresh = rebuilt.select(*WAREHOUSE_COLUMNS).withColumn("_fresh", F.lit(True))
+    compared = versions.alias("s").join(
+        fresh.alias("r"),
+        [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in WAREHOUSE_COLUMNS],
+        "left",
+    )
+    per_id = compared.groupBy(F.col("s.session_id").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("_versions"), F.max(F.col("r._fresh").isNotNull()).alias("_has_fresh")
+    )
+    ids = rebuilt.select("session_id", F.lit(True).alias("_rebuilt"))
+    both = per_id.join(ids, "session_id", "full")
+    status = (
+        F.when(F.col("_versions").isNull(), F.lit("only_rebuilt"))
+        .when(F.col("_rebuilt").isNull(), F.lit("only_stored"))
+        .when(F.col("_has_fresh") & (F.col("_versions") == 1), F.lit("match"))
+        .when(F.col("_has_fresh"), F.lit("stale_copies"))
+        .otherwise(F.lit("differs"))
+    )
+    return both.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("sessions"))

@@ -43,3 +43,18 @@ TOP_ITEMS_SQL = """
 SELECT item_id, COUNT(*) AS views FROM lake_events
 WHERE event_type = 'view' AND item_id IS NOT NULL
 GROUP BY item_id ORDER BY views DESC, item_id LIMIT 10"""
+
+
+def busiest_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Users with most events per active hour: crawler candidates."""
+    return reports.busiest_users(lake(spark, tables), 10)
+
+
+BUSIEST_USERS_SQL = """
+WITH hourly AS (
+  SELECT user_id, "timestamp" // 3600000 AS h, COUNT(*) AS n FROM lake_events
+  WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2
+)
+SELECT user_id, CAST(SUM(n) AS BIGINT) AS events, COUNT(*) AS active_hours,
+       CAST(SUM(n) AS DOUBLE) / COUNT(*) AS events_per_active_hour
+FROM hourly GROUP BY user_id ORDER BY events_per_active_hour DESC, user_id LIMIT 10"""

@@ -65,3 +65,27 @@ def topic_sessions(spark: SparkSession, tables: str) -> DataFrame:
     )
     write_event_lake(decoded.select(*EVENT_COLUMNS), lake_path)
     return sessions.session_metrics(read_event_lake(spark, lake_path))
+
+
+def lateness_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """How late events reach the topic, bucketed, to choose a watermark for live panels."""
+    from sessionflow.operators.reports import lateness_distribution as distribution
+
+    decoded = codec.decode_with_broker_time(records(spark, tables))
+    return distribution(decoded).select("bucket_order", "bucket", "records")
+
+
+LATENESS_DISTRIBUTION_SQL = """
+WITH late AS (
+  SELECT epoch_us("timestamp") // 1000 - TRY_CAST(json_extract(doc, '$.timestamp') AS BIGINT) AS ms,
+         json_type(doc, '$.timestamp') AS kind
+  FROM (SELECT "timestamp", TRY_CAST(try(decode(value)) AS JSON) AS doc FROM topic_records)
+)
+SELECT CAST(CASE WHEN ms < 0 THEN 0 WHEN ms < 60000 THEN 1 WHEN ms < 600000 THEN 2 WHEN ms < 3600000 THEN 3
+                 WHEN ms < 21600000 THEN 4 WHEN ms < 86400000 THEN 5 WHEN ms < 604800000 THEN 6 ELSE 7 END AS INTEGER)
+         AS bucket_order,
+       CASE WHEN ms < 0 THEN 'early' WHEN ms < 60000 THEN '< 1 min' WHEN ms < 600000 THEN '1-10 min'
+            WHEN ms < 3600000 THEN '10-60 min' WHEN ms < 21600000 THEN '1-6 h' WHEN ms < 86400000 THEN '6-24 h'
+            WHEN ms < 604800000 THEN '1-7 d' ELSE '>= 7 d' END AS bucket,
+       COUNT(*) AS records
+FROM late WHERE kind IN ('BIGINT', 'UBIGINT') AND ms IS NOT NULL GROUP BY 1, 2"""
