@@ -80,18 +80,22 @@ def publish_events(
     order_by: tuple[str, ...] = ("timestamp",),
     extra_columns: tuple[str, ...] = (),
 ) -> None:
-    """Publishes events keyed by user id, in ``order_by`` order per key.
-
-    Rows are hash-partitioned by key and sorted within each task, so all messages of a key are
-    sent by one task in order. Through Kafka the producer waits for every replica
-    (``acks=all``), retries 3 times and keeps one request in flight so retries cannot reorder
-    messages; pass other producer settings in ``kafka_options``. A file topic stores the same
-    records with ``partition`` and an ``offset`` that increases in send order.
+    """Publishes events keyed by user id, in ``order_by`` order per key (NULL times first).
+
+    Rows are hash-partitioned by key over the session's shuffle partitions and sorted by key
+    and ``order_by`` within each task, so every key's messages are sent by one task, in order,
+    while the send as a whole runs on as many tasks as the shuffle has. Through Kafka the
+    producer waits for every replica (``acks=all``), retries 3 times and keeps one request
+    in flight so retries cannot reorder messages; pass other producer settings in
+    ``kafka_options``. A file topic stores the same records in ``partitions`` topic
+    partitions, with an ``offset`` that increases in send order.
     """
     messages = events.select(
         message_key().alias("key"), message_value(*MESSAGE_FIELDS).alias("value"), *order_by, *extra_columns
     )
-    sort_keys = [F.col(c).asc_nulls_first() for c in order_by]
+    ordered = messages.repartition("key").sortWithinPartitions(
+        "key", *[F.col(c).asc_nulls_first() for c in order_by]
+    )
     if kafka_options is not None:
         producer = {
             "kafka.acks": "all",
@@ -99,23 +103,12 @@ def publish_events(
             "kafka.max.in.flight.requests.per.connection": "1",
             **kafka_options,
         }
-        (
-            messages.repartition("key")
-            .sortWithinPartitions("key", *sort_keys)
-            .select("key", "value")
-            .write.format("kafka")
-            .options(**producer)
-            .option("topic", topic)
-            .save()
-        )
+        ordered.select("key", "value").write.format("kafka").options(**producer).option("topic", topic).save()
         return
     if path is None:
         raise ValueError("give kafka_options or a record folder path")
-    part = partition_of("key", partitions)
     records = (
-        messages.withColumn("partition", part)
-        .repartition(partitions, "partition")
-        .sortWithinPartitions("partition", *sort_keys)
+        ordered.withColumn("partition", partition_of("key", partitions))
         .withColumn("offset", F.monotonically_increasing_id())
         .withColumn("topic", F.lit(topic))
         .withColumn("timestamp", F.current_timestamp())

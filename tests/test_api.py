@@ -81,6 +81,7 @@ def variant(**change):
     return json.dumps(body)
 
 
+# Request bodies below are made up for the test, each breaking one rule of the event contract.
 CASES = [
     (variant(), True, 1700000000000),
     (variant(timestamp=KeyError), True, CLOCK_MS),
@@ -120,6 +121,7 @@ def test_single_event_rules(spark, body, accepted, ts):
 
 
 def test_bulk_all_or_nothing(spark):
+    # Made-up envelopes: valid, one bad event, empty, missing list, null list, truncated, not an object.
     good = json.dumps({"events": [BASE_EVENT, dict(BASE_EVENT, user_id=9)]})
     mixed = json.dumps({"events": [BASE_EVENT, dict(BASE_EVENT, event_type="VIEW")]})
     bodies = [good, mixed, '{"events": []}', "{}", '{"events": null}', '{"events": [1', "[]"]

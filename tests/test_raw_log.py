@@ -9,7 +9,7 @@ from sessionflow.plans import raw_log as raw_plans
 from sessionflow.sources.raw_log import read_raw_csv
 from tests.helpers import assert_same_rows, duck, rows_of
 
-# Header in mixed case with an extra column; types in several spellings.
+# A made-up log: header in mixed case with an extra column; types in several spellings.
 SAMPLE_CSV = """Timestamp,VisitorId,Event,ItemId,Extra
 1700000000000,1,VIEW,10,
 1700000030000,1,AddToCart,10,
