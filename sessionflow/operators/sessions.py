@@ -24,7 +24,7 @@ number n and the first timed session is n + 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import EVENT_FLAGS, count_type, type_flag, weighted
@@ -77,17 +77,19 @@ def _cells(events: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def _numbered_cells(cells: DataFrame, gap_ms: int) -> DataFrame:
+def _numbered_cells(cells: DataFrame, gap_ms: int, null_times_open: bool = True) -> DataFrame:
     """Numbers sessions along each user's cells.
 
     A timed cell opens a session when it is the user's first timed cell or its first event
     follows the previous cell's last event by more than the gap. The NULL-time cell sorts
-    first and opens one session per row.
+    first and opens one session per row, or none with ``null_times_open=False``, for callers
+    that drop those rows afterwards.
     """
     by_time = Window.partitionBy("user_id").orderBy(F.col("_cell").asc_nulls_first())
     prev_last = F.lag("_last").over(by_time)
+    null_weight = F.col("_rows") if null_times_open else F.lit(0)
     opens = (
-        F.when(F.col("_cell").isNull(), F.col("_rows"))
+        F.when(F.col("_cell").isNull(), null_weight)
         .when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_ms)), F.lit(1))
         .otherwise(F.lit(0))
         .cast("long")
@@ -101,20 +103,7 @@ def _session_id(user_id: Column, number: Column) -> Column:
     return F.concat_ws("_", user_id.cast("string"), number.cast("string"))
 
 
-def session_metrics(
-    events: DataFrame,
-    gap_ms: int = SESSION_GAP_MS,
-    weights: tuple[float, float, float] = SCORE_WEIGHTS,
-) -> DataFrame:
-    """One row per session of the complete rows of ``events``.
-
-    Columns: user_id, session_id, session_start, session_end (epoch ms), total_events (any
-    type), view_count, addtocart_count, transaction_count (exact type matches),
-    session_duration_seconds ((end - start) / 1000) and engagement_score (weighted counts,
-    1/3/5 by default, not normalized by length). Repeated rows all count; a client-sent
-    session id is ignored.
-    """
-    numbered = _numbered_cells(_cells(complete_events(events), gap_ms), gap_ms)
+def _sessions_from_cells(numbered: DataFrame, weights: tuple[float, float, float]) -> DataFrame:
     sessions = numbered.groupBy("user_id", "session_number").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
@@ -139,6 +128,47 @@ def session_metrics(
     )
 
 
+def session_metrics(
+    events: DataFrame,
+    gap_ms: int = SESSION_GAP_MS,
+    weights: tuple[float, float, float] = SCORE_WEIGHTS,
+) -> DataFrame:
+    """One row per session of the complete rows of ``events``.
+
+    Columns: user_id, session_id, session_start, session_end (epoch ms), total_events (any
+    type), view_count, addtocart_count, transaction_count (exact type matches),
+    session_duration_seconds ((end - start) / 1000) and engagement_score (weighted counts,
+    1/3/5 by default, not normalized by length). Repeated rows all count; a client-sent
+    session id is ignored.
+    """
+    numbered = _numbered_cells(_cells(complete_events(events), gap_ms), gap_ms)
+    return _sessions_from_cells(numbered, weights)
+
+
+def counted_session_metrics(
+    events: DataFrame,
+    observation: Observation,
+    gap_ms: int = SESSION_GAP_MS,
+    weights: tuple[float, float, float] = SCORE_WEIGHTS,
+) -> DataFrame:
+    """``session_metrics`` that also counts, into ``observation``, ``events_read`` and
+    ``events_set_aside`` (rows without a user or a time).
+
+    Incomplete rows travel as cells of their own, at most one per user plus the NULL user's
+    cells, and are dropped just before the session roll-up. So the counts are taken in the
+    last stage of whatever action computes the sessions, where Spark applies each task's
+    metrics exactly once even when lost executors force earlier stages to rerun.
+    """
+    numbered = _numbered_cells(_cells(events, gap_ms), gap_ms, null_times_open=False)
+    incomplete = F.col("user_id").isNull() | F.col("_cell").isNull()
+    counted = numbered.observe(
+        observation,
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("events_read"),
+        F.coalesce(F.sum(F.when(incomplete, F.col("_rows"))), F.lit(0)).cast("long").alias("events_set_aside"),
+    )
+    return _sessions_from_cells(counted.where(~incomplete), weights)
+
+
 def session_duration(sessions: DataFrame) -> DataFrame:
     """Per session, its length in fractional seconds."""
     return sessions.select("user_id", "session_id", "session_duration_seconds")
@@ -298,6 +328,7 @@ def session_boundaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataF
 __all__ = [
     "SESSION_COLUMNS",
     "complete_events",
+    "counted_session_metrics",
     "engaged_sessions",
     "engagement_rate",
     "engagement_score",

@@ -83,18 +83,16 @@ def load_sessions(
 
     Rows without a user or a time are set aside: counted during the load and, with
     ``set_aside_path``, written there. That write scans only rows with NULLs, which Parquet
-    statistics let it skip to. The default mode replaces the table, so a rerun over the same
-    history adds no rows; ``mode="append"`` adds every session again.
+    statistics let it skip to. The counts come from the stage that writes the sessions, so a
+    rerun of earlier stages after an executor loss cannot inflate them. The default mode
+    replaces the table, so a rerun over the same history adds no rows; ``mode="append"`` adds
+    every session again.
     """
     spark = events.sparkSession
     input_obs, built_obs = Observation("load_input"), Observation("load_sessions")
-    incomplete = F.col("user_id").isNull() | F.col("timestamp").isNull()
-    counted = events.observe(
-        input_obs,
-        F.count(F.lit(1)).alias("events_read"),
-        F.count_if(incomplete).alias("events_set_aside"),
+    built = sessions.counted_session_metrics(events, input_obs, gap_ms).observe(
+        built_obs, F.count(F.lit(1)).alias("sessions")
     )
-    built = sessions.session_metrics(counted, gap_ms).observe(built_obs, F.count(F.lit(1)).alias("sessions"))
     store.write(built, mode)
     if set_aside_path is not None:
         sessions.incomplete_events(events).write.mode("overwrite").parquet(set_aside_path)

@@ -40,14 +40,15 @@ def publish_events(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Validates both API routes and publishes accepted events keyed by user.
 
-    Events of one request keep their array order within a key; rejected requests publish nothing.
+    Per key, records go out in request order and, within a request, in array order; rejected
+    requests publish nothing.
     """
     topic_path = run_folder(spark, "api-topic")
     accepted = api.accepted_events(requests(spark, tables))
     publish(
         accepted,
         path=topic_path,
-        order_by=("timestamp", "request_id", "position"),
+        order_by=("request_id", "position"),
         extra_columns=("request_id", "position"),
     )
     return spark.read.parquet(topic_path).select("request_id", "position", "key", "value")

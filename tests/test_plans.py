@@ -49,3 +49,15 @@ def test_reports_use_partial_aggregation(spark, sf001):
     assert "partial_count" in plan
     plan = physical(lake_panels.unique_users(spark, sf001))
     assert plan.count("HashAggregate") >= 3
+
+
+def test_load_counts_taken_after_last_shuffle(spark, sf001):
+    from pyspark.sql import Observation
+
+    from sessionflow.operators import sessions
+    from sessionflow.sources.lake import read_event_lake
+
+    df = sessions.counted_session_metrics(read_event_lake(spark, f"{sf001}/lake_events.parquet"), Observation("t"))
+    plan = physical(df)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("CollectMetrics") < plan.index("Exchange")
