@@ -9,28 +9,35 @@ from sessionflow.sources.tables import read_table, spread_to_cores
 
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The API request log, spread over the cores for parsing."""
     return spread_to_cores(read_table(spark, tables, "ingest_requests"))
 
 
 def validate_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Per single-event request: accepted, and the reasons when not."""
     return api.validate_schema(requests(spark, tables))
 
 
 def validate_event_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Per single-event object body: whether its type is exactly a known type."""
     return api.validate_event_type(requests(spark, tables))
 
 
 def default_timestamp(spark: SparkSession, tables: str) -> DataFrame:
+    """Per single-event object body: its event time, the receive time when missing or falsy."""
     return api.default_timestamp(requests(spark, tables))
 
 
 def ingest_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted single events with their request id."""
     return api.ingest_events(requests(spark, tables)).accepted
 
 
 def ingest_bulk(spark: SparkSession, tables: str) -> DataFrame:
+    """Events of accepted bulk envelopes with request id and array position."""
     return api.ingest_bulk(requests(spark, tables)).accepted
 
 
 def ingest_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests and yielded events per route and outcome."""
     return api.ingest_outcomes(requests(spark, tables))

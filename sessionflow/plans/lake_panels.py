@@ -9,22 +9,27 @@ from sessionflow.plans.lake_sessions import lake
 
 
 def event_type_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Lake rows and share per event type (the pie panel)."""
     return reports.event_type_breakdown(lake(spark, tables))
 
 
 def events_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Lake rows per 10-second bucket of event time (the line panel)."""
     return reports.events_over_time(lake(spark, tables))
 
 
 def unique_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact number of distinct users in the lake (the metric panel)."""
     return reports.unique_users(lake(spark, tables))
 
 
 def unique_users_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of distinct users, within 5% (the panel's sketch)."""
     return reports.unique_users_approx(lake(spark, tables))
 
 
 def top_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most-viewed items (the bar panel)."""
     return reports.top_items(lake(spark, tables), 10)
 
 

@@ -14,10 +14,12 @@ LAST_WEEK_END_MS = 1782691200000
 
 
 def lake(spark: SparkSession, tables: str) -> DataFrame:
+    """The event lake table of the folder, read with the declared event schema."""
     return read_event_lake(spark, table_path(tables, "lake_events"))
 
 
 def built_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Scored sessions of the lake's complete rows."""
     return sessions.session_metrics(lake(spark, tables))
 
 
@@ -27,14 +29,17 @@ def session_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def session_duration(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session, its length in fractional seconds."""
     return sessions.session_duration(built_sessions(spark, tables))
 
 
 def engagement_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session, views + 3 * cart additions + 5 * purchases."""
     return sessions.engagement_score(built_sessions(spark, tables))
 
 
 def engagement_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per session, (views + 3 * carts + 10 * purchases) per minute; NULL for zero-length sessions."""
     return sessions.engagement_rate(built_sessions(spark, tables))
 
 
@@ -45,10 +50,12 @@ def engaged_sessions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warehouse_projection(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions in the nine-column warehouse shape, users beyond 32 bits left out."""
     return sessions.warehouse_projection(built_sessions(spark, tables))
 
 
 def user_summary_from_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user of freshly built sessions: count, mean length, purchases, cart additions, views."""
     return reports.user_summary_from_sessions(built_sessions(spark, tables))
 
 
@@ -58,10 +65,12 @@ def top_users_from_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def duration_distribution_from_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Freshly built sessions per length bucket."""
     return reports.duration_distribution(built_sessions(spark, tables))
 
 
 def conversion_funnel_from_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Views, cart additions, purchases and purchases per hundred views over freshly built sessions."""
     return reports.conversion_funnel(built_sessions(spark, tables))
 
 
@@ -71,26 +80,32 @@ def quarantine_incomplete_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lake row with 0/1 view, cart and purchase flags."""
     return sessions.event_flags(lake(spark, tables))
 
 
 def previous_event_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lake row with its user's previous event time."""
     return sessions.previous_event_time(lake(spark, tables))
 
 
 def event_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lake row with the fractional seconds since its user's previous event."""
     return sessions.event_gaps(lake(spark, tables))
 
 
 def session_boundaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lake row flagged 1 when it opens a session."""
     return sessions.session_boundaries(lake(spark, tables))
 
 
 def session_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lake row with its user's running session number."""
     return sessions.session_numbers(lake(spark, tables))
 
 
 def sessionize(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lake row stamped with its session number and ``<user_id>_<number>`` id."""
     return sessions.sessionize(lake(spark, tables))
 
 

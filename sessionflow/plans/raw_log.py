@@ -10,18 +10,22 @@ from sessionflow.sources.tables import read_table
 
 
 def raw_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The historical log as text columns."""
     return read_table(spark, tables, "raw_events")
 
 
 def normalize_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """The log with canonical column names and only the four event fields."""
     return raw_log.normalize_columns(raw_events(spark, tables))
 
 
 def normalize_event_type(spark: SparkSession, tables: str) -> DataFrame:
+    """The renamed log with event types lower-cased, not trimmed."""
     return raw_log.normalize_event_type(raw_log.normalize_columns(raw_events(spark, tables)))
 
 
 def filter_event_types(spark: SparkSession, tables: str) -> DataFrame:
+    """The renamed log without rows whose type is not exactly a known type."""
     return raw_log.filter_event_types(raw_log.normalize_columns(raw_events(spark, tables)))
 
 

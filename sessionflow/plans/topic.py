@@ -17,14 +17,17 @@ from sessionflow.sources.workspace import run_folder
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
+    """The topic's records, spread over the cores for decoding."""
     return spread_to_cores(read_table(spark, tables, "topic_records", RECORD_SCHEMA))
 
 
 def decode_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every topic record decoded into the five event fields."""
     return codec.decode_events(records(spark, tables))
 
 
 def encode_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every lake row encoded as a keyed topic message."""
     return codec.encode_events(lake(spark, tables))
 
 
