@@ -170,3 +170,26 @@ def test_lake_queries_match_sql(spark, data_root, folder, name):
     cols = ["user_id", "timestamp", expected.columns[-1]] if name in (
         "previous_event_time", "event_gaps", "session_boundaries") else None
     assert_same_rows(getattr(lake_sessions, name)(spark, tables), expected, cols)
+
+
+def test_hot_user_and_copy_block(spark):
+    # A made-up crawler: one event every 2 s for 6 hours, a 40-minute pause, then 3 more
+    # hours, plus 20,000 exact copies of one event and two ordinary users.
+    crawler = [(42, i % 50, "view", i * 2000) for i in range(6 * 1800)]
+    crawler += [(42, 7, "addtocart", 6 * 3_600_000 + 2_400_000 + i * 2000) for i in range(3 * 1800)]
+    copies = [(43, 1, "transaction", 5_000)] * 20_000
+    others = [(44, 1, "view", 0), (44, 1, "view", 1_800_001), (45, 2, "view", 10)]
+    rows = crawler + copies + others
+    df = spark.createDataFrame([(u, i, BASE + t, None, e) for u, i, e, t in rows], EVENT_SCHEMA)
+    got = {(r.user_id, r.session_id): [r.session_start - BASE, r.session_end - BASE, r.total_events, r.view_count,
+                                       r.addtocart_count, r.transaction_count]
+           for r in sessions.session_metrics(df).collect()}
+    assert got == brute_sessions(rows)
+    assert got[(42, "42_1")][2] == 6 * 1800 and got[(42, "42_2")][2] == 3 * 1800
+    assert got[(43, "43_1")][2] == 20_000
+    cells = sessions._cells(sessions.complete_events(df), 1_800_000).where("user_id = 42").count()
+    assert cells <= 20
+    numbers = sessions.session_numbers(df).where("user_id = 43").select("session_number").distinct().collect()
+    assert [r.session_number for r in numbers] == [1]
+    prev = sessions.previous_event_time(df).where("user_id = 43").groupBy("prev_timestamp").count().collect()
+    assert sorted((r.prev_timestamp is None, r["count"]) for r in prev) == [(False, 19_999), (True, 1)]
