@@ -10,7 +10,7 @@ from sessionflow.sources.tables import read_table, spread_to_cores
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
     """The API request log, spread over the cores for parsing."""
-    return spread_to_cores(read_table(spark, tables, "ingest_requests"))
+    return spread_to_cores(read_table(spark, tables, "ingest_requests"), "request_id")
 
 
 def validate_schema(spark: SparkSession, tables: str) -> DataFrame:

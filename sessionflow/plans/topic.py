@@ -18,7 +18,7 @@ from sessionflow.sources.workspace import run_folder
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
     """The topic's records, spread over the cores for decoding."""
-    return spread_to_cores(read_table(spark, tables, "topic_records", RECORD_SCHEMA))
+    return spread_to_cores(read_table(spark, tables, "topic_records", RECORD_SCHEMA), "topic", "partition", "offset")
 
 
 def decode_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,14 +16,17 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
-def spread_to_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robins a batch input over at least ``min_partitions`` tasks (default: all cores).
+def spread_to_cores(df: DataFrame, *key_columns: str, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a batch input over at least ``min_partitions`` tasks (default: all cores).
 
     For per-row CPU-heavy steps such as JSON parsing of a table that arrives in fewer splits
-    than there are cores. A large input already has many splits and is returned unchanged,
-    so no shuffle is added where the scan is parallel anyway.
+    than there are cores. Rows are hash-partitioned by ``key_columns``, which should identify
+    a row (a request id, a record's topic position), so the spread is even and deterministic
+    under task retries without a sort; without keys it falls back to round-robin. A large
+    input already has many splits and is returned unchanged, so no shuffle is added where the
+    scan is parallel anyway.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *key_columns) if key_columns else df.repartition(target)
