@@ -263,7 +263,7 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def _previous_times(events: DataFrame, gap_ms: int) -> DataFrame:
+def _previous_times(events: DataFrame, gap_ms: int, row_id: str | None = None) -> DataFrame:
     """Every event with ``prev_timestamp``, the time of the row just before it in its user's order.
 
     Computed without a per-user window over events. Rows are reduced to one per distinct
@@ -271,8 +271,13 @@ def _previous_times(events: DataFrame, gap_ms: int) -> DataFrame:
     window inside each (user, cell), which holds at most one row per millisecond of the gap,
     or else from the last time of the user's previous cell. Among k rows tied at time t after
     a row at p, one row (the lowest row id) gets p and the others t.
+
+    ``row_id`` names a column that identifies rows and is stable across scans, such as the
+    one ``read_event_lake_with_row_ids`` adds; without it, ids come from
+    ``monotonically_increasing_id``, which is stable only while the input's partitioning is.
     """
-    ev = events.withColumn("_rid", F.monotonically_increasing_id())
+    rid = F.col(row_id) if row_id else F.monotonically_increasing_id()
+    ev = events.withColumn("_rid", rid)
     distinct_times = (
         ev.groupBy("user_id", "timestamp")
         .agg(F.min("_rid").alias("_first_rid"))
@@ -303,24 +308,24 @@ def _previous_times(events: DataFrame, gap_ms: int) -> DataFrame:
     return joined.select(*_event_columns(e, "e"), prev.alias("prev_timestamp"))
 
 
-def previous_event_time(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def previous_event_time(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id: str | None = None) -> DataFrame:
     """Every event with the time of the same user's previous event (NULL for the first).
 
     ``gap_ms`` only sets the width of the cells the work is split by; the result does not
-    depend on it.
+    depend on it. ``row_id`` is as in ``_previous_times``.
     """
-    return _previous_times(events, gap_ms)
+    return _previous_times(events, gap_ms, row_id)
 
 
-def event_gaps(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def event_gaps(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id: str | None = None) -> DataFrame:
     """Every event with ``prev_timestamp`` and ``time_diff``, the fractional seconds since it."""
-    prev = _previous_times(events, gap_ms)
+    prev = _previous_times(events, gap_ms, row_id)
     return prev.withColumn("time_diff", ms_to_seconds(F.col("timestamp") - F.col("prev_timestamp")))
 
 
-def session_boundaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def session_boundaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id: str | None = None) -> DataFrame:
     """Every event with ``new_session``: 1 for a user's first event, a NULL time or a gap over the limit."""
-    prev = _previous_times(events, gap_ms)
+    prev = _previous_times(events, gap_ms, row_id)
     opens = F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > F.lit(gap_ms))
     return prev.select(*EVENT_COLUMNS, F.coalesce(opens, F.lit(True)).cast("int").alias("new_session"))
 

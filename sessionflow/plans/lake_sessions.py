@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import reports, sessions
-from sessionflow.sources.lake import read_event_lake
+from sessionflow.sources.lake import read_event_lake, read_event_lake_with_row_ids
 from sessionflow.sources.tables import table_path
 
 # Last week of June 2026 in UTC epoch ms, the default period of the engaged-sessions report.
@@ -84,19 +84,24 @@ def event_flags(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.event_flags(lake(spark, tables))
 
 
+def lake_with_row_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """The lake with a ``row_id`` that is stable across scans and task retries."""
+    return read_event_lake_with_row_ids(spark, table_path(tables, "lake_events"))
+
+
 def previous_event_time(spark: SparkSession, tables: str) -> DataFrame:
     """Every lake row with its user's previous event time."""
-    return sessions.previous_event_time(lake(spark, tables))
+    return sessions.previous_event_time(lake_with_row_ids(spark, tables), row_id="row_id")
 
 
 def event_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Every lake row with the fractional seconds since its user's previous event."""
-    return sessions.event_gaps(lake(spark, tables))
+    return sessions.event_gaps(lake_with_row_ids(spark, tables), row_id="row_id")
 
 
 def session_boundaries(spark: SparkSession, tables: str) -> DataFrame:
     """Every lake row flagged 1 when it opens a session."""
-    return sessions.session_boundaries(lake(spark, tables))
+    return sessions.session_boundaries(lake_with_row_ids(spark, tables), row_id="row_id")
 
 
 def session_numbers(spark: SparkSession, tables: str) -> DataFrame:

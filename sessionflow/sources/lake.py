@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -17,6 +18,17 @@ def read_event_lake(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
 
 
+def read_event_lake_with_row_ids(spark: SparkSession, path: str, column: str = "row_id") -> DataFrame:
+    """The lake with a stable 64-bit ``row_id`` per stored row.
+
+    The id hashes the row's file path and position in that file, so it is the same in every
+    scan and every task retry, whatever the partitioning.
+    """
+    lake = spark.read.schema(EVENT_SCHEMA).parquet(path)
+    rid = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return lake.select(*EVENT_COLUMNS, rid.alias(column))
+
+
 def write_event_lake(events: DataFrame, path: str, mode: str = "append") -> None:
     """Appends events as Parquet partitioned by ``event_type``.
 
