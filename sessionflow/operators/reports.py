@@ -259,3 +259,16 @@ def reconcile_sessions(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .otherwise(F.lit("differs"))
     )
     return both.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def sessions_per_day(sessions: DataFrame) -> DataFrame:
+    """Per UTC day of session start: sessions, events, type counts and the conversion rate."""
+    day = F.date_from_unix_date(F.floor(F.col("session_start") / F.lit(86_400_000)).cast("int"))
+    daily = sessions.groupBy(day.alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("total_events").cast("long").alias("events"),
+        F.sum("view_count").cast("long").alias("total_views"),
+        F.sum("addtocart_count").cast("long").alias("total_atc"),
+        F.sum("transaction_count").cast("long").alias("total_purchases"),
+    )
+    return daily.withColumn("conversion_rate", percent_half_up("total_purchases", "total_views"))

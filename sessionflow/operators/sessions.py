@@ -350,3 +350,35 @@ __all__ = [
     "warehouse_projection",
     "with_engagement_rate",
 ]
+
+
+def item_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per item, the sessions that viewed, carted and bought it, and bought-per-viewed.
+
+    Complete rows only. Events are rolled up per (user, cell, item) and joined to the
+    numbered cells, not to the events, so a best-selling item's events are combined before
+    any shuffle.
+    """
+    complete = complete_events(events).where(F.col("item_id").isNotNull())
+    numbered = _numbered_cells(_cells(complete_events(events), gap_ms), gap_ms).select(
+        "user_id", "_cell", "session_number"
+    )
+    per_cell = complete.groupBy("user_id", _cell(gap_ms).alias("_cell"), "item_id").agg(
+        F.max(type_flag(VIEW)).alias("_viewed"),
+        F.max(type_flag(ADDTOCART)).alias("_carted"),
+        F.max(type_flag(TRANSACTION)).alias("_bought"),
+    )
+    per_session = (
+        per_cell.join(numbered, ["user_id", "_cell"])
+        .groupBy("item_id", "user_id", "session_number")
+        .agg(F.max("_viewed").alias("_viewed"), F.max("_carted").alias("_carted"), F.max("_bought").alias("_bought"))
+    )
+    funnel = per_session.groupBy("item_id").agg(
+        F.sum("_viewed").cast("long").alias("sessions_viewed"),
+        F.sum("_carted").cast("long").alias("sessions_carted"),
+        F.sum("_bought").cast("long").alias("sessions_bought"),
+    )
+    return funnel.withColumn(
+        "bought_per_viewed",
+        F.when(F.col("sessions_viewed") > 0, F.col("sessions_bought") / F.col("sessions_viewed")),
+    )

@@ -57,7 +57,7 @@ def busiest_users(spark: SparkSession, tables: str) -> DataFrame:
 
 BUSIEST_USERS_SQL = """
 WITH hourly AS (
-  SELECT user_id, "timestamp" // 3600000 AS h, COUNT(*) AS n FROM lake_events
+  SELECT user_id, CAST(floor("timestamp" / 3600000) AS BIGINT) AS h, COUNT(*) AS n FROM lake_events
   WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2
 )
 SELECT user_id, CAST(SUM(n) AS BIGINT) AS events, COUNT(*) AS active_hours,

@@ -265,3 +265,42 @@ SELECT user_id, item_id, "timestamp",
        concat_ws('_', CAST(user_id AS VARCHAR), CAST(session_number AS VARCHAR)) AS session_id,
        event_type, session_number
 FROM ({SESSION_NUMBERS_SQL})"""
+
+
+def sessions_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions, events, type counts and conversion per UTC day of session start."""
+    return reports.sessions_per_day(built_sessions(spark, tables))
+
+
+def item_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Per item: sessions that viewed, carted and bought it, and bought per viewed."""
+    return sessions.item_funnel(lake(spark, tables))
+
+
+SESSIONS_PER_DAY_SQL = (
+    LAKE_SESSIONS_SQL
+    + """
+SELECT CAST(make_timestamp(CAST(floor(session_start / 86400000) AS BIGINT) * 86400000000) AS DATE) AS session_date,
+       COUNT(*) AS sessions, CAST(SUM(total_events) AS BIGINT) AS events,
+       CAST(SUM(view_count) AS BIGINT) AS total_views, CAST(SUM(addtocart_count) AS BIGINT) AS total_atc,
+       CAST(SUM(transaction_count) AS BIGINT) AS total_purchases,
+       CAST((20000 * SUM(transaction_count) + SUM(view_count)) // NULLIF(2 * SUM(view_count), 0) AS DOUBLE)
+         / 100 AS conversion_rate
+FROM sessions GROUP BY 1"""
+)
+
+ITEM_FUNNEL_SQL = f"""
+WITH stamped AS (
+  SELECT * FROM ({SESSION_NUMBERS_SQL.replace("FROM lake_events", 'FROM lake_events WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL')})
+  WHERE item_id IS NOT NULL
+), per_session AS (
+  SELECT item_id, user_id, session_number,
+         MAX(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS v,
+         MAX(CASE WHEN event_type = 'addtocart' THEN 1 ELSE 0 END) AS c,
+         MAX(CASE WHEN event_type = 'transaction' THEN 1 ELSE 0 END) AS b
+  FROM stamped GROUP BY 1, 2, 3
+)
+SELECT item_id, CAST(SUM(v) AS BIGINT) AS sessions_viewed, CAST(SUM(c) AS BIGINT) AS sessions_carted,
+       CAST(SUM(b) AS BIGINT) AS sessions_bought,
+       CASE WHEN SUM(v) > 0 THEN CAST(SUM(b) AS DOUBLE) / SUM(v) END AS bought_per_viewed
+FROM per_session GROUP BY item_id"""
