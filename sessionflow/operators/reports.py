@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.events import count_type, duration_bucket, percent_half_up
+from sessionflow.functions.events import duration_bucket, percent_half_up
 from sessionflow.functions.time import floor_to, to_instant
 from sessionflow.schema import TRAFFIC_BUCKET_MS, VIEW, WAREHOUSE_COLUMNS
 
@@ -159,7 +159,6 @@ def verify_load(table: DataFrame) -> DataFrame:
 
 __all__ = [
     "conversion_funnel",
-    "count_type",
     "duplicate_sessions",
     "duration_distribution",
     "event_type_breakdown",

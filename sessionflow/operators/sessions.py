@@ -34,7 +34,6 @@ from sessionflow.schema import (
     EVENT_COLUMNS,
     RATE_WEIGHTS,
     SCORE_WEIGHTS,
-    SESSION_COLUMNS,
     SESSION_GAP_MS,
     TRANSACTION,
     VIEW,
@@ -238,21 +237,54 @@ def _event_columns(df: DataFrame, prefix: str) -> list[Column]:
     return [F.col(f"{prefix}.{c}").alias(c) for c in EVENT_COLUMNS]
 
 
+# No cell index reaches this value, so it can stand for "no time" in a join key.
+_NO_CELL = -(2**63)
+
+
+def _with_keys(events: DataFrame, gap_ms: int) -> DataFrame:
+    """Adds plain join keys: ``_u``/``_nu`` for the user (NULL users as one group) and ``_c``,
+    the cell with NULL times as ``_NO_CELL``.
+
+    Keys computed once as columns let every aggregate, window and join below partition on
+    the same attributes, so Spark reuses one partitioning instead of re-shuffling for the
+    NULL-safe comparisons.
+    """
+    return events.select(
+        "*",
+        F.col("user_id").isNull().alias("_nu"),
+        F.coalesce(F.col("user_id"), F.lit(0).cast("long")).alias("_u"),
+        F.coalesce(_cell(gap_ms), F.lit(_NO_CELL)).alias("_c"),
+    )
+
+
 def session_numbers(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Every event with ``session_number``: the user's count of session openings up to its time.
 
     All rows are kept. Tied times share a number; NULL times count as equal to each other and
     before all others.
     """
-    numbered = _numbered_cells(_cells(events, gap_ms), gap_ms).select("user_id", "_cell", "session_number")
-    ev = events.withColumn("_cell", _cell(gap_ms)).alias("e")
-    cells = numbered.alias("c")
-    joined = ev.join(
-        cells,
-        F.col("e.user_id").eqNullSafe(F.col("c.user_id")) & F.col("e._cell").eqNullSafe(F.col("c._cell")),
-        "inner",
+    keyed = _with_keys(events, gap_ms)
+    cells = keyed.groupBy("_u", "_nu", "_c").agg(
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    return joined.select(*_event_columns(ev, "e"), F.col("c.session_number").alias("session_number"))
+    by_time = Window.partitionBy("_u", "_nu").orderBy("_c")
+    prev_last = F.lag("_last").over(by_time)
+    opens = (
+        F.when(F.col("_c") == F.lit(_NO_CELL), F.col("_rows"))
+        .when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_ms)), F.lit(1))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (
+        cells.withColumn("_opens", opens)
+        .withColumn("session_number", F.sum("_opens").over(running))
+        .select("_u", "_nu", "_c", "session_number")
+    )
+    joined = keyed.join(numbered, ["_u", "_nu", "_c"])
+    return joined.select(*EVENT_COLUMNS, "session_number")
 
 
 def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -266,46 +298,35 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 def _previous_times(events: DataFrame, gap_ms: int, row_id: str | None = None) -> DataFrame:
     """Every event with ``prev_timestamp``, the time of the row just before it in its user's order.
 
-    Computed without a per-user window over events. Rows are reduced to one per distinct
-    (user_id, timestamp) by a partial aggregate; the previous distinct time comes from a
-    window inside each (user, cell), which holds at most one row per millisecond of the gap,
-    or else from the last time of the user's previous cell. Among k rows tied at time t after
-    a row at p, one row (the lowest row id) gets p and the others t.
+    Computed without a per-user window over events. Timed rows are reduced to one per
+    distinct (user, timestamp) by a partial aggregate; the previous distinct time comes from
+    a window inside each (user, cell), which holds at most one row per millisecond of the
+    gap, or else from the last time of the user's previous cell. Among k rows tied at time t
+    after a row at p, one row (the lowest row id) gets p and the others t. Rows without a
+    time sort first, so their predecessor's time is always NULL, and they are not joined.
 
     ``row_id`` names a column that identifies rows and is stable across scans, such as the
     one ``read_event_lake_with_row_ids`` adds; without it, ids come from
     ``monotonically_increasing_id``, which is stable only while the input's partitioning is.
     """
     rid = F.col(row_id) if row_id else F.monotonically_increasing_id()
-    ev = events.withColumn("_rid", rid)
-    distinct_times = (
-        ev.groupBy("user_id", "timestamp")
-        .agg(F.min("_rid").alias("_first_rid"))
-        .withColumn("_cell", _cell(gap_ms))
+    untimed = events.where(F.col("timestamp").isNull()).select(
+        *EVENT_COLUMNS, F.lit(None).cast("long").alias("prev_timestamp")
     )
-    in_cell = Window.partitionBy("user_id", "_cell").orderBy("timestamp")
+    timed = _with_keys(events.where(F.col("timestamp").isNotNull()), gap_ms).withColumn("_rid", rid)
+    distinct_times = timed.groupBy("_u", "_nu", "_c", "timestamp").agg(F.min("_rid").alias("_first_rid"))
+    in_cell = Window.partitionBy("_u", "_nu", "_c").orderBy("timestamp")
     distinct_times = distinct_times.withColumn("_prev_in_cell", F.lag("timestamp").over(in_cell))
-    cell_last = distinct_times.groupBy("user_id", "_cell").agg(F.max("timestamp").alias("_last"))
-    along_cells = Window.partitionBy("user_id").orderBy(F.col("_cell").asc_nulls_first())
-    cell_last = cell_last.withColumn("_prev_cell_last", F.lag("_last").over(along_cells))
-    t, c = distinct_times.alias("t"), cell_last.alias("c")
-    timeline = t.join(
-        c, F.col("t.user_id").eqNullSafe(F.col("c.user_id")) & F.col("t._cell").eqNullSafe(F.col("c._cell"))
-    ).select(
-        F.col("t.user_id").alias("user_id"),
-        F.col("t.timestamp").alias("timestamp"),
-        F.col("t._first_rid").alias("_first_rid"),
-        F.coalesce(F.col("t._prev_in_cell"), F.col("c._prev_cell_last")).alias("_prev_distinct"),
-    )
-    e, tl = ev.alias("e"), timeline.alias("tl")
-    joined = e.join(
-        tl,
-        F.col("e.user_id").eqNullSafe(F.col("tl.user_id")) & F.col("e.timestamp").eqNullSafe(F.col("tl.timestamp")),
-    )
-    prev = F.when(F.col("e._rid") == F.col("tl._first_rid"), F.col("tl._prev_distinct")).otherwise(
-        F.col("e.timestamp")
+    cell_last = distinct_times.groupBy("_u", "_nu", "_c").agg(F.max("timestamp").alias("_last"))
+    along_cells = Window.partitionBy("_u", "_nu").orderBy("_c")
+    cell_last = cell_last.withColumn("_prev_cell_last", F.lag("_last").over(along_cells)).drop("_last")
+    timeline = distinct_times.join(cell_last, ["_u", "_nu", "_c"]).select(
+        "_u", "_nu", "_c", "timestamp", "_first_rid",
+        F.coalesce(F.col("_prev_in_cell"), F.col("_prev_cell_last")).alias("_prev_distinct"),
     )
-    return joined.select(*_event_columns(e, "e"), prev.alias("prev_timestamp"))
+    joined = timed.join(timeline, ["_u", "_nu", "_c", "timestamp"])
+    prev = F.when(F.col("_rid") == F.col("_first_rid"), F.col("_prev_distinct")).otherwise(F.col("timestamp"))
+    return joined.select(*EVENT_COLUMNS, prev.alias("prev_timestamp")).unionByName(untimed)
 
 
 def previous_event_time(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id: str | None = None) -> DataFrame:
@@ -331,7 +352,6 @@ def session_boundaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id:
 
 
 __all__ = [
-    "SESSION_COLUMNS",
     "complete_events",
     "counted_session_metrics",
     "engaged_sessions",
