@@ -14,7 +14,6 @@ array functions and flattened with ``posexplode``, so nothing shuffles.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -29,6 +28,7 @@ from sessionflow.functions.json_fields import (
     pick_fields,
     whole_number,
 )
+from sessionflow.functions.metrics import observation
 from sessionflow.functions.time import to_epoch_ms
 from sessionflow.schema import EVENT_TYPES
 
@@ -57,7 +57,7 @@ def _counted(checked: DataFrame, what: str, ok: Column) -> tuple[DataFrame, Obse
     Besides reporting the counts, the observation keeps Spark from pushing the split's filter
     below the validation stages, which would evaluate them twice and without staging.
     """
-    obs = Observation(f"{what}_{uuid.uuid4().hex[:8]}")
+    obs = observation(what)
     counted = checked.observe(obs, F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected"))
     return counted, obs
 

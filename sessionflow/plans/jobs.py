@@ -9,10 +9,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionflow.functions.metrics import observation
 from sessionflow.operators import raw_log, reports, sessions
 from sessionflow.schema import EVENT_SCHEMA, RAW_EVENT_COLUMNS, SESSION_COLUMNS, SESSION_GAP_MS, SESSION_SCHEMA
 from sessionflow.sources.lake import read_event_lake
@@ -37,7 +38,7 @@ def import_raw_log(raw: DataFrame, out_path: str) -> ImportResult:
     files listed in the stream's commit log.
     """
     spark = raw.sparkSession
-    read_obs, kept_obs = Observation("raw_rows_read"), Observation("raw_rows_kept")
+    read_obs, kept_obs = observation("raw_rows_read"), observation("raw_rows_kept")
     counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     events = raw_log.import_raw_events(counted).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     events.write.mode("errorifexists").partitionBy("event_type").parquet(out_path)
@@ -89,7 +90,7 @@ def load_sessions(
     every session again.
     """
     spark = events.sparkSession
-    input_obs, built_obs = Observation("load_input"), Observation("load_sessions")
+    input_obs, built_obs = observation("load_input"), observation("load_sessions")
     built = sessions.counted_session_metrics(events, input_obs, gap_ms).observe(
         built_obs, F.count(F.lit(1)).alias("sessions")
     )
@@ -161,7 +162,7 @@ def session_backfill(
     untouched. Returns the rebuilt sessions.
     """
     built = sessions.session_metrics(read_event_lake(spark, lake_path), gap_ms)
-    dates_obs = Observation("backfill_dates")
+    dates_obs = observation("backfill_dates")
     chosen = sessions_starting_between(built, lo, hi).observe(
         dates_obs, F.collect_set("session_date").alias("dates")
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.functions.metrics import observation
 from sessionflow.operators import api, codec, sessions
 from sessionflow.plans.api_ingest import requests
 from sessionflow.plans.lake_sessions import lake
@@ -34,7 +35,7 @@ def encode_events(spark: SparkSession, tables: str) -> DataFrame:
 def publish_events(spark: SparkSession, tables: str) -> DataFrame:
     """Publishes the lake's events with a user to a new topic folder; returns what it holds."""
     topic_path = run_folder(spark, "topic")
-    left_out = Observation("publish_left_out")
+    left_out = observation("publish_left_out")
     events = lake(spark, tables).observe(left_out, F.count_if(F.col("user_id").isNull()).alias("without_user"))
     publish(events.where(F.col("user_id").isNotNull()), path=topic_path)
     return read_records(spark, topic_path).select("key", "value", "partition")
@@ -63,7 +64,7 @@ def topic_sessions(spark: SparkSession, tables: str) -> DataFrame:
     Records that are not a JSON object still land (as all-NULL rows) and are counted.
     """
     lake_path = run_folder(spark, "topic-lake")
-    undecodable = Observation("undecodable_records")
+    undecodable = observation("undecodable_records")
     decoded = codec.decode_with_status(records(spark, tables)).observe(
         undecodable, F.count_if(~F.col("decodable")).alias("records")
     )
