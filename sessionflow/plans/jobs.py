@@ -15,7 +15,15 @@ from pyspark.sql.types import StructType
 
 from sessionflow.functions.metrics import observation
 from sessionflow.operators import raw_log, reports, sessions
-from sessionflow.schema import EVENT_SCHEMA, RAW_EVENT_COLUMNS, SESSION_COLUMNS, SESSION_GAP_MS, SESSION_SCHEMA
+from sessionflow.schema import (
+    EVENT_SCHEMA,
+    RAW_EVENT_COLUMNS,
+    SESSION_COLUMNS,
+    SESSION_GAP_MS,
+    SESSION_SCHEMA,
+    WAREHOUSE_COLUMNS,
+    WAREHOUSE_DDL_TYPES,
+)
 from sessionflow.sources.lake import read_event_lake
 from sessionflow.sources.session_table import JdbcSessionTable, ParquetSessionTable
 
@@ -186,3 +194,26 @@ def session_backfill(
         day += dt.timedelta(days=1)
     spark.catalog.dropTempView(view)
     return spark.table(table).where((F.col("session_date") >= F.lit(lo)) & (F.col("session_date") < F.lit(hi)))
+
+
+@dataclass
+class WarehouseLoad:
+    """What one load of the documented warehouse table did."""
+
+    table: DataFrame
+    rows_stored: int
+    sessions_left_out: int
+
+
+def load_warehouse_table(built: DataFrame, store: JdbcSessionTable, mode: str = "overwrite") -> WarehouseLoad:
+    """Stores sessions in the documented nine-column warehouse shape.
+
+    The table is declared with the documented SQL types (``WAREHOUSE_DDL_TYPES``). Sessions
+    whose user id does not fit a 32-bit INTEGER are left out and counted in the writing stage.
+    """
+    left_out = observation("warehouse_left_out")
+    counted = built.observe(left_out, F.count_if(~sessions.user_fits_int()).alias("sessions"))
+    store.column_types = WAREHOUSE_DDL_TYPES
+    store.write(sessions.warehouse_projection(counted), mode)
+    table = store.read(built.sparkSession)
+    return WarehouseLoad(table, check_loaded(table), int(left_out.get["sessions"]))

@@ -50,8 +50,15 @@ def engaged_sessions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def warehouse_projection(spark: SparkSession, tables: str) -> DataFrame:
-    """Sessions in the nine-column warehouse shape, users beyond 32 bits left out."""
-    return sessions.warehouse_projection(built_sessions(spark, tables))
+    """Sessions loaded into a table declared with the documented warehouse types, read back.
+
+    Users beyond 32 bits are left out and counted by the load.
+    """
+    from sessionflow.plans.jobs import load_warehouse_table
+    from sessionflow.plans.loads import embedded_derby_table
+
+    load = load_warehouse_table(built_sessions(spark, tables), embedded_derby_table(spark, "clickstream_sessions"))
+    return load.table
 
 
 def user_summary_from_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -89,9 +89,12 @@ WAREHOUSE_SCHEMA = T.StructType(
     ]
 )
 WAREHOUSE_COLUMNS = tuple(f.name for f in WAREHOUSE_SCHEMA)
+# Column types of the documented warehouse table, in Spark SQL type names that each JDBC dialect
+# maps to its own. The documented FLOAT is an 8-byte float, so it is given as DOUBLE: a FLOAT
+# column would come back through JDBC as a 4-byte float.
 WAREHOUSE_DDL_TYPES = (
     "session_id VARCHAR(36), user_id INTEGER, session_start TIMESTAMP, session_end TIMESTAMP, "
-    "session_duration_seconds FLOAT, view_count INTEGER, addtocart_count INTEGER, "
+    "session_duration_seconds DOUBLE, view_count INTEGER, addtocart_count INTEGER, "
     "transaction_count INTEGER, total_events INTEGER"
 )
 

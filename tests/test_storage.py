@@ -114,3 +114,20 @@ def test_backfill_replaces_only_its_dates(spark, tmp_path):
     table = spark.table("backfill_test")
     dates = sorted(str(r.session_date) for r in table.select("session_date").collect())
     assert dates == ["2026-06-01", "2026-06-02", "2026-06-05"]
+
+
+def test_warehouse_load_declares_types_and_counts_left_out(spark, tmp_path):
+    base = 1_780_272_000_000
+    events = spark.createDataFrame(
+        [(1, 1, base, None, "view"), (1, 1, base + 36_967, None, "transaction"), (3_000_000_000, 1, base, None, "view")],
+        EVENT_SCHEMA,
+    )
+    store = JdbcSessionTable(url=f"jdbc:derby:{tmp_path}/wh;create=true", table="clickstream_sessions",
+                             driver="org.apache.derby.jdbc.EmbeddedDriver")
+    load = jobs.load_warehouse_table(sessions.session_metrics(events), store)
+    assert load.sessions_left_out == 1 and load.rows_stored == 1
+    types = dict(load.table.dtypes)
+    assert types["user_id"] == "int" and types["session_duration_seconds"] == "double"
+    assert types["session_start"] == "timestamp" and types["total_events"] == "int"
+    row = load.table.first()
+    assert row.session_duration_seconds == 36.967 and row.session_id == "1_1"
