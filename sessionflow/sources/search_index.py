@@ -20,11 +20,17 @@ def write_index_batch(
     index_path: str,
     fmt: str = "json",
     options: dict[str, str] | None = None,
+    id_column: str | None = None,
 ) -> bool:
-    """Writes one micro-batch; empty batches write nothing. Returns whether anything was written."""
+    """Writes one micro-batch; empty batches write nothing. Returns whether anything was written.
+
+    ``id_column`` keeps a document id column (see ``codec.decode_with_position``) for
+    connectors that upsert by id; map it in ``options`` the way the connector expects.
+    """
     if batch.isEmpty():
         return False
-    docs = batch.select(*[c for c in MESSAGE_FIELDS if c in batch.columns])
+    keep = [c for c in MESSAGE_FIELDS if c in batch.columns] + ([id_column] if id_column else [])
+    docs = batch.select(*keep)
     writer = docs.write.format(fmt).options(**(options or {}))
     if fmt in ("json", "parquet", "orc"):
         writer.mode("overwrite").save(f"{index_path.rstrip('/')}/batch_id={batch_id}")
