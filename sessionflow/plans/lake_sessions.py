@@ -49,18 +49,6 @@ def engaged_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.engaged_sessions(scored, LAST_WEEK_START_MS, LAST_WEEK_END_MS, threshold=0.8)
 
 
-def warehouse_projection(spark: SparkSession, tables: str) -> DataFrame:
-    """Sessions loaded into a table declared with the documented warehouse types, read back.
-
-    Users beyond 32 bits are left out and counted by the load.
-    """
-    from sessionflow.plans.jobs import load_warehouse_table
-    from sessionflow.plans.loads import embedded_derby_table
-
-    load = load_warehouse_table(built_sessions(spark, tables), embedded_derby_table(spark, "clickstream_sessions"))
-    return load.table
-
-
 def user_summary_from_events(spark: SparkSession, tables: str) -> DataFrame:
     """Per user of freshly built sessions: count, mean length, purchases, cart additions, views."""
     return reports.user_summary_from_sessions(built_sessions(spark, tables))
@@ -185,19 +173,6 @@ SELECT * FROM (
 WHERE engagement_rate > 0.8 AND session_start >= 1782086400000 AND session_start < 1782691200000"""
 )
 
-WAREHOUSE_PROJECTION_SQL = (
-    LAKE_SESSIONS_SQL
-    + """
-SELECT session_id, CAST(user_id AS INTEGER) AS user_id,
-       make_timestamp(session_start * 1000) AS session_start,
-       make_timestamp(session_end * 1000) AS session_end,
-       session_duration_seconds, CAST(view_count AS INTEGER) AS view_count,
-       CAST(addtocart_count AS INTEGER) AS addtocart_count,
-       CAST(transaction_count AS INTEGER) AS transaction_count,
-       CAST(total_events AS INTEGER) AS total_events
-FROM sessions WHERE user_id BETWEEN -2147483648 AND 2147483647"""
-)
-
 USER_SUMMARY_FROM_EVENTS_SQL = (
     LAKE_SESSIONS_SQL
     + """

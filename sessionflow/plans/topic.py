@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.metrics import observation
-from sessionflow.operators import api, codec, sessions
+from sessionflow.operators import api, codec, reports, sessions
 from sessionflow.plans.api_ingest import requests
 from sessionflow.plans.lake_sessions import lake
 from sessionflow.schema import EVENT_COLUMNS, RECORD_SCHEMA
@@ -74,10 +74,8 @@ def topic_sessions(spark: SparkSession, tables: str) -> DataFrame:
 
 def lateness_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """How late events reach the topic, bucketed, to choose a watermark for live panels."""
-    from sessionflow.operators.reports import lateness_distribution as distribution
-
     decoded = codec.decode_with_broker_time(records(spark, tables))
-    return distribution(decoded).select("bucket_order", "bucket", "records")
+    return reports.lateness_distribution(decoded).select("bucket_order", "bucket", "records")
 
 
 LATENESS_DISTRIBUTION_SQL = """

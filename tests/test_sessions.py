@@ -159,7 +159,7 @@ def test_six_hour_gap_counts(spark, data_root):
     "name",
     ["session_metrics", "sessionize", "session_numbers", "previous_event_time", "event_gaps", "session_boundaries",
      "top_users_from_events", "user_summary_from_events", "conversion_funnel_from_events",
-     "duration_distribution_from_events", "engaged_sessions", "warehouse_projection", "event_flags",
+     "duration_distribution_from_events", "engaged_sessions", "event_flags",
      "quarantine_incomplete_events", "engagement_rate", "sessions_per_day", "item_funnel"],
 )
 def test_lake_queries_match_sql(spark, data_root, folder, name):
@@ -193,3 +193,11 @@ def test_hot_user_and_copy_block(spark):
     assert [r.session_number for r in numbers] == [1]
     prev = sessions.previous_event_time(df).where("user_id = 43").groupBy("prev_timestamp").count().collect()
     assert sorted((r.prev_timestamp is None, r["count"]) for r in prev) == [(False, 19_999), (True, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_warehouse_load_matches_sql(spark, data_root, folder):
+    from sessionflow.plans import loads
+
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(loads.warehouse_projection(spark, tables), duck(tables).execute(loads.WAREHOUSE_PROJECTION_SQL).df())
