@@ -132,12 +132,13 @@ def test_bulk_all_or_nothing(spark):
     assert sorted(r.request_id for r in out.rejected.collect()) == [1, 3, 4, 5, 6]
 
 
-def test_matches_python_model(spark, sf001):
-    reqs = spark.read.parquet(f"{sf001}/ingest_requests.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_python_model(spark, data_root, folder):
+    reqs = spark.read.parquet(f"{data_root}/{folder}/ingest_requests.parquet")
     pdf = reqs.toPandas()
     expected_single, expected_bulk, expected_reject = {}, {}, set()
     for r in pdf.itertuples(index=False):
-        clock = int(pd.Timestamp(r.received_at).value // 1_000_000)
+        clock = None if pd.isna(r.received_at) else int(pd.Timestamp(r.received_at).value // 1_000_000)
         doc = parse(r.body)
         if r.route == "/ingest":
             ev, reasons = model_event(doc, clock)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.operators import codec
@@ -49,8 +50,9 @@ def test_decode_edge_values(spark):
     assert got[7] == (None,) * 5
 
 
-def test_decode_matches_python(spark, sf001):
-    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_python(spark, data_root, folder):
+    records = spark.read.parquet(f"{data_root}/{folder}/topic_records.parquet")
     got = codec.decode_events(records).toPandas()
 
     def decode(raw):
