@@ -41,3 +41,55 @@ def ingest_bulk(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Requests and yielded events per route and outcome."""
     return api.ingest_outcomes(requests(spark, tables))
+
+
+def _json_whole_sql(path: str) -> str:
+    """SQL for the lenient integer rule on one JSON field of ``doc``."""
+    kind, text = f"json_type(doc, '{path}')", f"json_extract_string(doc, '{path}')"
+    number = f"TRY_CAST({text} AS DOUBLE)"
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT) "
+        f"WHEN {kind} = 'DOUBLE' AND {number} = floor({number}) AND abs({number}) < 9.2e18 THEN CAST({number} AS BIGINT) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) "
+        f"WHEN {kind} = 'BOOLEAN' THEN CASE WHEN {text} = 'true' THEN 1 ELSE 0 END END"
+    )
+
+
+def _single_requests_sql() -> str:
+    ts_kind, ts_text = "json_type(doc, '$.timestamp')", "json_extract_string(doc, '$.timestamp')"
+    falsy = (
+        f"({ts_kind} IS NULL OR {ts_kind} = 'NULL' "
+        f"OR ({ts_kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({ts_text} AS DOUBLE) = 0) "
+        f"OR ({ts_kind} = 'BOOLEAN' AND {ts_text} = 'false') OR ({ts_kind} = 'VARCHAR' AND {ts_text} = ''))"
+    )
+    return f"""
+WITH req AS (
+  SELECT request_id, epoch_us(received_at) // 1000 AS clock,
+         CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(body AS JSON) END AS doc
+  FROM ingest_requests WHERE route = '/ingest'
+), checked AS (
+  SELECT request_id, doc IS NOT NULL AS is_object,
+         {_json_whole_sql('$.user_id')} AS user_id,
+         {_json_whole_sql('$.item_id')} AS item_id,
+         CASE WHEN json_type(doc, '$.event_type') = 'VARCHAR' THEN json_extract_string(doc, '$.event_type') END AS event_type,
+         CASE WHEN {falsy} THEN clock ELSE {_json_whole_sql('$.timestamp')} END AS "timestamp",
+         CASE WHEN json_type(doc, '$.session_id') = 'VARCHAR' THEN json_extract_string(doc, '$.session_id') END AS session_id,
+         json_type(doc, '$.session_id') IS NULL OR json_type(doc, '$.session_id') IN ('NULL', 'VARCHAR') AS session_ok
+  FROM req
+)
+"""
+
+
+# Single-event requests checked field by field, as plain SQL over the JSON text.
+SINGLE_REQUESTS_SQL = _single_requests_sql()
+
+VALIDATE_EVENT_TYPE_SQL = SINGLE_REQUESTS_SQL + """
+SELECT request_id, COALESCE(event_type IN ('view', 'addtocart', 'transaction'), FALSE) AS type_ok
+FROM checked WHERE is_object"""
+
+DEFAULT_TIMESTAMP_SQL = SINGLE_REQUESTS_SQL + 'SELECT request_id, "timestamp" FROM checked WHERE is_object'
+
+INGEST_EVENTS_SQL = SINGLE_REQUESTS_SQL + """
+SELECT request_id, user_id, item_id, event_type, "timestamp", session_id FROM checked
+WHERE is_object AND user_id IS NOT NULL AND item_id IS NOT NULL
+  AND event_type IN ('view', 'addtocart', 'transaction') AND "timestamp" IS NOT NULL AND session_ok"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.metrics import observation
 from sessionflow.operators import api, codec, reports, sessions
 from sessionflow.plans.api_ingest import requests
-from sessionflow.plans.lake_sessions import lake
+from sessionflow.plans.lake_sessions import lake, sessions_sql
 from sessionflow.schema import EVENT_COLUMNS, RECORD_SCHEMA
 from sessionflow.sources.lake import read_event_lake, write_event_lake
 from sessionflow.sources.tables import read_table, spread_to_cores
@@ -92,3 +92,23 @@ SELECT CAST(CASE WHEN ms < 0 THEN 0 WHEN ms < 60000 THEN 1 WHEN ms < 600000 THEN
             WHEN ms < 604800000 THEN '1-7 d' ELSE '>= 7 d' END AS bucket,
        COUNT(*) AS records
 FROM late WHERE kind IN ('BIGINT', 'UBIGINT') AND ms IS NOT NULL GROUP BY 1, 2"""
+
+
+# Topic records decoded: a JSON object's integer ids and time, and its string type and session;
+# anything else, and any value that is not valid UTF-8 JSON object text, gives NULLs.
+DECODE_EVENTS_SQL = """
+WITH docs AS (
+  SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS doc
+  FROM (SELECT TRY_CAST(try(decode(value)) AS JSON) AS j FROM topic_records)
+)
+SELECT CASE WHEN json_type(doc, '$.user_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(doc, '$.user_id') AS BIGINT) END AS user_id,
+       CASE WHEN json_type(doc, '$.item_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(doc, '$.item_id') AS BIGINT) END AS item_id,
+       CASE WHEN json_type(doc, '$.event_type') = 'VARCHAR' THEN json_extract_string(doc, '$.event_type') END AS event_type,
+       CASE WHEN json_type(doc, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(doc, '$.timestamp') AS BIGINT) END AS "timestamp",
+       CASE WHEN json_type(doc, '$.session_id') = 'VARCHAR' THEN json_extract_string(doc, '$.session_id') END AS session_id
+FROM docs"""
+
+TOPIC_SESSIONS_SQL = sessions_sql(f"({DECODE_EVENTS_SQL})") + "SELECT * FROM sessions"

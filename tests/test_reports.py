@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from sessionflow.operators import reports, sessions
-from sessionflow.plans import lake_panels, topic, warehouse
+from sessionflow.plans import api_ingest, lake_panels, streams, topic, warehouse
 from sessionflow.schema import EVENT_SCHEMA, WAREHOUSE_SCHEMA
 from tests.helpers import assert_same_rows, duck
 
@@ -20,7 +20,11 @@ from tests.helpers import assert_same_rows, duck
      (warehouse, "warehouse_duplicate_sessions"), (warehouse, "verify_load"),
      (warehouse, "warehouse_reconciliation"), (lake_panels, "event_type_breakdown"),
      (lake_panels, "events_over_time"), (lake_panels, "unique_users"), (lake_panels, "top_items"),
-     (lake_panels, "busiest_users"), (topic, "lateness_distribution")],
+     (lake_panels, "busiest_users"), (topic, "lateness_distribution"), (topic, "decode_events"),
+     (topic, "topic_sessions"), (streams, "read_event_stream"), (streams, "stream_to_lake"),
+     (streams, "stream_to_search_index"), (streams, "stream_fan_out"), (streams, "event_type_breakdown_stream"),
+     (streams, "events_over_time_stream"), (streams, "top_items_stream"), (api_ingest, "validate_event_type"),
+     (api_ingest, "default_timestamp"), (api_ingest, "ingest_events")],
 )
 def test_matches_sql(spark, data_root, folder, module, name):
     tables = f"{data_root}/{folder}"
