@@ -55,27 +55,56 @@ def _json_whole_sql(path: str) -> str:
     )
 
 
-def _single_requests_sql() -> str:
+def _checked_sql(source: str) -> str:
+    """A ``checked`` CTE over ``source``, a CTE with ``doc`` (the event JSON) and ``clock``."""
     ts_kind, ts_text = "json_type(doc, '$.timestamp')", "json_extract_string(doc, '$.timestamp')"
     falsy = (
         f"({ts_kind} IS NULL OR {ts_kind} = 'NULL' "
         f"OR ({ts_kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({ts_text} AS DOUBLE) = 0) "
         f"OR ({ts_kind} = 'BOOLEAN' AND {ts_text} = 'false') OR ({ts_kind} = 'VARCHAR' AND {ts_text} = ''))"
     )
+    return f"""checked AS (
+  SELECT *, is_object AND user_id IS NOT NULL AND item_id IS NOT NULL
+            AND COALESCE(event_type IN ('view', 'addtocart', 'transaction'), FALSE)
+            AND "timestamp" IS NOT NULL AND session_ok AS valid
+  FROM (
+    SELECT {source}.*, COALESCE(json_type(doc) = 'OBJECT', FALSE) AS is_object,
+           {_json_whole_sql('$.user_id')} AS user_id,
+           {_json_whole_sql('$.item_id')} AS item_id,
+           CASE WHEN json_type(doc, '$.event_type') = 'VARCHAR' THEN json_extract_string(doc, '$.event_type') END AS event_type,
+           CASE WHEN {falsy} THEN clock ELSE {_json_whole_sql('$.timestamp')} END AS "timestamp",
+           CASE WHEN json_type(doc, '$.session_id') = 'VARCHAR' THEN json_extract_string(doc, '$.session_id') END AS session_id,
+           json_type(doc, '$.session_id') IS NULL OR json_type(doc, '$.session_id') IN ('NULL', 'VARCHAR') AS session_ok
+    FROM {source})
+)"""
+
+
+def _single_requests_sql() -> str:
     return f"""
 WITH req AS (
   SELECT request_id, epoch_us(received_at) // 1000 AS clock,
          CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(body AS JSON) END AS doc
   FROM ingest_requests WHERE route = '/ingest'
-), checked AS (
-  SELECT request_id, doc IS NOT NULL AS is_object,
-         {_json_whole_sql('$.user_id')} AS user_id,
-         {_json_whole_sql('$.item_id')} AS item_id,
-         CASE WHEN json_type(doc, '$.event_type') = 'VARCHAR' THEN json_extract_string(doc, '$.event_type') END AS event_type,
-         CASE WHEN {falsy} THEN clock ELSE {_json_whole_sql('$.timestamp')} END AS "timestamp",
-         CASE WHEN json_type(doc, '$.session_id') = 'VARCHAR' THEN json_extract_string(doc, '$.session_id') END AS session_id,
-         json_type(doc, '$.session_id') IS NULL OR json_type(doc, '$.session_id') IN ('NULL', 'VARCHAR') AS session_ok
-  FROM req
+), {_checked_sql("req")}
+"""
+
+
+def _bulk_requests_sql() -> str:
+    return f"""
+WITH env AS (
+  SELECT request_id, epoch_us(received_at) // 1000 AS clock,
+         CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(body AS JSON) END AS doc
+  FROM ingest_requests WHERE route = '/ingest/bulk'
+), lists AS (
+  SELECT request_id, clock,
+         CASE WHEN json_type(doc, '$.events') = 'ARRAY' THEN from_json(json_extract(doc, '$.events'), '["JSON"]') END AS items
+  FROM env
+), elements AS (
+  SELECT request_id, clock, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position, unnest(items) AS doc
+  FROM lists WHERE items IS NOT NULL
+), {_checked_sql("elements")}, accepted AS (
+  SELECT request_id, len(items) AS n FROM lists
+  WHERE items IS NOT NULL AND request_id NOT IN (SELECT request_id FROM checked WHERE NOT valid)
 )
 """
 
@@ -90,6 +119,25 @@ FROM checked WHERE is_object"""
 DEFAULT_TIMESTAMP_SQL = SINGLE_REQUESTS_SQL + 'SELECT request_id, "timestamp" FROM checked WHERE is_object'
 
 INGEST_EVENTS_SQL = SINGLE_REQUESTS_SQL + """
-SELECT request_id, user_id, item_id, event_type, "timestamp", session_id FROM checked
-WHERE is_object AND user_id IS NOT NULL AND item_id IS NOT NULL
-  AND event_type IN ('view', 'addtocart', 'transaction') AND "timestamp" IS NOT NULL AND session_ok"""
+SELECT request_id, user_id, item_id, event_type, "timestamp", session_id FROM checked WHERE valid"""
+
+# Bulk envelopes: elements of accepted envelopes (a list whose elements are all valid events).
+BULK_REQUESTS_SQL = _bulk_requests_sql()
+
+INGEST_BULK_SQL = BULK_REQUESTS_SQL + """
+SELECT request_id, position, user_id, item_id, event_type, "timestamp", session_id FROM checked
+WHERE request_id IN (SELECT request_id FROM accepted)"""
+
+INGEST_OUTCOMES_SQL = f"""
+WITH single AS ({SINGLE_REQUESTS_SQL} SELECT request_id, valid FROM checked),
+bulk AS ({BULK_REQUESTS_SQL} SELECT request_id, n FROM accepted)
+SELECT r.route,
+       CASE WHEN r.route = '/ingest' THEN s.valid WHEN r.route = '/ingest/bulk' THEN b.request_id IS NOT NULL
+            ELSE FALSE END AS accepted,
+       COUNT(*) AS requests,
+       CAST(SUM(CASE WHEN r.route = '/ingest' AND s.valid THEN 1
+                     WHEN r.route = '/ingest/bulk' AND b.request_id IS NOT NULL THEN b.n ELSE 0 END) AS BIGINT) AS events
+FROM ingest_requests r
+LEFT JOIN single s ON r.route = '/ingest' AND s.request_id = r.request_id
+LEFT JOIN bulk b ON r.route = '/ingest/bulk' AND b.request_id = r.request_id
+GROUP BY 1, 2"""
