@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.metrics import observation
 from sessionflow.operators import api, codec, reports, sessions
-from sessionflow.plans.api_ingest import requests
+from sessionflow.plans.api_ingest import INGEST_BULK_SQL, INGEST_EVENTS_SQL, requests
 from sessionflow.plans.lake_sessions import lake, sessions_sql
 from sessionflow.schema import EVENT_COLUMNS, RECORD_SCHEMA
 from sessionflow.sources.lake import read_event_lake, write_event_lake
@@ -112,3 +112,25 @@ SELECT CASE WHEN json_type(doc, '$.user_id') IN ('BIGINT', 'UBIGINT')
 FROM docs"""
 
 TOPIC_SESSIONS_SQL = sessions_sql(f"({DECODE_EVENTS_SQL})") + "SELECT * FROM sessions"
+
+
+# Messages for every lake row: the user id as text, and the event as compact JSON, nulls kept.
+ENCODE_EVENTS_SQL = """
+SELECT encode(CAST(user_id AS VARCHAR)) AS key,
+       encode(CAST(json_object('user_id', user_id, 'item_id', item_id, 'event_type', event_type,
+                               'timestamp', "timestamp", 'session_id', session_id) AS VARCHAR)) AS value
+FROM lake_events"""
+
+# Records published for accepted API events of both routes; single events have position 0.
+INGEST_TO_TOPIC_SQL = f"""
+WITH accepted AS (
+  SELECT request_id, 0 AS position, user_id, item_id, event_type, "timestamp", session_id
+  FROM ({INGEST_EVENTS_SQL})
+  UNION ALL
+  SELECT request_id, position, user_id, item_id, event_type, "timestamp", session_id
+  FROM ({INGEST_BULK_SQL})
+)
+SELECT request_id, CAST(position AS INTEGER) AS position, encode(CAST(user_id AS VARCHAR)) AS key,
+       encode(CAST(json_object('user_id', user_id, 'item_id', item_id, 'event_type', event_type,
+                               'timestamp', "timestamp", 'session_id', session_id) AS VARCHAR)) AS value
+FROM accepted"""

@@ -25,7 +25,7 @@ from tests.helpers import assert_same_rows, duck
      (streams, "stream_to_search_index"), (streams, "stream_fan_out"), (streams, "event_type_breakdown_stream"),
      (streams, "events_over_time_stream"), (streams, "top_items_stream"), (api_ingest, "validate_event_type"),
      (api_ingest, "default_timestamp"), (api_ingest, "ingest_events"), (api_ingest, "ingest_bulk"),
-     (api_ingest, "ingest_outcomes")],
+     (api_ingest, "ingest_outcomes"), (topic, "encode_events"), (topic, "ingest_to_topic")],
 )
 def test_matches_sql(spark, data_root, folder, module, name):
     tables = f"{data_root}/{folder}"
