@@ -7,7 +7,7 @@ plans as a per-partition top-k merged on one task, never a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import duration_bucket, percent_half_up
@@ -262,8 +262,7 @@ def reconcile_sessions(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def sessions_per_day(sessions: DataFrame) -> DataFrame:
     """Per UTC day of session start: sessions, events, type counts and the conversion rate."""
-    day = F.date_from_unix_date(F.floor(F.col("session_start") / F.lit(86_400_000)).cast("int"))
-    daily = sessions.groupBy(day.alias("session_date")).agg(
+    daily = sessions.groupBy(_session_date().alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("total_events").cast("long").alias("events"),
         F.sum("view_count").cast("long").alias("total_views"),
@@ -271,3 +270,44 @@ def sessions_per_day(sessions: DataFrame) -> DataFrame:
         F.sum("transaction_count").cast("long").alias("total_purchases"),
     )
     return daily.withColumn("conversion_rate", percent_half_up("total_purchases", "total_views"))
+
+
+def _session_date() -> Column:
+    return F.date_from_unix_date(F.floor(F.col("session_start") / F.lit(86_400_000)).cast("int"))
+
+
+def repeat_visitors(sessions: DataFrame) -> DataFrame:
+    """Per ISO week (starting Monday, UTC) of session start: active users, users with sessions on
+    two or more days, and the share of the week's purchases those returning users made.
+
+    Rolled up per (user, day) and then per (user, week) before the weekly totals, each step
+    a partial aggregate.
+    """
+    day = _session_date()
+    week = F.date_sub(F.col("_day"), (F.dayofweek("_day") + F.lit(5)) % F.lit(7))
+    daily = sessions.groupBy("user_id", day.alias("_day")).agg(F.sum("transaction_count").alias("_bought"))
+    weekly = daily.groupBy("user_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("_days"), F.sum("_bought").alias("_bought")
+    )
+    returning = F.col("_days") >= 2
+    totals = weekly.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(returning).alias("returning_users"),
+        F.sum("_bought").cast("long").alias("purchases"),
+        F.coalesce(F.sum(F.when(returning, F.col("_bought"))), F.lit(0)).cast("long").alias("returning_purchases"),
+    )
+    return totals.withColumn(
+        "returning_purchase_share",
+        F.when(F.col("purchases") > 0, F.col("returning_purchases") / F.col("purchases")),
+    )
+
+
+def cart_abandonment(sessions: DataFrame) -> DataFrame:
+    """Per UTC day of session start: sessions with a cart addition, those without a purchase,
+    and the abandoned fraction."""
+    carted = sessions.where(F.col("addtocart_count") > 0)
+    daily = carted.groupBy(_session_date().alias("session_date")).agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        F.count_if(F.col("transaction_count") == 0).alias("abandoned_sessions"),
+    )
+    return daily.withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("cart_sessions"))

@@ -286,3 +286,42 @@ SELECT item_id, CAST(SUM(v) AS BIGINT) AS sessions_viewed, CAST(SUM(c) AS BIGINT
        CAST(SUM(b) AS BIGINT) AS sessions_bought,
        CASE WHEN SUM(v) > 0 THEN CAST(SUM(b) AS DOUBLE) / SUM(v) END AS bought_per_viewed
 FROM per_session GROUP BY item_id"""
+
+
+def repeat_visitors(spark: SparkSession, tables: str) -> DataFrame:
+    """Per week: active users, users back on a second day, and their share of purchases."""
+    return reports.repeat_visitors(built_sessions(spark, tables))
+
+
+def cart_abandonment(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day: sessions with a cart addition, those without a purchase, and the abandoned fraction."""
+    return reports.cart_abandonment(built_sessions(spark, tables))
+
+
+REPEAT_VISITORS_SQL = (
+    LAKE_SESSIONS_SQL
+    + """, daily AS (
+  SELECT user_id, CAST(make_timestamp(CAST(floor(session_start / 86400000) AS BIGINT) * 86400000000) AS DATE) AS d,
+         SUM(transaction_count) AS bought
+  FROM sessions GROUP BY 1, 2
+), weekly AS (
+  SELECT user_id, CAST(date_trunc('week', d) AS DATE) AS week_start, COUNT(*) AS days, SUM(bought) AS bought
+  FROM daily GROUP BY 1, 2
+)
+SELECT week_start, COUNT(*) AS active_users, COUNT(*) FILTER (WHERE days >= 2) AS returning_users,
+       CAST(SUM(bought) AS BIGINT) AS purchases,
+       CAST(COALESCE(SUM(bought) FILTER (WHERE days >= 2), 0) AS BIGINT) AS returning_purchases,
+       CASE WHEN SUM(bought) > 0
+            THEN CAST(COALESCE(SUM(bought) FILTER (WHERE days >= 2), 0) AS DOUBLE) / SUM(bought) END
+         AS returning_purchase_share
+FROM weekly GROUP BY 1"""
+)
+
+CART_ABANDONMENT_SQL = (
+    LAKE_SESSIONS_SQL
+    + """
+SELECT CAST(make_timestamp(CAST(floor(session_start / 86400000) AS BIGINT) * 86400000000) AS DATE) AS session_date,
+       COUNT(*) AS cart_sessions, COUNT(*) FILTER (WHERE transaction_count = 0) AS abandoned_sessions,
+       CAST(COUNT(*) FILTER (WHERE transaction_count = 0) AS DOUBLE) / COUNT(*) AS abandonment_rate
+FROM sessions WHERE addtocart_count > 0 GROUP BY 1"""
+)
