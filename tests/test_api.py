@@ -159,6 +159,9 @@ def test_matches_python_model(spark, data_root, folder):
                   for r in single.accepted.collect()}
     assert got_single == expected_single
     assert {r.request_id for r in single.rejected.collect()} == expected_reject
+    verdicts = {r.request_id: (r.accepted, len(r.reasons)) for r in api.validate_schema(reqs).collect()}
+    assert {k for k, (ok, _) in verdicts.items() if ok} == set(expected_single)
+    assert {k for k, (ok, n) in verdicts.items() if not ok and n > 0} == expected_reject
     got_bulk = {(r.request_id, r.position): (r.user_id, r.item_id, r.event_type, r.timestamp, r.session_id)
                 for r in api.ingest_bulk(reqs).accepted.collect()}
     assert got_bulk == expected_bulk
