@@ -157,25 +157,6 @@ def verify_load(table: DataFrame) -> DataFrame:
     return table.agg(F.count(F.lit(1)).alias("row_count")).withColumn("passed", F.col("row_count") > 0)
 
 
-__all__ = [
-    "conversion_funnel",
-    "duplicate_sessions",
-    "duration_distribution",
-    "event_type_breakdown",
-    "events_over_time",
-    "rank_buckets",
-    "top_items",
-    "top_users",
-    "traffic_bucket",
-    "unique_users",
-    "unique_users_approx",
-    "user_summary",
-    "user_summary_from_sessions",
-    "verify_load",
-    "with_shares",
-]
-
-
 # Lateness buckets: upper bounds in milliseconds and labels; the last bucket is open.
 LATENESS_BUCKETS = (
     (0, "early"),
@@ -311,3 +292,28 @@ def cart_abandonment(sessions: DataFrame) -> DataFrame:
         F.count_if(F.col("transaction_count") == 0).alias("abandoned_sessions"),
     )
     return daily.withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("cart_sessions"))
+
+
+__all__ = [
+    "busiest_users",
+    "cart_abandonment",
+    "conversion_funnel",
+    "duplicate_sessions",
+    "duration_distribution",
+    "event_type_breakdown",
+    "events_over_time",
+    "lateness_distribution",
+    "rank_buckets",
+    "reconcile_sessions",
+    "repeat_visitors",
+    "sessions_per_day",
+    "top_items",
+    "top_users",
+    "traffic_bucket",
+    "unique_users",
+    "unique_users_approx",
+    "user_summary",
+    "user_summary_from_sessions",
+    "verify_load",
+    "with_shares",
+]

@@ -233,10 +233,6 @@ def warehouse_projection(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _event_columns(df: DataFrame, prefix: str) -> list[Column]:
-    return [F.col(f"{prefix}.{c}").alias(c) for c in EVENT_COLUMNS]
-
-
 # No cell index reaches this value, so it can stand for "no time" in a join key.
 _NO_CELL = -(2**63)
 
@@ -351,27 +347,6 @@ def session_boundaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id:
     return prev.select(*EVENT_COLUMNS, F.coalesce(opens, F.lit(True)).cast("int").alias("new_session"))
 
 
-__all__ = [
-    "complete_events",
-    "counted_session_metrics",
-    "engaged_sessions",
-    "engagement_rate",
-    "engagement_score",
-    "event_flags",
-    "event_gaps",
-    "incomplete_events",
-    "previous_event_time",
-    "session_boundaries",
-    "session_duration",
-    "session_metrics",
-    "session_numbers",
-    "sessionize",
-    "user_fits_int",
-    "warehouse_projection",
-    "with_engagement_rate",
-]
-
-
 def item_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per item, the sessions that viewed, carted and bought it, and bought-per-viewed.
 
@@ -402,3 +377,25 @@ def item_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         "bought_per_viewed",
         F.when(F.col("sessions_viewed") > 0, F.col("sessions_bought") / F.col("sessions_viewed")),
     )
+
+
+__all__ = [
+    "complete_events",
+    "counted_session_metrics",
+    "engaged_sessions",
+    "engagement_rate",
+    "engagement_score",
+    "event_flags",
+    "event_gaps",
+    "incomplete_events",
+    "item_funnel",
+    "previous_event_time",
+    "session_boundaries",
+    "session_duration",
+    "session_metrics",
+    "session_numbers",
+    "sessionize",
+    "user_fits_int",
+    "warehouse_projection",
+    "with_engagement_rate",
+]
