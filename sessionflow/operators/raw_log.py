@@ -11,8 +11,8 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def lower_case_columns(df: DataFrame) -> DataFrame:
-    """Renames every column to its lower-case form."""
-    return df.toDF(*[c.lower() for c in df.columns])
+    """Renames every column to its lower-case form, dropping a byte-order mark before the first."""
+    return df.toDF(*[c.lstrip("\ufeff").lower() for c in df.columns])
 
 
 def normalize_columns(raw: DataFrame) -> DataFrame:

@@ -42,6 +42,14 @@ def test_csv_keeps_empty_apart_from_null(spark, tmp_path):
     assert got == [("1", "2", "", "4"), ("1", "2", None, "4"), ("1", " 2 ", "\tview", "x")]
 
 
+def test_csv_header_with_byte_order_mark(spark, tmp_path):
+    path = tmp_path / "log.csv"
+    path.write_text("\ufeffTIMESTAMP,ItemId,visitorID,EVENT\n5,6,7,view\n", encoding="utf-8")
+    raw = read_raw_csv(spark, str(path))
+    assert raw.columns == ["timestamp", "itemid", "visitorid", "event"]
+    assert [tuple(r) for r in raw_log.import_raw_events(raw).collect()] == [(7, 6, "view", 5)]
+
+
 def test_integer_text(spark):
     df = spark.createDataFrame([("12",), ("-3",), ("+4",), ("1.0",), ("abc",), ("",), (None,), ("99999999999999999999",)], "t string")
     assert [r[0] for r in df.select(raw_log.integer_text("t")).collect()] == [12, -3, 4, None, None, None, None, None]
