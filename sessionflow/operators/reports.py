@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import duration_bucket, percent_half_up
-from sessionflow.functions.time import floor_to, to_instant
+from sessionflow.functions.time import floor_to, to_instant, utc_date
 from sessionflow.schema import TRAFFIC_BUCKET_MS, VIEW, WAREHOUSE_COLUMNS
 
 
@@ -177,7 +177,7 @@ def lateness_distribution(events: DataFrame) -> DataFrame:
     Records without an event time are left out. ``early`` holds events stamped after the
     broker received them (client clock skew).
     """
-    lateness = F.col("broker_ms") - F.col("timestamp")
+    lateness = F.try_subtract(F.col("broker_ms"), F.col("timestamp"))
     label, order = None, None
     for i, (bound, text) in enumerate(LATENESS_BUCKETS):
         cond = lateness < F.lit(bound)
@@ -254,7 +254,7 @@ def sessions_per_day(sessions: DataFrame) -> DataFrame:
 
 
 def _session_date() -> Column:
-    return F.date_from_unix_date(F.floor(F.col("session_start") / F.lit(86_400_000)).cast("int"))
+    return utc_date("session_start")
 
 
 def repeat_visitors(sessions: DataFrame) -> DataFrame:

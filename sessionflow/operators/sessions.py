@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.events import EVENT_FLAGS, count_type, type_flag, weighted
-from sessionflow.functions.time import bucket_index, ms_to_seconds, to_instant
+from sessionflow.functions.time import bucket_index, gap_exceeds, ms_to_seconds, seconds_between, to_instant
 from sessionflow.schema import (
     ADDTOCART,
     EVENT_COLUMNS,
@@ -89,7 +89,7 @@ def _numbered_cells(cells: DataFrame, gap_ms: int, null_times_open: bool = True)
     null_weight = F.col("_rows") if null_times_open else F.lit(0)
     opens = (
         F.when(F.col("_cell").isNull(), null_weight)
-        .when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_ms)), F.lit(1))
+        .when(gap_exceeds(F.col("_first"), prev_last, gap_ms), F.lit(1))
         .otherwise(F.lit(0))
         .cast("long")
     )
@@ -269,7 +269,7 @@ def session_numbers(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
     prev_last = F.lag("_last").over(by_time)
     opens = (
         F.when(F.col("_c") == F.lit(_NO_CELL), F.col("_rows"))
-        .when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_ms)), F.lit(1))
+        .when(gap_exceeds(F.col("_first"), prev_last, gap_ms), F.lit(1))
         .otherwise(F.lit(0))
         .cast("long")
     )
@@ -337,14 +337,14 @@ def previous_event_time(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id:
 def event_gaps(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id: str | None = None) -> DataFrame:
     """Every event with ``prev_timestamp`` and ``time_diff``, the fractional seconds since it."""
     prev = _previous_times(events, gap_ms, row_id)
-    return prev.withColumn("time_diff", ms_to_seconds(F.col("timestamp") - F.col("prev_timestamp")))
+    return prev.withColumn("time_diff", seconds_between("timestamp", "prev_timestamp"))
 
 
 def session_boundaries(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id: str | None = None) -> DataFrame:
     """Every event with ``new_session``: 1 for a user's first event, a NULL time or a gap over the limit."""
     prev = _previous_times(events, gap_ms, row_id)
-    opens = F.col("prev_timestamp").isNull() | (F.col("timestamp") - F.col("prev_timestamp") > F.lit(gap_ms))
-    return prev.select(*EVENT_COLUMNS, F.coalesce(opens, F.lit(True)).cast("int").alias("new_session"))
+    opens = gap_exceeds("timestamp", "prev_timestamp", gap_ms)
+    return prev.select(*EVENT_COLUMNS, opens.cast("int").alias("new_session"))
 
 
 def item_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionflow.functions.metrics import observation
+from sessionflow.functions.time import utc_date
 from sessionflow.operators import raw_log, reports, sessions
 from sessionflow.schema import (
     EVENT_SCHEMA,
@@ -131,7 +132,7 @@ def session_etl(
 
 def session_day(start_ms_column: str = "session_start"):
     """UTC calendar date of an epoch-ms instant, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.col(start_ms_column) / F.lit(86_400_000)).cast("int"))
+    return utc_date(start_ms_column)
 
 
 def sessions_starting_between(built: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:

@@ -202,3 +202,28 @@ def test_warehouse_load_matches_sql(spark, data_root, folder):
 
     tables = f"{data_root}/{folder}"
     assert_same_rows(loads.warehouse_projection(spark, tables), duck(tables).execute(loads.WAREHOUSE_PROJECTION_SQL).df())
+
+
+def test_extreme_times_do_not_overflow(spark):
+    # Made-up rows with times at the ends of the BIGINT range, which the lake does not rule out.
+    lo, hi = -(2**63), 2**63 - 1
+    rows = [(1, 1, lo, None, "view"), (1, 1, -1, None, "view"), (1, 1, 0, None, "addtocart"), (1, 1, hi, None, "view"),
+            (2, 1, hi, None, "transaction"), (2, 1, hi - 1, None, "view"), (None, 1, lo, None, "view")]
+    df = spark.createDataFrame(rows, EVENT_SCHEMA)
+    got = {(r.user_id, r.session_id): (r.session_start, r.session_end, r.total_events)
+           for r in sessions.session_metrics(df).collect()}
+    assert got == {(1, "1_1"): (lo, lo, 1), (1, "1_2"): (-1, 0, 2), (1, "1_3"): (hi, hi, 1), (2, "2_1"): (hi - 1, hi, 2)}
+    numbers = sorted((r.user_id or 0, r.timestamp, r.session_number) for r in sessions.session_numbers(df).collect())
+    assert numbers == sorted([(1, lo, 1), (1, -1, 2), (1, 0, 2), (1, hi, 3), (2, hi - 1, 1), (2, hi, 1), (0, lo, 1)])
+    flags = sorted((r.user_id or 0, r.timestamp, r.new_session) for r in sessions.session_boundaries(df).collect())
+    assert (1, hi, 1) in flags and (1, 0, 0) in flags and (2, hi, 0) in flags
+    gaps = {(r.user_id, r.timestamp): r.time_diff for r in sessions.event_gaps(df).collect()}
+    assert gaps[(1, 0)] == 0.001 and gaps[(1, -1)] > 9e15
+    for report in (reports.events_over_time, reports.busiest_users):
+        report(df).collect()
+    built = sessions.session_metrics(df)
+    for report in (reports.sessions_per_day, reports.repeat_visitors, reports.cart_abandonment,
+                   reports.duration_distribution, reports.conversion_funnel):
+        report(built).collect()
+    assert sessions.warehouse_projection(built).where("session_start IS NULL").count() == 3
+    sessions.item_funnel(df).collect()
