@@ -141,3 +141,22 @@ FROM ingest_requests r
 LEFT JOIN single s ON r.route = '/ingest' AND s.request_id = r.request_id
 LEFT JOIN bulk b ON r.route = '/ingest/bulk' AND b.request_id = r.request_id
 GROUP BY 1, 2"""
+
+
+def _validate_schema_sql() -> str:
+    reasons = [
+        ("NOT is_object", api.NOT_AN_OBJECT),
+        ("is_object AND user_id IS NULL", api.BAD_USER),
+        ("is_object AND item_id IS NULL", api.BAD_ITEM),
+        ("is_object AND NOT COALESCE(event_type IN ('view', 'addtocart', 'transaction'), FALSE)", api.BAD_TYPE),
+        ('is_object AND "timestamp" IS NULL', api.BAD_TIME),
+        ("is_object AND NOT session_ok", api.BAD_SESSION),
+    ]
+    cases = ", ".join(f"CASE WHEN {cond} THEN '{text}' END" for cond, text in reasons)
+    return SINGLE_REQUESTS_SQL + f"""
+SELECT request_id, valid AS accepted, list_filter([{cases}], lambda r: r IS NOT NULL) AS reasons
+FROM checked"""
+
+
+# Per single-event request: accepted, and the broken rules in the library's wording and order.
+VALIDATE_SCHEMA_SQL = _validate_schema_sql()

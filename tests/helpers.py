@@ -12,6 +12,8 @@ PROJECT_TABLES = ("lake_events", "topic_records", "ingest_requests", "raw_events
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):

@@ -23,7 +23,7 @@ from tests.helpers import assert_same_rows, duck
      (lake_panels, "busiest_users"), (topic, "lateness_distribution"), (topic, "decode_events"),
      (topic, "topic_sessions"), (streams, "read_event_stream"), (streams, "stream_to_lake"),
      (streams, "stream_to_search_index"), (streams, "stream_fan_out"), (streams, "event_type_breakdown_stream"),
-     (streams, "events_over_time_stream"), (streams, "top_items_stream"), (api_ingest, "validate_event_type"),
+     (streams, "events_over_time_stream"), (streams, "top_items_stream"), (api_ingest, "validate_event_type"), (api_ingest, "validate_schema"),
      (api_ingest, "default_timestamp"), (api_ingest, "ingest_events"), (api_ingest, "ingest_bulk"),
      (api_ingest, "ingest_outcomes"), (topic, "encode_events"), (topic, "ingest_to_topic")],
 )
