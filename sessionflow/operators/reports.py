@@ -177,7 +177,12 @@ def lateness_distribution(events: DataFrame) -> DataFrame:
     Records without an event time are left out. ``early`` holds events stamped after the
     broker received them (client clock skew).
     """
-    lateness = F.try_subtract(F.col("broker_ms"), F.col("timestamp"))
+    difference = F.try_subtract(F.col("broker_ms"), F.col("timestamp"))
+    # A difference too large for BIGINT is only possible for absurd times; its sign decides.
+    lateness = F.coalesce(
+        difference,
+        F.when(F.col("timestamp") > F.col("broker_ms"), F.lit(-1)).otherwise(F.lit(2**62)),
+    )
     label, order = None, None
     for i, (bound, text) in enumerate(LATENESS_BUCKETS):
         cond = lateness < F.lit(bound)
