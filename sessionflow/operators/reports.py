@@ -299,6 +299,15 @@ def cart_abandonment(sessions: DataFrame) -> DataFrame:
     return daily.withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("cart_sessions"))
 
 
+def hourly_traffic_by_type(events: DataFrame) -> DataFrame:
+    """Rows per UTC hour of event time and event type (NULL type is a group); no-time rows left out."""
+    return (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy(to_instant(floor_to("timestamp", 3_600_000)).alias("hour_start"), "event_type")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
+
 __all__ = [
     "busiest_users",
     "cart_abandonment",
@@ -307,6 +316,7 @@ __all__ = [
     "duration_distribution",
     "event_type_breakdown",
     "events_over_time",
+    "hourly_traffic_by_type",
     "lateness_distribution",
     "rank_buckets",
     "reconcile_sessions",

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.events import EVENT_FLAGS, count_type, type_flag, weighted
+from sessionflow.functions.events import EVENT_FLAGS, count_type, duration_bucket, type_flag, weighted
 from sessionflow.functions.time import bucket_index, gap_exceeds, ms_to_seconds, seconds_between, to_instant
 from sessionflow.schema import (
     ADDTOCART,
@@ -379,7 +379,32 @@ def item_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
+def checkout_latency(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions per bucket of time from their first cart addition to their first purchase.
+
+    Complete rows only; a session counts when it has both and the purchase is not earlier
+    than the cart addition. Buckets are the session-length buckets. First cart and purchase
+    times ride along in the cell roll-up, so no event is joined back.
+    """
+    cells = complete_events(events).groupBy("user_id", _cell(gap_ms).alias("_cell")).agg(
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.when(F.col("event_type") == F.lit(ADDTOCART), F.col("timestamp"))).alias("_first_cart"),
+        F.min(F.when(F.col("event_type") == F.lit(TRANSACTION), F.col("timestamp"))).alias("_first_purchase"),
+    )
+    per_session = (
+        _numbered_cells(cells, gap_ms)
+        .groupBy("user_id", "session_number")
+        .agg(F.min("_first_cart").alias("_cart"), F.min("_first_purchase").alias("_purchase"))
+    )
+    checked_out = per_session.where(F.col("_purchase") >= F.col("_cart"))
+    latency = seconds_between("_purchase", "_cart")
+    return checked_out.groupBy(duration_bucket(latency).alias("bucket")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
 __all__ = [
+    "checkout_latency",
     "complete_events",
     "counted_session_metrics",
     "engaged_sessions",

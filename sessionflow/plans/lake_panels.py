@@ -63,3 +63,14 @@ WITH hourly AS (
 SELECT user_id, CAST(SUM(n) AS BIGINT) AS events, COUNT(*) AS active_hours,
        CAST(SUM(n) AS DOUBLE) / COUNT(*) AS events_per_active_hour
 FROM hourly GROUP BY user_id ORDER BY events_per_active_hour DESC, user_id LIMIT 10"""
+
+
+def hourly_traffic_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Lake rows per UTC hour and event type: the line panel split by type, in batch."""
+    return reports.hourly_traffic_by_type(lake(spark, tables))
+
+
+HOURLY_TRAFFIC_BY_TYPE_SQL = """
+SELECT make_timestamp(CAST(floor("timestamp" / 3600000) AS BIGINT) * 3600000 * 1000) AS hour_start,
+       event_type, COUNT(*) AS events
+FROM lake_events WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""

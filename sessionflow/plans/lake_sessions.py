@@ -325,3 +325,22 @@ SELECT CAST(make_timestamp(CAST(floor(session_start / 86400000) AS BIGINT) * 864
        CAST(COUNT(*) FILTER (WHERE transaction_count = 0) AS DOUBLE) / COUNT(*) AS abandonment_rate
 FROM sessions WHERE addtocart_count > 0 GROUP BY 1"""
 )
+
+
+def checkout_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions per bucket of time from first cart addition to first purchase."""
+    return sessions.checkout_latency(lake(spark, tables))
+
+
+CHECKOUT_LATENCY_SQL = (
+    LAKE_SESSIONS_SQL
+    + """, latency AS (
+  SELECT user_id, n, MIN(ts) FILTER (WHERE event_type = 'addtocart') AS c,
+         MIN(ts) FILTER (WHERE event_type = 'transaction') AS p
+  FROM numbered GROUP BY 1, 2
+)
+SELECT CASE WHEN (p - c) / 1000.0 < 60 THEN '< 1 min' WHEN (p - c) / 1000.0 < 300 THEN '1-5 min'
+            WHEN (p - c) / 1000.0 < 1800 THEN '5-30 min' ELSE '> 30 min' END AS bucket,
+       COUNT(*) AS sessions
+FROM latency WHERE c IS NOT NULL AND p IS NOT NULL AND p >= c GROUP BY 1"""
+)

@@ -20,7 +20,7 @@ from tests.helpers import assert_same_rows, duck
      (warehouse, "warehouse_duplicate_sessions"), (warehouse, "verify_load"),
      (warehouse, "warehouse_reconciliation"), (lake_panels, "event_type_breakdown"),
      (lake_panels, "events_over_time"), (lake_panels, "unique_users"), (lake_panels, "top_items"),
-     (lake_panels, "busiest_users"), (topic, "lateness_distribution"), (topic, "decode_events"),
+     (lake_panels, "busiest_users"), (lake_panels, "hourly_traffic_by_type"), (topic, "lateness_distribution"), (topic, "decode_events"),
      (topic, "topic_sessions"), (streams, "read_event_stream"), (streams, "stream_to_lake"),
      (streams, "stream_to_search_index"), (streams, "stream_fan_out"), (streams, "event_type_breakdown_stream"),
      (streams, "events_over_time_stream"), (streams, "top_items_stream"), (api_ingest, "validate_event_type"), (api_ingest, "validate_schema"),

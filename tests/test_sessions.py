@@ -161,7 +161,7 @@ def test_six_hour_gap_counts(spark, data_root):
      "top_users_from_events", "user_summary_from_events", "conversion_funnel_from_events",
      "duration_distribution_from_events", "engaged_sessions", "event_flags",
      "quarantine_incomplete_events", "engagement_rate", "sessions_per_day", "item_funnel", "repeat_visitors",
-     "cart_abandonment"],
+     "cart_abandonment", "checkout_latency"],
 )
 def test_lake_queries_match_sql(spark, data_root, folder, name):
     from sessionflow.plans import lake_sessions
