@@ -154,10 +154,10 @@ def cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS,
         .groupBy("stratum", "rule", "c.cut")
         .agg(F.sum("c.hit").alias("hits"), F.count(F.lit(1)).alias("trials"))
     )
-    tests = candidates.agg(F.sum(F.size("cuts")).alias("tests"))
+    tests = candidates.agg(F.sum(F.size("cuts"))).first()[0] or 1
     chance = binomial_tail(F.col("hits"), F.col("trials"), max_loss / len(RULES))
     return (
-        tested.join(F.broadcast(tests)).where(chance <= error / F.col("tests"))
+        tested.where(chance <= error / tests)
         .groupBy("stratum", "rule").agg(F.min("cut").alias("cut"))
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("limits"))
     )

@@ -70,10 +70,11 @@ def latest_earlier_response(captures: DataFrame, slices: int = SLICES) -> DataFr
     The response is strictly earlier, NULL where there is none. Of responses at the same time
     the one with the largest id counts.
     """
-    bounds = captures.agg(F.percentile_approx("captured_at", [k / slices for k in range(1, slices)], 10_000).alias("bounds"))
-    number = F.size(F.filter("bounds", lambda b: b < F.col("captured_at")))
+    time = F.unix_micros("captured_at")
+    bounds = captures.agg(F.percentile_approx(time, [k / slices for k in range(1, slices)], 10_000)).first()[0]
+    number = F.size(F.filter(F.lit(bounds or []).cast("array<bigint>"), lambda b: b < time))
     points = (
-        captures.join(F.broadcast(bounds)).groupBy("url_key", number.alias("slice"), "captured_at")
+        captures.groupBy("url_key", number.alias("slice"), "captured_at")
         .agg(F.max(F.when(F.col("kind") == "response", F.col("record_id"))).alias("own"))
     )
     points = stored(points, "capture-points")
