@@ -38,7 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token pieces with their ids and their place in sequences of 2048 tokens."""
-    return packing.pack(stored(packing.token_pieces(docs, tokenizer_path()), "token-pieces"))
+    return packing.pack(packing.token_pieces(docs, tokenizer_path()))
 
 
 STAGES = [

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 _NO_RANK = np.int64(2**62)
 
 

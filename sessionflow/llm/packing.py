@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.llm.bpe import encode
+from sessionflow.llm.storage import stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_ROWS = 200_000
@@ -76,15 +77,14 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, gapless from 0 within each sequence.
 
-    ``pieces`` must be a stored table: its rows are dealt by position, which a repeated task
-    then finds unchanged. Columns of those two names are replaced. ``length`` lies between 1
-    and ``capacity``.
+    Columns of those two names are replaced. ``length`` lies between 1 and ``capacity``. The
+    pieces are stored once with a row number; only the numbers and lengths are packed, and the
+    result is joined back.
     """
-    kept = pieces.drop("sequence_id", "offset")
-    groups = -(-kept.count() // group_rows) or 1
-    dealt = kept.withColumn("pack_row", F.monotonically_increasing_id()).withColumn(
-        "pack_group", F.col("pack_row") % groups
-    )
+    kept = pieces.drop("sequence_id", "offset", "pack_row")
+    rows = stored(kept.withColumn("pack_row", F.monotonically_increasing_id()), "packed-pieces")
+    groups = -(-rows.count() // group_rows) or 1
+    dealt = rows.select("pack_row", "length", (F.col("pack_row") % groups).alias("pack_group"))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         # Both orders are the same in every attempt of this task.
@@ -93,12 +93,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = G
         short = mixed["length"] < capacity / 10
         fill = mixed[short].sort_values(["length", "pack_row"], ascending=False)
         mixed = pd.concat([mixed[~short], fill], ignore_index=True)
-        tried = [(rows, *place(rows["length"].to_numpy(), capacity)) for rows in (mixed, falling)]
-        group, sequence, offset = min(tried, key=lambda t: t[1].max())
-        group["sequence_id"] = sequence * groups + group.pop("pack_group")
-        del group["pack_row"]
-        group["offset"] = offset
-        return group
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return dealt.groupBy("pack_group").applyInPandas(run, f"{schema}, sequence_id long, offset long")
+        tried = [(order, *place(order["length"].to_numpy(), capacity)) for order in (mixed, falling)]
+        order, sequence, offset = min(tried, key=lambda t: t[1].max())
+        return pd.DataFrame(
+            {"pack_row": order["pack_row"], "sequence_id": sequence * groups + order["pack_group"], "offset": offset}
+        )
+
+    placed = dealt.groupBy("pack_group").applyInPandas(run, "pack_row long, sequence_id long, offset long")
+    return rows.join(placed, "pack_row").drop("pack_row")

@@ -54,7 +54,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048."""
     pieces = packing.token_pieces(read_table(spark, tables, "documents"), tokenizer_path())
     small = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(stored(small, "token-pieces"))
+    return packing.pack(small)
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:

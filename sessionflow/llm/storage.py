@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the table, and a lost executor costs no more than the step that was running.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
