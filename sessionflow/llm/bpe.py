@@ -7,7 +7,8 @@ each distinct piece is encoded once per block of texts, and the ids are gathered
 The merges run in rounds over one flat array that holds the symbols of all distinct words.
 Each round looks up every adjacent pair by binary search in the sorted pair keys, and each
 word merges its lowest-ranked pair, the leftmost of equals, until no word has a pair left.
-The result equals the library's, special tokens written out in a text included.
+The result equals the library's, special tokens written out in a text included. Only characters
+newer than Python's Unicode tables can be classed, and so split, differently.
 
 Ids are returned as binary: little-endian unsigned 32-bit integers.
 """

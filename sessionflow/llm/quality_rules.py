@@ -27,10 +27,10 @@ _SPACE = " \t\n\x0b\f\r"
 _SPACES = r"[\x20\x09-\x0D]+"
 
 RULES = {
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "chars_per_word": F.col("word_chars") / F.col("n_words"),
-    "duplicate_lines_per_word": F.col("n_dup_lines") / F.col("n_words"),
-    "repeated_word_share": F.col("n_repeat_words") / F.col("n_words"),
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "chars_per_word": "try_divide(word_chars, n_words)",
+    "duplicate_lines_per_word": "try_divide(n_dup_lines, n_words)",
+    "repeated_word_share": "try_divide(n_repeat_words, n_words)",
 }
 
 
@@ -137,7 +137,7 @@ def cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS,
     rules are used. Which half a document falls in depends on its id alone.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    rules = F.explode(F.create_map(*[x for name, value in RULES.items() for x in (F.lit(name), value)]))
+    rules = F.explode(F.create_map(*[x for name, value in RULES.items() for x in (F.lit(name), F.expr(value))]))
     rows = (
         measured.where(~base_failed()).join(good, "doc_id", "left_semi")
         .select(F.coalesce("lang", F.lit("")).alias("stratum"), (F.xxhash64("doc_id") % 2 == 0).alias("fit"), rules.alias("rule", "value"))
@@ -169,6 +169,6 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     joined = measured.join(strata, F.coalesce("lang", F.lit("")) == F.col("limit_stratum"), "left")
     above = F.lit(False)
     for name, value in RULES.items():
-        above = above | F.coalesce(value > F.try_element_at("limits", F.lit(name)), F.lit(False))
+        above = above | F.coalesce(F.expr(value) > F.try_element_at("limits", F.lit(name)), F.lit(False))
     failed = base_failed()
     return joined.select(*measured.columns, failed.alias("base_failed"), F.when(failed, False).otherwise(~above).alias("kept"))

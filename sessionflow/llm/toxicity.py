@@ -171,7 +171,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
             for text, label in zip(batch["text"], batch["toxic"], strict=True):
                 (toxic if label else clean).update(features(set(_WORD.findall((text or "").lower()))))
         both = sorted(toxic.keys() | clean.keys())
-        yield pd.DataFrame({"feature": both, "toxic": [toxic[f] for f in both], "clean": [clean[f] for f in both]})
+        if both:
+            yield pd.DataFrame({"feature": both, "toxic": [toxic[f] for f in both], "clean": [clean[f] for f in both]})
 
     counted = texts.mapInPandas(counts, "feature string, toxic long, clean long").groupBy("feature")
     suspects = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -183,7 +184,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
         for batch in batches:
             found = (features(set(_WORD.findall((t or "").lower()))) for t in batch["text"])
             # A known insult explains its document by itself.
-            yield pd.DataFrame({"found": [sorted(f & toxic.keys()) for f in found if not f & known]})
+            if rows := [sorted(f & toxic.keys()) for f in found if not f & known]:
+                yield pd.DataFrame({"found": rows})
 
     found = [r.found for r in texts.where("toxic = 1").mapInPandas(listed, "found array<string>").collect() if r.found]
     weights = explain(found, toxic, clean)
@@ -193,7 +195,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(k, int(y)) for t, y in zip(batch["text"], batch["toxic"], strict=True) for k in {m[0] for m in model.matches(t)}]
-            yield pd.DataFrame(rows, columns=["kind", "toxic"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["kind", "toxic"])
 
     seen = texts.mapInPandas(kinds, "kind string, toxic long").groupBy("kind").agg(F.sum("toxic"), F.count(F.lit(1)))
     for kind, hits, total in seen.collect():
