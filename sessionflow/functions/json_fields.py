@@ -1,6 +1,6 @@
 """Typed field access on parsed JSON (VARIANT) values, as the ingest API's rules read them.
 
-A body is parsed once with ``try_parse_json``. The work then runs in stages, each a separate
+A body is parsed once with ``try_parse_json``, as the first of two array elements. The work then runs in stages, each a separate
 projection (or, inside arrays, a separate ``transform``): pick the fields out of the
 document, classify each field's JSON kind with ``schema_of_variant``, then apply the rules.
 Each stage refers to the previous one by name, so the parse and the lookups happen once per
@@ -9,18 +9,29 @@ value instead of once per rule that reads them. All of it is built-in expression
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LONG_LIMIT = 9.223372036854775e18
-_DIGITS = r"^[+-]?[0-9]+$"
-_WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?$"
+_DIGITS = r"^[+-]?[0-9]+\z"
+_WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?\z"
 _OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 
-def parse_json(text: Column) -> Column:
-    """Text as a VARIANT; NULL when it is not one JSON value."""
-    return F.try_parse_json(text)
+def with_document(df: DataFrame, text: Column, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """``keep`` and ``_doc``: the text as a VARIANT, NULL unless all of it is one JSON object.
+
+    The parser stops after the first value and ignores what follows. The text is therefore
+    parsed in front of an end mark: ``[text,"#end"]`` has the mark as its second and last
+    element only if the text is one complete value. Of repeated keys the last one counts,
+    which the session is told to accept.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    parsed = df.select(*keep, F.when(looks_like_object(text), marked).alias("_marked"))
+    pair = F.col("_marked")
+    complete = (F.try_variant_get(pair, "$[1]", "string") == "#end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return parsed.select(*keep, F.when(complete, F.try_variant_get(pair, "$[0]", "variant")).alias("_doc"))
 
 
 def looks_like_object(text: Column) -> Column:

@@ -23,10 +23,9 @@ from sessionflow.functions.json_fields import (
     classify_fields,
     is_falsy_time,
     kind,
-    looks_like_object,
-    parse_json,
     pick_fields,
     whole_number,
+    with_document,
 )
 from sessionflow.functions.metrics import observation
 from sessionflow.functions.time import to_epoch_ms
@@ -80,6 +79,7 @@ def _normalized(k: Column, clock_ms: Column, allowed: tuple[str, ...]) -> Column
         type_text.alias("event_type"),
         F.coalesce(type_text.isin(*allowed), F.lit(False)).alias("type_ok"),
         F.when(falsy, clock_ms).otherwise(whole_number(v("timestamp"), kd("timestamp"))).alias("timestamp"),
+        (~falsy & (kd("timestamp") == F.lit("BOOLEAN"))).alias("time_is_true"),
         F.when(session_kind == F.lit("STRING"), F.try_variant_get(v("session_id"), "$", "string")).alias("session_id"),
         (v("session_id").isNull() | session_kind.isin("VOID", "STRING")).alias("session_ok"),
     )
@@ -103,9 +103,7 @@ def _single(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYPES) -> Data
     """Single-event requests with ``_n`` (normalized fields) and ``_event`` (event and reasons)."""
     cols = requests.columns
     body = F.col("body")
-    parsed = requests.where(F.col("route") == F.lit(SINGLE_ROUTE)).select(
-        *cols, F.when(looks_like_object(body), parse_json(body)).alias("_doc")
-    )
+    parsed = with_document(requests.where(F.col("route") == F.lit(SINGLE_ROUTE)), body, cols)
     picked = parsed.select(*cols, "_doc", pick_fields(F.col("_doc"), EVENT_FIELDS).alias("_f"))
     typed = picked.select(*cols, "_doc", classify_fields(F.col("_f"), EVENT_FIELDS).alias("_k"))
     normal = typed.select(*cols, "_doc", _normalized(F.col("_k"), _clock(), allowed).alias("_n"))
@@ -127,9 +125,12 @@ def validate_event_type(requests: DataFrame) -> DataFrame:
 
 
 def default_timestamp(requests: DataFrame) -> DataFrame:
-    """Per single-event request whose body is a JSON object: the resolved event ``timestamp``."""
+    """Per single-event request whose body is a JSON object: the resolved event ``timestamp``.
+
+    ``true`` passes validation as the number 1, but it is no time: here it gives NULL.
+    """
     bodies, _ = _counted(_single(requests), "time_check", F.col("_is_object"))
-    return bodies.where("_is_object").select("request_id", F.col("_n.timestamp").alias("timestamp"))
+    return bodies.where("_is_object").select("request_id", F.when(~F.col("_n.time_is_true"), F.col("_n.timestamp")).alias("timestamp"))
 
 
 @dataclass
@@ -164,9 +165,7 @@ def _checked_envelopes(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYP
     """Bulk requests with ``_events`` (checked events) and ``_reasons`` (empty when accepted)."""
     cols = requests.columns
     body = F.col("body")
-    parsed = requests.where(F.col("route") == F.lit(BULK_ROUTE)).select(
-        *cols, F.when(looks_like_object(body), parse_json(body)).alias("_doc")
-    )
+    parsed = with_document(requests.where(F.col("route") == F.lit(BULK_ROUTE)), body, cols)
     listed = parsed.select(*cols, "_doc", F.try_variant_get(F.col("_doc"), "$.events", "array<variant>").alias("_items"))
     clock = _clock()
     picked = listed.select(

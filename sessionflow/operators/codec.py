@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.json_fields import (
     classify_fields,
-    looks_like_object,
-    parse_json,
     pick_fields,
     strict_long,
     strict_string,
+    with_document,
 )
 from sessionflow.schema import EVENT_COLUMNS, MESSAGE_FIELDS
 
@@ -47,7 +46,7 @@ def _staged_decode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     runs once per record.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = records.select(*keep, F.when(looks_like_object(text), parse_json(text)).alias("_doc"))
+    parsed = with_document(records, text, keep)
     picked = parsed.select(*keep, "_doc", pick_fields(F.col("_doc"), MESSAGE_FIELDS).alias("_f"))
     typed = picked.select(*keep, "_doc", classify_fields(F.col("_f"), MESSAGE_FIELDS).alias("_k"))
     k = F.col("_k")

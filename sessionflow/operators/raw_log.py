@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.schema import EVENT_TYPES, RAW_EVENT_COLUMNS, RAW_LOG_RENAMES
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def lower_case_columns(df: DataFrame) -> DataFrame:

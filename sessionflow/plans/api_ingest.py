@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import api
-from sessionflow.sources.tables import read_table, spread_to_cores
+from sessionflow.sources.tables import read_table, spread
 
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
     """The API request log, spread over the cores for parsing."""
-    return spread_to_cores(read_table(spark, tables, "ingest_requests"), "request_id")
+    return spread(read_table(spark, tables, "ingest_requests"), "request_id")
 
 
 def validate_schema(spark: SparkSession, tables: str) -> DataFrame:

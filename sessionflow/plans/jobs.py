@@ -74,12 +74,12 @@ class LoadRun:
         )
 
 
-def check_loaded(table: DataFrame) -> int:
-    """Counts the table's rows and raises ``LoadVerificationError`` when there are none."""
-    gate = reports.verify_load(table).first()
-    if not gate["passed"]:
+def check_loaded(store: ParquetSessionTable | JdbcSessionTable, spark: SparkSession) -> int:
+    """Counts the stored rows and raises ``LoadVerificationError`` when there are none."""
+    rows = store.count(spark)
+    if not rows:
         raise LoadVerificationError("session table is empty after the load")
-    return int(gate["row_count"])
+    return rows
 
 
 def load_sessions(
@@ -92,8 +92,7 @@ def load_sessions(
     """Sessionizes ``events``, stores the sessions and gates on a non-empty table.
 
     Rows without a user or a time are set aside: counted during the load and, with
-    ``set_aside_path``, written there. That write scans only rows with NULLs, which Parquet
-    statistics let it skip to. The counts come from the stage that writes the sessions, so a
+    ``set_aside_path``, written there by a second scan of the lake. The counts come from the stage that writes the sessions, so a
     rerun of earlier stages after an executor loss cannot inflate them. The default mode
     replaces the table, so a rerun over the same history adds no rows; ``mode="append"`` adds
     every session again.
@@ -106,8 +105,8 @@ def load_sessions(
     store.write(built, mode)
     if set_aside_path is not None:
         sessions.incomplete_events(events).write.mode("overwrite").parquet(set_aside_path)
-    table = store.read(spark)
-    stored = check_loaded(table)
+    stored = check_loaded(store, spark)
+    table = store.read_ranges(spark)
     metrics = input_obs.get
     return LoadRun(
         table=table,
@@ -178,7 +177,7 @@ def session_backfill(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        chosen.select(*SESSION_COLUMNS, "session_date").write.insertInto(table, overwrite=True)
+        chosen.hint("rebalance", "session_date").select(*SESSION_COLUMNS, "session_date").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     filled = set(dates_obs.get["dates"] or [])
@@ -216,5 +215,5 @@ def load_warehouse_table(built: DataFrame, store: JdbcSessionTable, mode: str =
     counted = built.observe(left_out, F.count_if(~sessions.user_fits_int()).alias("sessions"))
     store.column_types = WAREHOUSE_DDL_TYPES
     store.write(sessions.warehouse_projection(counted), mode)
-    table = store.read(built.sparkSession)
-    return WarehouseLoad(table, check_loaded(table), int(left_out.get["sessions"]))
+    stored = check_loaded(store, built.sparkSession)
+    return WarehouseLoad(store.read_ranges(built.sparkSession), stored, int(left_out.get["sessions"]))

@@ -11,15 +11,15 @@ from sessionflow.plans.api_ingest import INGEST_BULK_SQL, INGEST_EVENTS_SQL, req
 from sessionflow.plans.lake_sessions import lake, sessions_sql
 from sessionflow.schema import EVENT_COLUMNS, RECORD_SCHEMA
 from sessionflow.sources.lake import read_event_lake, write_event_lake
-from sessionflow.sources.tables import read_table, spread_to_cores
+from sessionflow.sources.tables import read_table, spread
 from sessionflow.sources.topic import publish_events as publish
 from sessionflow.sources.topic import read_records
 from sessionflow.sources.workspace import run_folder
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
-    """The topic's records, spread over the cores for decoding."""
-    return spread_to_cores(read_table(spark, tables, "topic_records", RECORD_SCHEMA), "topic", "partition", "offset")
+    """The topic's records, spread for decoding where the session asks for it."""
+    return spread(read_table(spark, tables, "topic_records", RECORD_SCHEMA), "topic", "partition", "offset")
 
 
 def decode_events(spark: SparkSession, tables: str) -> DataFrame:

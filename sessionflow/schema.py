@@ -8,9 +8,6 @@ from pyspark.sql import types as T
 EVENT_TYPES = ("view", "addtocart", "transaction")
 VIEW, ADDTOCART, TRANSACTION = EVENT_TYPES
 
-# Older producers used these names; they are not valid event types.
-LEGACY_EVENT_TYPES = ("page_view", "add_to_cart", "purchase")
-
 # A user's session ends after a silence strictly longer than this (30 minutes).
 SESSION_GAP_MS = 1_800_000
 

@@ -2,7 +2,8 @@
 
 ``write_index_batch`` is the body of a ``foreachBatch`` sink. A batch id names a write: a
 replayed micro-batch replaces the documents it wrote before instead of adding more. On a
-file index each batch id owns one folder, overwritten on replay. Through a search-engine
+file index each writer and batch id own one folder, overwritten on replay; a writer is one
+stream with its own progress, so that another stream's batch 0 replaces nothing of it. Through a search-engine
 connector (``fmt`` and ``options``), give documents an id column from the record's topic,
 partition and offset so the engine upserts them.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.schema import MESSAGE_FIELDS, MESSAGE_SCHEMA
+from sessionflow.sources.workspace import path_exists
 
 
 def write_index_batch(
@@ -21,6 +23,7 @@ def write_index_batch(
     fmt: str = "json",
     options: dict[str, str] | None = None,
     id_column: str | None = None,
+    writer: str = "batch",
 ) -> bool:
     """Writes one micro-batch; empty batches write nothing. Returns whether anything was written.
 
@@ -31,14 +34,16 @@ def write_index_batch(
         return False
     keep = [c for c in MESSAGE_FIELDS if c in batch.columns] + ([id_column] if id_column else [])
     docs = batch.select(*keep)
-    writer = docs.write.format(fmt).options(**(options or {}))
+    out = docs.write.format(fmt).options(**(options or {}))
     if fmt in ("json", "parquet", "orc"):
-        writer.mode("overwrite").save(f"{index_path.rstrip('/')}/batch_id={batch_id}")
+        out.mode("overwrite").save(f"{index_path.rstrip('/')}/writer={writer}/batch_id={batch_id}")
     else:
-        writer.mode("append").save(index_path)
+        out.mode("append").save(index_path)
     return True
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """All documents of a file index, with the five event fields."""
+    """All documents of a file index, with the five event fields; none if nothing was ever written."""
+    if not path_exists(spark, index_path):
+        return spark.createDataFrame([], MESSAGE_SCHEMA).select(*MESSAGE_FIELDS)
     return spark.read.schema(MESSAGE_SCHEMA).json(index_path).select(*MESSAGE_FIELDS)

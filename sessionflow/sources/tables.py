@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+SPREAD_SETTING = "spark.sessionflow.inputTasks"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -16,17 +19,13 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
-def spread_to_cores(df: DataFrame, *key_columns: str, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a batch input over at least ``min_partitions`` tasks (default: all cores).
+def spread(df: DataFrame, *key_columns: str) -> DataFrame:
+    """Spreads the rows over as many tasks as the session setting ``SPREAD_SETTING`` says.
 
-    For per-row CPU-heavy steps such as JSON parsing of a table that arrives in fewer splits
-    than there are cores. Rows are hash-partitioned by ``key_columns``, which should identify
-    a row (a request id, a record's topic position), so the spread is even and deterministic
-    under task retries without a sort; without keys it falls back to round-robin. A large
-    input already has many splits and is returned unchanged, so no shuffle is added where the
-    scan is parallel anyway.
+    For per-row CPU-heavy steps such as JSON parsing of a table that lies in a few large row
+    groups. It costs a shuffle of the table, so nothing happens unless the session asks for it.
+    ``key_columns`` identify a row (a request id, a record's topic position); hashing them
+    spreads evenly and places rows alike when a task is repeated.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *key_columns) if key_columns else df.repartition(target)
+    tasks = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks), *key_columns) if tasks else df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.operators.codec import encode_events, message_key, message_value
 from sessionflow.schema import DEFAULT_TOPIC, MESSAGE_FIELDS, RECORD_SCHEMA
+from sessionflow.sources.workspace import path_exists
 
 
 def read_event_stream(
@@ -45,11 +46,11 @@ def read_event_stream(
         return reader.load().select(*RECORD_SCHEMA.names)
     if path is None:
         raise ValueError("give kafka_options or a record folder path")
+    if max_offsets_per_trigger:
+        raise ValueError("a record folder is read by whole files; max_offsets_per_trigger needs kafka_options")
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if max_offsets_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", "1")
     return reader.parquet(path).select(*RECORD_SCHEMA.names)
 
 
@@ -63,14 +64,6 @@ def partition_of(key_column: str, partitions: int):
     return F.pmod(F.xxhash64(F.col(key_column)), F.lit(partitions)).cast("int")
 
 
-def keyed_messages(events: DataFrame, *order: str) -> DataFrame:
-    """Events as messages, with their time and any ``order`` columns kept for sequencing."""
-    keep = [c for c in order if c in events.columns]
-    return events.select(
-        message_key().alias("key"), message_value(*MESSAGE_FIELDS).alias("value"), "timestamp", *keep
-    )
-
-
 def publish_events(
     events: DataFrame,
     topic: str = DEFAULT_TOPIC,
@@ -80,23 +73,23 @@ def publish_events(
     order_by: tuple[str, ...] = ("timestamp",),
     extra_columns: tuple[str, ...] = (),
 ) -> None:
-    """Publishes events keyed by user id, in ``order_by`` order per key (NULL times first).
-
-    Rows are hash-partitioned by key over the session's shuffle partitions and sorted by key
-    and ``order_by`` within each task, so every key's messages are sent by one task, in order,
-    while the send as a whole runs on as many tasks as the shuffle has. Through Kafka the
-    producer waits for every replica (``acks=all``), retries 3 times and keeps one request
-    in flight so retries cannot reorder messages; pass other producer settings in
-    ``kafka_options``. A file topic stores the same records in ``partitions`` topic
-    partitions, with an ``offset`` that increases in send order.
+    """Publishes events keyed by user id, in ``order_by`` order (NULL times first).
+
+    Through Kafka, rows are hash-partitioned by key and sorted by ``order_by`` within each
+    task, so one task sends all of a key's messages, in order. The producer waits for every
+    replica (``acks=all``), retries 3 times and keeps one request in flight so retries cannot
+    reorder messages; pass other producer settings in ``kafka_options``.
+
+    A file topic needs no such pinning. Its records are range-partitioned by topic partition
+    and ``order_by``, which splits even a single busy user over tasks, and ``offset`` rises in
+    that order within each topic partition, from the largest offset already stored.
     """
     messages = events.select(
         message_key().alias("key"), message_value(*MESSAGE_FIELDS).alias("value"), *order_by, *extra_columns
     )
-    ordered = messages.repartition("key").sortWithinPartitions(
-        "key", *[F.col(c).asc_nulls_first() for c in order_by]
-    )
+    order = [F.col(c).asc_nulls_first() for c in order_by]
     if kafka_options is not None:
+        ordered = messages.repartition("key").sortWithinPartitions(*order)
         producer = {
             "kafka.acks": "all",
             "kafka.retries": "3",
@@ -107,9 +100,14 @@ def publish_events(
         return
     if path is None:
         raise ValueError("give kafka_options or a record folder path")
+    spark = events.sparkSession
+    place = [F.col("partition"), *order, F.xxhash64("key", "value")]
+    stored = read_records(spark, path).agg(F.max("offset")).first()[0] if path_exists(spark, path) else None
     records = (
-        ordered.withColumn("partition", partition_of("key", partitions))
-        .withColumn("offset", F.monotonically_increasing_id())
+        messages.withColumn("partition", partition_of("key", partitions))
+        .repartitionByRange(*place)
+        .sortWithinPartitions(*place)
+        .withColumn("offset", F.monotonically_increasing_id() + (0 if stored is None else stored + 1))
         .withColumn("topic", F.lit(topic))
         .withColumn("timestamp", F.current_timestamp())
         .select(*RECORD_SCHEMA.names, *extra_columns)
@@ -117,4 +115,4 @@ def publish_events(
     records.write.mode("append").parquet(path)
 
 
-__all__ = ["encode_events", "keyed_messages", "publish_events", "read_event_stream", "read_records"]
+__all__ = ["encode_events", "publish_events", "read_event_stream", "read_records"]

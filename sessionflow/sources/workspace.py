@@ -33,6 +33,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sessionflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def local_path(path: str) -> str:
     """A ``file:`` URI or plain path as a local file system path."""
     return path[len("file:") :] if path.startswith("file:") else path
