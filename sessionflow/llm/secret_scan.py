@@ -125,8 +125,12 @@ def judged(findings: DataFrame, labelled: DataFrame | None = None, max_labelled:
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
-    """Every candidate of ``docs`` with its features and verdict. NULL texts have none."""
-    return judged(stored(described(candidates(docs, path), dictionary(docs)), "findings"), labelled)
+    """Every candidate of ``docs`` with its features and verdict. NULL texts have none.
+
+    Verdicts are stored, so that later steps neither repeat the forest nor ship it with their tasks.
+    """
+    findings = stored(described(candidates(docs, path), dictionary(docs)), "findings")
+    return stored(judged(findings, labelled), "secret-verdicts")
 
 
 def masked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
