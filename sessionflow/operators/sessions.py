@@ -57,16 +57,16 @@ def event_flags(events: DataFrame) -> DataFrame:
     return events.select(*events.columns, *[type_flag(t).alias(name) for name, t in EVENT_FLAGS.items()])
 
 
-def _cell(gap_ms: int) -> Column:
+def cell_of(gap_ms: int) -> Column:
     return bucket_index("timestamp", gap_ms)
 
 
-def _cells(events: DataFrame, gap_ms: int) -> DataFrame:
+def cells_of(events: DataFrame, gap_ms: int) -> DataFrame:
     """One row per (user_id, cell) with the cell's first and last time and its counts.
 
     NULL times form the cell NULL of their user; NULL users form one user.
     """
-    return events.groupBy("user_id", _cell(gap_ms).alias("_cell")).agg(
+    return events.groupBy("user_id", cell_of(gap_ms).alias("_cell")).agg(
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
         F.count(F.lit(1)).alias("_rows"),
@@ -76,7 +76,7 @@ def _cells(events: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def _numbered_cells(cells: DataFrame, gap_ms: int, null_times_open: bool = True) -> DataFrame:
+def numbered_cells(cells: DataFrame, gap_ms: int, null_times_open: bool = True) -> DataFrame:
     """Numbers sessions along each user's cells.
 
     A timed cell opens a session when it is the user's first timed cell or its first event
@@ -140,7 +140,7 @@ def session_metrics(
     1/3/5 by default, not normalized by length). Repeated rows all count; a client-sent
     session id is ignored.
     """
-    numbered = _numbered_cells(_cells(complete_events(events), gap_ms), gap_ms)
+    numbered = numbered_cells(cells_of(complete_events(events), gap_ms), gap_ms)
     return _sessions_from_cells(numbered, weights)
 
 
@@ -158,7 +158,7 @@ def counted_session_metrics(
     last stage of whatever action computes the sessions, where Spark applies each task's
     metrics exactly once even when lost executors force earlier stages to rerun.
     """
-    numbered = _numbered_cells(_cells(events, gap_ms), gap_ms, null_times_open=False)
+    numbered = numbered_cells(cells_of(events, gap_ms), gap_ms, null_times_open=False)
     incomplete = F.col("user_id").isNull() | F.col("_cell").isNull()
     counted = numbered.observe(
         observation,
@@ -249,7 +249,7 @@ def _with_keys(events: DataFrame, gap_ms: int) -> DataFrame:
         "*",
         F.col("user_id").isNull().alias("_nu"),
         F.coalesce(F.col("user_id"), F.lit(0).cast("long")).alias("_u"),
-        F.coalesce(_cell(gap_ms), F.lit(_NO_CELL)).alias("_c"),
+        F.coalesce(cell_of(gap_ms), F.lit(_NO_CELL)).alias("_c"),
     )
 
 
@@ -355,10 +355,10 @@ def item_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     any shuffle.
     """
     complete = complete_events(events).where(F.col("item_id").isNotNull())
-    numbered = _numbered_cells(_cells(complete_events(events), gap_ms), gap_ms).select(
+    numbered = numbered_cells(cells_of(complete_events(events), gap_ms), gap_ms).select(
         "user_id", "_cell", "session_number"
     )
-    per_cell = complete.groupBy("user_id", _cell(gap_ms).alias("_cell"), "item_id").agg(
+    per_cell = complete.groupBy("user_id", cell_of(gap_ms).alias("_cell"), "item_id").agg(
         F.max(type_flag(VIEW)).alias("_viewed"),
         F.max(type_flag(ADDTOCART)).alias("_carted"),
         F.max(type_flag(TRANSACTION)).alias("_bought"),
@@ -386,7 +386,7 @@ def checkout_latency(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
     than the cart addition. Buckets are the session-length buckets. First cart and purchase
     times ride along in the cell roll-up, so no event is joined back.
     """
-    cells = complete_events(events).groupBy("user_id", _cell(gap_ms).alias("_cell")).agg(
+    cells = complete_events(events).groupBy("user_id", cell_of(gap_ms).alias("_cell")).agg(
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
         F.count(F.lit(1)).alias("_rows"),
@@ -394,7 +394,7 @@ def checkout_latency(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
         F.min(F.when(F.col("event_type") == F.lit(TRANSACTION), F.col("timestamp"))).alias("_first_purchase"),
     )
     per_session = (
-        _numbered_cells(cells, gap_ms)
+        numbered_cells(cells, gap_ms)
         .groupBy("user_id", "session_number")
         .agg(F.min("_first_cart").alias("_cart"), F.min("_first_purchase").alias("_purchase"))
     )

@@ -188,7 +188,7 @@ def test_hot_user_and_copy_block(spark):
     assert got == brute_sessions(rows)
     assert got[(42, "42_1")][2] == 6 * 1800 and got[(42, "42_2")][2] == 3 * 1800
     assert got[(43, "43_1")][2] == 20_000
-    cells = sessions._cells(sessions.complete_events(df), 1_800_000).where("user_id = 42").count()
+    cells = sessions.cells_of(sessions.complete_events(df), 1_800_000).where("user_id = 42").count()
     assert cells <= 20
     numbers = sessions.session_numbers(df).where("user_id = 43").select("session_number").distinct().collect()
     assert [r.session_number for r in numbers] == [1]
