@@ -43,6 +43,18 @@ BAD_TYPE = "event_type must be one of: " + ", ".join(EVENT_TYPES)
 BAD_TIME = "timestamp must be a whole number"
 BAD_SESSION = "session_id must be a string"
 
+# The part of a request that each broken rule is about.
+PARTS = {
+    NOT_AN_OBJECT: "body",
+    NOT_A_LIST: "events",
+    ITEM_NOT_AN_OBJECT: "events",
+    BAD_USER: "user_id",
+    BAD_ITEM: "item_id",
+    BAD_TYPE: "event_type",
+    BAD_TIME: "timestamp",
+    BAD_SESSION: "session_id",
+}
+
 EVENT_FIELDS = ("user_id", "item_id", "event_type", "timestamp", "session_id")
 
 
@@ -231,6 +243,31 @@ def accepted_events(requests: DataFrame) -> DataFrame:
     return single.unionByName(ingest_bulk(requests).accepted)
 
 
+def checked_requests(requests: DataFrame) -> tuple[DataFrame, Observation]:
+    """Every request of both routes with its verdict, and an observation of the verdicts' counts.
+
+    Columns: ``request_id``, ``route``, ``accepted``, ``reasons`` (the distinct parts that broke
+    a rule, ascending), ``body`` (of rejected requests) and ``events`` (of accepted ones).
+    """
+    columns = ["request_id", "route", "body", F.col("_texts"), F.col("_events")]
+    single = _single(requests).select("*", F.col("_event.reasons").alias("_texts"), F.array("_event").alias("_events"))
+    texts = F.coalesce(F.flatten("_events.reasons"), F.col("_reasons"))
+    bulk = _checked_envelopes(requests).select("*", texts.alias("_texts"))
+    accepted = F.size("_texts") == 0
+    both, obs = _counted(single.select(*columns).unionByName(bulk.select(*columns)), "ingest", accepted)
+    part = F.create_map(*[F.lit(text) for pair in PARTS.items() for text in pair])
+    events = F.transform("_events", lambda e: F.struct(*[e[c].alias(c) for c in EVENT_FIELDS]))
+    checked = both.select(
+        "request_id",
+        "route",
+        accepted.alias("accepted"),
+        F.array_sort(F.array_distinct(F.transform("_texts", lambda text: part[text]))).alias("reasons"),
+        F.when(~accepted, F.col("body")).alias("body"),
+        F.when(accepted, events).alias("events"),
+    )
+    return checked, obs
+
+
 def ingest_outcomes(requests: DataFrame) -> DataFrame:
     """Requests and yielded events per (route, accepted); other routes count as rejected."""
     single_ok = F.size("_event.reasons") == 0

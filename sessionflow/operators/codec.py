@@ -79,7 +79,7 @@ def decode_with_broker_time(records: DataFrame) -> DataFrame:
 
 
 def decode_with_position(records: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Decoded events in lake column order plus ``id_column``: ``topic/partition/offset``."""
-    position = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    """Decoded events in lake column order plus ``id_column``: ``topic_partition_offset``."""
+    position = F.concat_ws("_", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     decoded = _staged_decode(records.withColumn("_position", position), keep=("_position",))
     return decoded.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], F.col("_position").alias(id_column))

@@ -216,6 +216,29 @@ def busiest_users(events: DataFrame, k: int = 10) -> DataFrame:
     return ranked.orderBy(F.col("events_per_active_hour").desc(), F.col("user_id").asc()).limit(k)
 
 
+# What makes one stored version of a session fuller than another, the weightiest first.
+_FULLNESS = (
+    "total_events",
+    "session_end",
+    "session_start",
+    "view_count",
+    "addtocart_count",
+    "transaction_count",
+    "session_duration_seconds",
+)
+
+
+def fullest_versions(table: DataFrame) -> DataFrame:
+    """One stored row per user and session, the fullest, and ``copies``, how many there were.
+
+    Rows without a user name no session and are left out. No stored column tells which load
+    is newest, but later loads of a session only add events to it.
+    """
+    versions = table.where(F.col("user_id").isNotNull()).groupBy("user_id", "session_id")
+    best = versions.agg(F.max(F.struct(*_FULLNESS)).alias("_best"), F.count(F.lit(1)).alias("copies"))
+    return best.select("user_id", "session_id", "_best.*", "copies").select(*WAREHOUSE_COLUMNS, "copies")
+
+
 def reconcile_sessions(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Per status, how many session ids the stored warehouse table and a rebuild agree on.
 
@@ -316,6 +339,7 @@ __all__ = [
     "duration_distribution",
     "event_type_breakdown",
     "events_over_time",
+    "fullest_versions",
     "hourly_traffic_by_type",
     "lateness_distribution",
     "rank_buckets",

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow.operators import api
+from sessionflow.plans.jobs import ingest_requests
 from sessionflow.sources.tables import read_table, spread
+from sessionflow.sources.workspace import run_folder
 
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,6 +46,13 @@ def ingest_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return api.ingest_outcomes(requests(spark, tables))
 
 
+def ingest_and_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores accepted events and rejected requests in one run; returns what became of each request."""
+    run = ingest_requests(requests(spark, tables), run_folder(spark, "ingest"))
+    stored = F.coalesce(F.size("events"), F.lit(0)).cast("long").alias("events")
+    return run.requests.select("request_id", "route", "accepted", stored, "reasons")
+
+
 def _json_whole_sql(path: str) -> str:
     """SQL for the lenient integer rule on one JSON field of ``doc``."""
     kind, text = f"json_type(doc, '{path}')", f"json_extract_string(doc, '{path}')"
@@ -160,3 +170,33 @@ FROM checked"""
 
 # Per single-event request: accepted, and the broken rules in the library's wording and order.
 VALIDATE_SCHEMA_SQL = _validate_schema_sql()
+
+
+def _broken_parts_sql() -> str:
+    """SQL for the names of the fields that break a rule in one event of ``checked``."""
+    rules = {
+        "user_id": "user_id IS NULL",
+        "item_id": "item_id IS NULL",
+        "event_type": "NOT COALESCE(event_type IN ('view', 'addtocart', 'transaction'), FALSE)",
+        "timestamp": '"timestamp" IS NULL',
+        "session_id": "NOT session_ok",
+    }
+    return ", ".join(f"CASE WHEN is_object AND {broken} THEN '{name}' END" for name, broken in rules.items())
+
+
+# What became of every request, with the distinct parts that broke a rule.
+INGEST_AND_STORE_SQL = f"""
+WITH single AS ({SINGLE_REQUESTS_SQL}
+  SELECT request_id, '/ingest' AS route, 1 AS n, [CASE WHEN NOT is_object THEN 'body' END, {_broken_parts_sql()}] AS parts
+  FROM checked
+), bulk AS ({BULK_REQUESTS_SQL}
+  SELECT env.request_id, '/ingest/bulk' AS route, COALESCE(any_value(len(items)), 0) AS n,
+         flatten(list([CASE WHEN env.doc IS NULL THEN 'body' WHEN items IS NULL THEN 'events'
+                            WHEN NOT is_object THEN 'events' END, {_broken_parts_sql()}])) AS parts
+  FROM env JOIN lists USING (request_id) LEFT JOIN checked USING (request_id) GROUP BY env.request_id
+), verdicts AS (
+  SELECT request_id, route, n, list_sort(list_distinct(parts)) AS reasons FROM (FROM single UNION ALL FROM bulk)
+)
+SELECT request_id, route, len(reasons) = 0 AS accepted,
+       CAST(CASE WHEN len(reasons) = 0 THEN n ELSE 0 END AS BIGINT) AS events, reasons
+FROM verdicts"""

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from sessionflow.functions.metrics import observation
 from sessionflow.functions.time import utc_date
-from sessionflow.operators import raw_log, reports, sessions
+from sessionflow.operators import api, raw_log, reports, sessions
 from sessionflow.schema import (
     EVENT_SCHEMA,
     RAW_EVENT_COLUMNS,
@@ -56,6 +56,40 @@ def import_raw_log(raw: DataFrame, out_path: str) -> ImportResult:
     return ImportResult(stored, int(read_obs.get["rows"]), int(kept_obs.get["rows"]))
 
 
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Writes rows that need no shuffle to a new or replaced table and returns their number."""
+    written = observation("rows_written")
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(written.get["rows"])
+
+
+@dataclass
+class IngestRun:
+    """What one run over the API's requests stored, and how many requests it accepted and rejected."""
+
+    requests: DataFrame
+    events: DataFrame
+    accepted: int
+    rejected: int
+
+
+def ingest_requests(requests: DataFrame, folder: str) -> IngestRun:
+    """Validates every API request once and stores what became of it.
+
+    ``<folder>/requests`` holds each request's verdict, in one partition per outcome; rejected
+    ones keep their body and reasons. ``<folder>/events`` holds the accepted events with their
+    request and position (0 for single events).
+    """
+    spark = requests.sparkSession
+    checked, verdicts = api.checked_requests(requests)
+    checked.write.partitionBy("accepted").parquet(f"{folder}/requests")
+    stored = spark.read.schema(checked.schema).parquet(f"{folder}/requests")
+    events = stored.where("accepted").select("request_id", "route", F.posexplode("events").alias("position", "event"))
+    events.select("request_id", "route", "position", "event.*").write.parquet(f"{folder}/events")
+    counts = verdicts.get
+    return IngestRun(stored, spark.read.parquet(f"{folder}/events"), int(counts["accepted"]), int(counts["rejected"]))
+
+
 @dataclass
 class LoadRun:
     """What one session load did."""
@@ -104,7 +138,7 @@ def load_sessions(
     )
     store.write(built, mode)
     if set_aside_path is not None:
-        sessions.incomplete_events(events).write.mode("overwrite").parquet(set_aside_path)
+        write_counted(sessions.incomplete_events(events), set_aside_path)
     stored = check_loaded(store, spark)
     table = store.read_ranges(spark)
     metrics = input_obs.get
@@ -217,3 +251,29 @@ def load_warehouse_table(built: DataFrame, store: JdbcSessionTable, mode: str =
     store.write(sessions.warehouse_projection(counted), mode)
     stored = check_loaded(store, built.sparkSession)
     return WarehouseLoad(store.read_ranges(built.sparkSession), stored, int(left_out.get["sessions"]))
+
+
+@dataclass
+class Repair:
+    """What a repair of the warehouse table kept, removed and set aside."""
+
+    table: DataFrame
+    copies_removed: int
+    rows_without_user: int
+
+
+def repair_session_table(spark: SparkSession, table: str, folder: str) -> Repair:
+    """Replaces the catalog table ``table`` by its fullest row per user and session.
+
+    The repaired rows go to ``<folder>/sessions`` and the table is then pointed there, so
+    readers see either the old rows or the new ones, and the old files stay as a backup. Rows
+    without a user are set aside in ``<folder>/without_user``.
+    """
+    stored = spark.table(table).select(*WAREHOUSE_COLUMNS)
+    without_user = write_counted(stored.where(F.col("user_id").isNull()), f"{folder}/without_user")
+    removed = observation("copies_removed")
+    kept = reports.fullest_versions(stored).observe(removed, F.sum(F.col("copies") - 1).alias("rows"))
+    kept.select(*WAREHOUSE_COLUMNS).write.parquet(f"{folder}/sessions")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}/sessions'")
+    spark.catalog.refreshTable(table)
+    return Repair(spark.table(table), int(removed.get["rows"] or 0), without_user)

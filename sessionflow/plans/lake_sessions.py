@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import reports, sessions
+from sessionflow.plans.jobs import write_counted
 from sessionflow.sources.lake import read_event_lake, read_event_lake_with_row_ids
 from sessionflow.sources.tables import table_path
+from sessionflow.sources.workspace import run_folder
 
 # Last week of June 2026 in UTC epoch ms, the default period of the engaged-sessions report.
 LAST_WEEK_START_MS = 1782086400000
@@ -70,8 +72,10 @@ def conversion_funnel_from_events(spark: SparkSession, tables: str) -> DataFrame
 
 
 def quarantine_incomplete_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Lake rows without a user or a time, which sessionizing sets aside."""
-    return sessions.incomplete_events(lake(spark, tables))
+    """Lake rows without a user or a time, which sessionizing sets aside, written to their own table."""
+    path = run_folder(spark, "incomplete-events")
+    write_counted(sessions.incomplete_events(lake(spark, tables)), path)
+    return read_event_lake(spark, path)
 
 
 def event_flags(spark: SparkSession, tables: str) -> DataFrame:

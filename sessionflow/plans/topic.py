@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,24 @@ def encode_events(spark: SparkSession, tables: str) -> DataFrame:
     return codec.encode_events(lake(spark, tables))
 
 
+@dataclass
+class Published:
+    """A topic's records after a run, and how many events were left out for lack of a user."""
+
+    records: DataFrame
+    without_user: int
+
+
+def publish_with_users(events: DataFrame, topic_path: str) -> Published:
+    """Publishes the events that have a user; the others have no key to be ordered by and are counted."""
+    publish(events.where(F.col("user_id").isNotNull()), path=topic_path)
+    return Published(read_records(events.sparkSession, topic_path), events.where(F.col("user_id").isNull()).count())
+
+
 def publish_events(spark: SparkSession, tables: str) -> DataFrame:
     """Publishes the lake's events with a user to a new topic folder; returns what it holds."""
-    topic_path = run_folder(spark, "topic")
-    left_out = observation("publish_left_out")
-    events = lake(spark, tables).observe(left_out, F.count_if(F.col("user_id").isNull()).alias("without_user"))
-    publish(events.where(F.col("user_id").isNotNull()), path=topic_path)
-    return read_records(spark, topic_path).select("key", "value", "partition")
+    published = publish_with_users(lake(spark, tables), run_folder(spark, "topic"))
+    return published.records.select("key", "value", "partition")
 
 
 def ingest_to_topic(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,17 +71,23 @@ def ingest_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(topic_path).select("request_id", "position", "key", "value")
 
 
-def topic_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Decodes every record into a new lake folder, then builds scored sessions from that lake.
+def land_records(topic_records: DataFrame, lake_path: str) -> int:
+    """Decodes records into an event lake and returns how many were not a JSON object.
 
-    Records that are not a JSON object still land (as all-NULL rows) and are counted.
+    Those land too, as all-NULL rows.
     """
-    lake_path = run_folder(spark, "topic-lake")
     undecodable = observation("undecodable_records")
-    decoded = codec.decode_with_status(records(spark, tables)).observe(
+    decoded = codec.decode_with_status(topic_records).observe(
         undecodable, F.count_if(~F.col("decodable")).alias("records")
     )
     write_event_lake(decoded.select(*EVENT_COLUMNS), lake_path)
+    return int(undecodable.get["records"])
+
+
+def topic_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Decodes every record into a new lake folder, then builds scored sessions from that lake."""
+    lake_path = run_folder(spark, "topic-lake")
+    land_records(records(spark, tables), lake_path)
     return sessions.session_metrics(read_event_lake(spark, lake_path))
 
 

@@ -11,6 +11,7 @@ partition and offset so the engine upserts them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionflow.schema import MESSAGE_FIELDS, MESSAGE_SCHEMA
 from sessionflow.sources.workspace import path_exists
@@ -42,8 +43,13 @@ def write_index_batch(
     return True
 
 
-def read_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """All documents of a file index, with the five event fields; none if nothing was ever written."""
+def read_index(spark: SparkSession, index_path: str, id_column: str | None = None) -> DataFrame:
+    """All documents of a file index: their id, if ``id_column`` names it, and the five event fields.
+
+    None if nothing was ever written.
+    """
+    ids = [StructField(id_column, StringType())] if id_column else []
+    schema = StructType(ids + MESSAGE_SCHEMA.fields)
     if not path_exists(spark, index_path):
-        return spark.createDataFrame([], MESSAGE_SCHEMA).select(*MESSAGE_FIELDS)
-    return spark.read.schema(MESSAGE_SCHEMA).json(index_path).select(*MESSAGE_FIELDS)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(index_path).select(*schema.names)
