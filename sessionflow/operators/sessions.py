@@ -76,6 +76,19 @@ def cells_of(events: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
+def merged_cells(cells: DataFrame) -> DataFrame:
+    """Cells that were rolled up from parts of the events, as if from all of them at once."""
+    counts = [F.sum(c).cast("long").alias(c) for c in ("_rows", "_views", "_carts", "_purchases")]
+    return cells.groupBy("user_id", "_cell").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), *counts)
+
+
+def sessions_from_cells(
+    cells: DataFrame, gap_ms: int = SESSION_GAP_MS, weights: tuple[float, float, float] = SCORE_WEIGHTS
+) -> DataFrame:
+    """``session_metrics`` of events that are already rolled up into cells."""
+    return _sessions_from_cells(numbered_cells(cells, gap_ms), weights)
+
+
 def numbered_cells(cells: DataFrame, gap_ms: int, null_times_open: bool = True) -> DataFrame:
     """Numbers sessions along each user's cells.
 
@@ -140,8 +153,7 @@ def session_metrics(
     1/3/5 by default, not normalized by length). Repeated rows all count; a client-sent
     session id is ignored.
     """
-    numbered = numbered_cells(cells_of(complete_events(events), gap_ms), gap_ms)
-    return _sessions_from_cells(numbered, weights)
+    return sessions_from_cells(cells_of(complete_events(events), gap_ms), gap_ms, weights)
 
 
 def counted_session_metrics(
