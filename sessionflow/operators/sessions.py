@@ -325,7 +325,7 @@ def _previous_times(events: DataFrame, gap_ms: int, row_id: str | None = None) -
     distinct_times = timed.groupBy("_u", "_nu", "_c", "timestamp").agg(F.min("_rid").alias("_first_rid"))
     in_cell = Window.partitionBy("_u", "_nu", "_c").orderBy("timestamp")
     distinct_times = distinct_times.withColumn("_prev_in_cell", F.lag("timestamp").over(in_cell))
-    cell_last = distinct_times.groupBy("_u", "_nu", "_c").agg(F.max("timestamp").alias("_last"))
+    cell_last = timed.groupBy("_u", "_nu", "_c").agg(F.max("timestamp").alias("_last"))
     along_cells = Window.partitionBy("_u", "_nu").orderBy("_c")
     cell_last = cell_last.withColumn("_prev_cell_last", F.lag("_last").over(along_cells)).drop("_last")
     timeline = distinct_times.join(cell_last, ["_u", "_nu", "_c"]).select(
@@ -392,26 +392,34 @@ def item_funnel(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def checkout_latency(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions per bucket of time from their first cart addition to their first purchase.
+    """Sessions per bucket of time from their first cart addition to the next purchase.
 
-    Complete rows only; a session counts when it has both and the purchase is not earlier
-    than the cart addition. Buckets are the session-length buckets. First cart and purchase
-    times ride along in the cell roll-up, so no event is joined back.
+    Complete rows only. A session counts when it has a purchase at or after its first cart
+    addition; earlier purchases do not matter. Buckets are the session-length buckets. Per cell
+    two purchases are enough: its first, and its first since the cell's first cart addition.
     """
-    cells = complete_events(events).groupBy("user_id", cell_of(gap_ms).alias("_cell")).agg(
+    added, bought = F.col("event_type") == F.lit(ADDTOCART), F.col("event_type") == F.lit(TRANSACTION)
+    times = complete_events(events).groupBy("user_id", cell_of(gap_ms).alias("_cell"), "timestamp").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(added).alias("_added"), F.max(bought).alias("_bought")
+    )
+    cart = F.min(F.when(F.col("_added"), F.col("timestamp"))).over(Window.partitionBy("user_id", "_cell"))
+    purchase = F.when(F.col("_bought"), F.col("timestamp"))
+    cells = times.withColumn("_cart", cart).groupBy("user_id", "_cell").agg(
         F.min("timestamp").alias("_first"),
         F.max("timestamp").alias("_last"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(F.when(F.col("event_type") == F.lit(ADDTOCART), F.col("timestamp"))).alias("_first_cart"),
-        F.min(F.when(F.col("event_type") == F.lit(TRANSACTION), F.col("timestamp"))).alias("_first_purchase"),
+        F.sum("_n").alias("_rows"),
+        F.min("_cart").alias("_cart"),
+        F.min(purchase).alias("_purchase"),
+        F.min(F.when(F.col("timestamp") >= F.col("_cart"), purchase)).alias("_purchase_after"),
     )
-    per_session = (
-        numbered_cells(cells, gap_ms)
-        .groupBy("user_id", "session_number")
-        .agg(F.min("_first_cart").alias("_cart"), F.min("_first_purchase").alias("_purchase"))
+    session = Window.partitionBy("user_id", "session_number")
+    placed = numbered_cells(cells, gap_ms).withColumn("_first_cart", F.min("_cart").over(session))
+    later = F.when(F.col("_purchase") >= F.col("_first_cart"), F.col("_purchase"))
+    per_session = placed.groupBy("user_id", "session_number").agg(
+        F.min("_first_cart").alias("_cart"), F.min(F.least(later, "_purchase_after")).alias("_purchase")
     )
-    checked_out = per_session.where(F.col("_purchase") >= F.col("_cart"))
     latency = seconds_between("_purchase", "_cart")
+    checked_out = per_session.where(F.col("_purchase").isNotNull())
     return checked_out.groupBy(duration_bucket(latency).alias("bucket")).agg(F.count(F.lit(1)).alias("sessions"))
 
 

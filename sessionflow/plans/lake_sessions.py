@@ -338,13 +338,14 @@ def checkout_latency(spark: SparkSession, tables: str) -> DataFrame:
 
 CHECKOUT_LATENCY_SQL = (
     LAKE_SESSIONS_SQL
-    + """, latency AS (
-  SELECT user_id, n, MIN(ts) FILTER (WHERE event_type = 'addtocart') AS c,
-         MIN(ts) FILTER (WHERE event_type = 'transaction') AS p
-  FROM numbered GROUP BY 1, 2
+    + """, carts AS (
+  SELECT user_id, n, MIN(ts) AS c FROM numbered WHERE event_type = 'addtocart' GROUP BY 1, 2
+), latency AS (
+  SELECT user_id, n, c, MIN(ts) AS p FROM numbered JOIN carts USING (user_id, n)
+  WHERE event_type = 'transaction' AND ts >= c GROUP BY 1, 2, 3
 )
 SELECT CASE WHEN (p - c) / 1000.0 < 60 THEN '< 1 min' WHEN (p - c) / 1000.0 < 300 THEN '1-5 min'
             WHEN (p - c) / 1000.0 < 1800 THEN '5-30 min' ELSE '> 30 min' END AS bucket,
        COUNT(*) AS sessions
-FROM latency WHERE c IS NOT NULL AND p IS NOT NULL AND p >= c GROUP BY 1"""
+FROM latency GROUP BY 1"""
 )
