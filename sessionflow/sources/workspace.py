@@ -39,6 +39,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The tables in ``path`` whose names start with ``prefix`` and whose writing has ended."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{prefix}*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling job wrote itself in this run."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def local_path(path: str) -> str:
     """A ``file:`` URI or plain path as a local file system path."""
     return path[len("file:") :] if path.startswith("file:") else path
