@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 MAX_LOSS = 0.02
 ERROR = 0.05
+ACCURACY = 10_000  # of the quantile sketch, whose size it bounds; the tests are exact for any cutoff
 QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.999, 1.0)
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -144,7 +145,7 @@ def cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS,
     )
     candidates = (
         rows.where("fit").groupBy("stratum", "rule")
-        .agg(F.percentile("value", F.array(*map(F.lit, QUANTILES))).alias("cuts"))
+        .agg(F.percentile_approx("value", list(QUANTILES), ACCURACY).alias("cuts"))
         .select("stratum", "rule", F.array_distinct("cuts").alias("cuts"))
     )
     hits = F.transform(F.col("cuts"), lambda cut: F.struct(cut.alias("cut"), F.when(F.col("value") > cut, 1).otherwise(0).alias("hit")))
