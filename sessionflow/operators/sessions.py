@@ -253,9 +253,8 @@ def _with_keys(events: DataFrame, gap_ms: int) -> DataFrame:
     """Adds plain join keys: ``_u``/``_nu`` for the user (NULL users as one group) and ``_c``,
     the cell with NULL times as ``_NO_CELL``.
 
-    Keys computed once as columns let every aggregate, window and join below partition on
-    the same attributes, so Spark reuses one partitioning instead of re-shuffling for the
-    NULL-safe comparisons.
+    Plain keys let the joins below be ordinary equi-joins, where NULL-safe comparisons would
+    add two keys per column.
     """
     return events.select(
         "*",

@@ -18,11 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.operators import codec, sessions
+from sessionflow.operators import sessions
 from sessionflow.plans.jobs import write_counted
-from sessionflow.plans.topic import DECODE_EVENTS_SQL, records
 from sessionflow.plans.lake_sessions import sessions_sql
+from sessionflow.plans.topic import DECODE_EVENTS_SQL, land_records, records
 from sessionflow.schema import SESSION_COLUMNS, SESSION_GAP_MS, SESSION_SCHEMA
+from sessionflow.sources.lake import read_event_lake
 from sessionflow.sources.workspace import path_exists, run_folder
 
 # Start of the hour from which records count as new: 22 June 2026, 00:00 UTC, in epoch ms.
@@ -108,10 +109,17 @@ def incremental_session_load(spark: SparkSession, tables: str, since_ms: int = S
 
     The table is first filled with all earlier records.
     """
-    events = codec.decode_with_broker_time(records(spark, tables))
-    table = SessionTable(spark, run_folder(spark, "incremental-sessions"))
-    table.load(events.where(F.col("broker_ms") < since_ms).drop("broker_ms"), "history")
-    return table.load(events.where(F.col("broker_ms") >= since_ms).drop("broker_ms"), f"from-{since_ms}").changes
+    folder = run_folder(spark, "incremental-sessions")
+    table = SessionTable(spark, f"{folder}/table")
+    is_new = F.col("timestamp") >= F.timestamp_millis(F.lit(since_ms))
+
+    def load(part: DataFrame, name: str) -> LoadChanges:
+        # Landed first, so that each record is decoded once.
+        land_records(part, f"{folder}/events/{name}")
+        return table.load(read_event_lake(spark, f"{folder}/events/{name}"), name)
+
+    load(records(spark, tables).where(~is_new), "history")
+    return load(records(spark, tables).where(is_new), f"from-{since_ms}").changes
 
 
 def _decoded_sql(condition: str) -> str:
