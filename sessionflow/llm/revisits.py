@@ -87,12 +87,24 @@ def latest_earlier_response(captures: DataFrame, slices: int = SLICES) -> DataFr
     return rolled.join(carried, ["url_key", "slice"]).select("url_key", "captured_at", F.coalesce("near", "carried").alias("response_id"))
 
 
+def each_once(responses: DataFrame) -> DataFrame:
+    """``responses`` with one row per ``response_id``.
+
+    Ids are counted without the bodies. Only rows of repeated ids, usually none, are then grouped.
+    """
+    repeated = responses.groupBy("response_id").count().where(F.col("count") > 1).select("response_id")
+    single = responses.join(repeated, "response_id", "left_anti")
+    return single.unionAll(responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"]))
+
+
 def resolve(captures: DataFrame, slices: int = SLICES) -> DataFrame:
     """One row per revisit: its ids, ``outcome``, merged ``headers`` and the ``body`` it stands for.
 
     ``outcome`` is ``resolved``, ``unchecked`` (no validator on both sides), ``changed`` (the
     validators disagree, so no body is given) or ``missing`` (no earlier response, also for a
-    NULL URL or time). Headers of unresolved revisits stay their own.
+    NULL URL or time, and responses without an id are not referred to). Headers of unresolved
+    revisits stay their own. A response that is stored repeatedly counts once; a repeated
+    revisit is returned as often as it is stored.
     """
     keyed = captures.select(
         "record_id", canonical_url(F.col("url")).alias("url_key"), "captured_at", "kind",
@@ -104,7 +116,7 @@ def resolve(captures: DataFrame, slices: int = SLICES) -> DataFrame:
     responses = keyed.where("kind = 'response'").select(
         F.col("record_id").alias("response_id"), F.col("headers").alias("stored_headers"), F.col("body").alias("stored_body")
     )
-    matched = revisits.join(points, ["url_key", "captured_at"], "left").join(responses, "response_id", "left")
+    matched = revisits.join(points, ["url_key", "captured_at"], "left").join(each_once(responses), "response_id", "left")
     same = validators(F.col("stored_headers"), F.col("headers"))
     outcome = (
         F.when(F.col("response_id").isNull(), "missing").when(same, "resolved").when(~same, "changed").otherwise("unchecked")

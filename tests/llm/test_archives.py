@@ -32,6 +32,15 @@ def test_revisit_outcomes(spark):
     assert revisits.resolve(spark.createDataFrame([], CAPTURES)).count() == 0
 
 
+def test_repeated_responses_count_once(spark):
+    # Made-up captures: a response stored three times, one without an id, and a revisit stored twice.
+    response = (1, "a.org", at(1), "response", {"ETag": "1"}, "one", 0)
+    revisit = (2, "a.org", at(3), "revisit", {"ETag": "1"}, None, 0)
+    rows = [response] * 3 + [(None, "a.org", at(2), "response", {}, "lost", 0)] + [revisit] * 2
+    got = revisits.resolve(spark.createDataFrame(rows, CAPTURES)).collect()
+    assert [(r.record_id, r.response_id, r.body) for r in got] == [(2, 1, "one")] * 2
+
+
 def test_hot_url_matches_brute_force(spark):
     rnd = random.Random(2)
     rows = [(k, "a.org" if rnd.random() < 0.7 else f"b.org/{rnd.randrange(9)}", at(rnd.randrange(500)),
