@@ -18,7 +18,7 @@ from sessionflow.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose toxicity is below the threshold."""
     model = toxicity.fit(docs, read_table(spark, tables, "labels"))
-    return toxicity.score(docs, model).where(f"toxicity < {toxicity.THRESHOLD}").select(*docs.columns)
+    return docs.where(toxicity.scorer(model)("text") < toxicity.THRESHOLD)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -61,7 +61,7 @@ def drop_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFrame:
     frequent = stored(
         frequent_groups(docs.select("doc_id", text_digest().alias("digest")), support), "frequent-digests"
     )
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_digest().alias("digest"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_digest().alias("digest"))
     marked = rows.join(F.broadcast(frequent), "digest", "left")
     winners = (
         marked.where(F.col("group_size").isNotNull() & F.col("id").eqNullSafe(F.col("keep_id")))

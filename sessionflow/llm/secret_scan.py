@@ -143,7 +143,7 @@ def masked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(F.collect_set("value").alias("secret_values"))
     )
     same = F.col("row.doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64(F.coalesce("row.text", F.lit(""))) == F.col("secret_hash"))
-    joined = docs.select(F.struct(*docs.columns).alias("row")).join(values, same, "left")
+    joined = docs.select(F.struct("*").alias("row")).join(values, same, "left")
     # Longer values first, in case one contains another.
     longest_first = F.reverse(F.sort_array(F.transform("secret_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
     clean = F.aggregate(longest_first, F.col("row.text"), lambda text, s: F.replace(text, s["v"], F.lit(MASK)))

@@ -204,8 +204,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     return model
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a ``toxicity`` between 0 and 1, over whole texts; NULL scores like an empty text."""
+def scorer(model: ToxicityModel):
+    """A column function that gives a whole text's toxicity, between 0 and 1; NULL scores like an empty text."""
     weights, factors = model.weights, model.factors
 
     @F.pandas_udf("double")
@@ -214,4 +214,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield texts.map(own.score, na_action=None).astype("float64")
 
-    return docs.withColumn("toxicity", run("text"))
+    return run
+
+
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with the ``toxicity`` of each text; a column of that name is replaced."""
+    return docs.withColumn("toxicity", scorer(model)("text"))
