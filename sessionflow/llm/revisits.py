@@ -116,7 +116,10 @@ def resolve(captures: DataFrame, slices: int = SLICES) -> DataFrame:
     responses = keyed.where("kind = 'response'").select(
         F.col("record_id").alias("response_id"), F.col("headers").alias("stored_headers"), F.col("body").alias("stored_body")
     )
-    matched = revisits.join(points, ["url_key", "captured_at"], "left").join(each_once(responses), "response_id", "left")
+    # Revisits without a response also join by their own ids; NULLs alone would all meet in one task.
+    placed_revisits = revisits.join(points, ["url_key", "captured_at"], "left").withColumn("dealt_by", F.coalesce("response_id", "record_id"))
+    wanted = each_once(responses).withColumn("dealt_by", F.col("response_id"))
+    matched = placed_revisits.join(wanted, ["response_id", "dealt_by"], "left")
     same = validators(F.col("stored_headers"), F.col("headers"))
     outcome = (
         F.when(F.col("response_id").isNull(), "missing").when(same, "resolved").when(~same, "changed").otherwise("unchecked")
