@@ -91,8 +91,10 @@ def each_once(responses: DataFrame) -> DataFrame:
     """``responses`` with one row per ``response_id``.
 
     Ids are counted without the bodies. Only rows of repeated ids, usually none, are then grouped.
+    The repeated ids are stored, so that Spark knows their size and shuffles no bodies to look up a few.
     """
-    repeated = responses.groupBy("response_id").count().where(F.col("count") > 1).select("response_id")
+    counts = responses.groupBy("response_id").count().where(F.col("count") > 1)
+    repeated = stored(counts.select("response_id"), "repeated-responses")
     single = responses.join(repeated, "response_id", "left_anti")
     return single.unionAll(responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"]))
 
