@@ -29,6 +29,7 @@ _CORE = rf"(?=[A-Za-z+/_=-]{{0,200}}[0-9])[A-Za-z0-9+/_=-]{{{MIN_CHARS},}}"
 _CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|auth|bearer|credential|private)"
 _HARMLESS = r"(?i)(sha|md5|checksum|digest|commit|uuid|etag|order|invoice|isbn|phone|card)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
+PLACE = ("doc_id", "text_hash", "position")
 FEATURES = (
     "length", "digit_share", "upper_share", "change_share", "vowel_share", "dictionary_share",
     "sample_path", "after_credential", "after_assignment", "quoted", "near_harmless",
@@ -103,13 +104,17 @@ def seed_labels(findings: DataFrame) -> DataFrame:
 def judged(findings: DataFrame, labelled: DataFrame | None = None, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``described`` findings with ``probability`` and ``is_secret``.
 
-    ``labelled`` findings carry the features and a ``label``; up to ``max_labelled`` of them,
-    chosen by a hash, train the forest. Labels of one kind only leave nothing to learn: then
-    every finding gets that label, and without any labels each counts as a secret.
+    ``labelled`` findings carry the features and a ``label``; up to ``max_labelled`` of each
+    label train the forest. They are drawn by a hash of their place, or at random where they
+    have none, so that findings with equal features are not taken or left out together. Labels
+    of one kind only leave nothing to learn: then every finding gets that label, and without
+    any labels each counts as a secret.
     """
     known = seed_labels(findings) if labelled is None else labelled
-    known = known.select("label", *FEATURES).orderBy(F.xxhash64(*FEATURES), "label").limit(max_labelled)
-    known = stored(known, "labelled-findings")
+    draw = F.xxhash64(*PLACE) if set(PLACE) <= set(known.columns) else F.rand(7)
+    known = known.select("label", *FEATURES, draw.alias("draw"))
+    secrets, harmless = (known.where(F.col("label") == k).orderBy("draw", *FEATURES).limit(max_labelled) for k in (1, 0))
+    known = stored(secrets.unionByName(harmless).drop("draw"), "labelled-findings")
     kinds = [r.label for r in known.select("label").distinct().collect()]
     if len(kinds) < 2:
         return findings.withColumn("probability", F.lit(float((kinds or [1.0])[0]))).withColumn("is_secret", F.col("probability") >= 0.5)

@@ -49,6 +49,17 @@ def test_secrets_are_found_and_masked(spark):
     assert secret_scan.scan(docs.limit(0)).count() == 0
 
 
+def test_both_labels_train_the_forest(spark):
+    # Credentials here are made up for the test. All order numbers have the same features.
+    rows = [(k, f'text token = "{"%040x" % (k**9 + 7 * 16**38)}" end', "src") for k in range(1, 60)]
+    rows += [(100 + k, f"order {10**15 + k * 7919} shipped", "src") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.described(secret_scan.candidates(docs), secret_scan.dictionary(docs))
+    for labelled in (None, secret_scan.seed_labels(found).select("label", *secret_scan.FEATURES)):
+        verdicts = secret_scan.judged(found, labelled, max_labelled=10).collect()
+        assert {(r.doc_id < 100, r.is_secret) for r in verdicts} == {(True, True), (False, False)}
+
+
 def test_measures_match_brute_force(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     got = {r.doc_id: r for r in quality_rules.measures(docs).collect()}
