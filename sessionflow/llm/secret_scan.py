@@ -1,9 +1,9 @@
 """Finds secrets in texts, with a random forest to sort out false alarms.
 
-A candidate is a word with a run of ``MIN_CHARS`` or more key characters, at least one of them
-a digit. The forest judges each by its length, its transitions between kinds of characters,
-how much of it dictionary words cover, the document's path, and the neighbouring words. It is
-trained on labelled findings. Where a team has none, ``seed_labels`` labels the clear cases
+A candidate is a run of ``MIN_CHARS`` or more key characters, at least one of them a digit, with
+all that dots join to it. A word can hold several. The forest judges each by its length, its
+transitions between kinds of characters, how much of it dictionary words cover, the document's
+path, and the neighbouring words. It is trained on labelled findings. Where a team has none, ``seed_labels`` labels the clear cases
 of the corpus itself: values assigned to a credential's name, against plain numbers and
 values that their neighbours call a checksum or an id.
 
@@ -23,13 +23,18 @@ from sessionflow.llm.storage import stored
 MIN_CHARS = 16
 DICTIONARY_DOCS = 20
 MAX_LABELLED = 20_000
+NEAR_CHARS = 100
 MASK = "[SECRET]"
 
-_CORE = rf"(?=[A-Za-z+/_=-]{{0,200}}[0-9])[A-Za-z0-9+/_=-]{{{MIN_CHARS},}}"
+# A run of key characters with a digit, and the parts that dots join to it, as in a JWT.
+_RUN = rf"(?=[A-Za-z+/_-]{{0,200}}[0-9])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}(?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?={{0,2}}"
+_VALUE = _RUN
+# Stands for an earlier candidate in a candidate's surroundings.
+_EARLIER = "\u241f"
 _CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|auth|bearer|credential|private)"
 _HARMLESS = r"(?i)(sha|md5|checksum|digest|commit|uuid|etag|order|invoice|isbn|phone|card)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
-PLACE = ("doc_id", "text_hash", "position")
+PLACE = ("doc_id", "text_hash", "place")
 FEATURES = (
     "length", "digit_share", "upper_share", "change_share", "vowel_share", "dictionary_share",
     "sample_path", "after_credential", "after_assignment", "quoted", "near_harmless",
@@ -41,21 +46,38 @@ def _text() -> Column:
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate: ``doc_id``, ``text_hash``, ``position`` (word number), ``value`` and its surroundings."""
-    words = F.split("text", r"\s+")
-    at = F.transform(
-        F.array(words),
-        lambda w: F.transform(
-            F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda k: F.get(w, k).rlike(_CORE)),
-            lambda k: F.struct(
-                k.alias("position"), F.get(w, k).alias("word"), F.concat_ws(" ", F.get(w, k - 3), F.get(w, k - 2), F.get(w, k - 1)).alias("before"),
-                F.coalesce(F.get(w, k + 1), F.lit("")).alias("next"),
-            ),
-        ),
-    )[0]
-    hits = docs.select("doc_id", F.col(path).alias("path"), _text().alias("text")).where(F.col("text").rlike(_CORE))
-    found = hits.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.xxhash64("text").alias("text_hash"), F.explode(at).alias("c"))
-    return found.select("doc_id", "text_hash", "path", "c.*", F.regexp_extract("c.word", _CORE, 0).alias("value"))
+    """One row per candidate: ``doc_id``, ``text_hash``, ``position``, ``place``, ``value`` and its surroundings.
+
+    ``position`` is the number of the word that holds the value, and ``place`` the value's number
+    among the text's candidates. ``before`` is the text since the third word before it; what
+    belongs to an earlier candidate with a name of its own is left out.
+    """
+    # The text as marks, each a candidate or a blank, and the parts between them.
+    marks = F.regexp_extract_all("text", F.lit(rf"{_VALUE}|\s+"), F.lit(0))
+    split = F.struct(marks.alias("marks"), F.split("text", rf"{_VALUE}|\s+").alias("parts"))
+
+    def around(text: Column, k: Column) -> Column:
+        mark, part = (lambda n: F.get(text["marks"], n)), (lambda n: F.coalesce(F.get(text["parts"], n), F.lit("")))
+        pieces = [F.right(part(k), F.lit(NEAR_CHARS))]
+        for n in range(1, 7):
+            gap = F.when(mark(k - n).rlike(r"^\S"), _EARLIER).when(mark(k - n).isNotNull(), " ").otherwise("")
+            pieces[:0] = [F.right(part(k - n), F.lit(NEAR_CHARS)), gap]
+        own = F.regexp_replace(F.concat(*pieces), f"(?s)^.*{_EARLIER}(?=[^{_EARLIER}]*[=:])", "")
+        return F.regexp_extract(own, r"(?:\S*\s){0,3}\S*$", 0)
+
+    def found(text: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(text["marks"]) - 1), lambda k: F.get(text["marks"], k).rlike(r"^\S"))
+        return F.transform(places, lambda k, place: F.struct(
+            (k - place).alias("position"), place.alias("place"), F.get(text["marks"], k).alias("value"), around(text, k).alias("before"),
+            F.when(F.get(text["parts"], k + 1).rlike(r"^\W*$"), F.get(text["parts"], k + 2)).otherwise("").alias("next"),
+        ))
+
+    hits = docs.select("doc_id", F.col(path).alias("path"), _text().alias("text")).where(F.col("text").rlike(_RUN))
+    rows = hits.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("path", F.lit("")).alias("path"),
+        F.explode(F.transform(F.array(split), found)[0]).alias("c"),
+    )
+    return rows.select("doc_id", "text_hash", "path", "c.*").withColumn("next", F.coalesce("next", F.lit("")))
 
 
 def dictionary(docs: DataFrame, min_docs: int = DICTIONARY_DOCS) -> DataFrame:
@@ -85,9 +107,9 @@ def described(found: DataFrame, terms: DataFrame) -> DataFrame:
         share("[AEIOUaeiou]").alias("vowel_share"),
         (F.coalesce("covered", F.lit(0)) / n).alias("dictionary_share"),
         F.col("path").rlike(_SAMPLE_PATH).cast("double").alias("sample_path"),
-        F.concat_ws(" ", "before", "word").rlike(_CREDENTIAL).cast("double").alias("after_credential"),
+        F.col("before").rlike(_CREDENTIAL).cast("double").alias("after_credential"),
         F.col("before").rlike(r"[=:]\W*$").cast("double").alias("after_assignment"),
-        F.col("word").rlike("^[\"'`]").cast("double").alias("quoted"),
+        F.col("before").rlike("[\"'`]$").cast("double").alias("quoted"),
         F.concat_ws(" ", "before", "next").rlike(_HARMLESS).cast("double").alias("near_harmless"),
     )
 

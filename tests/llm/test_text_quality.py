@@ -60,6 +60,19 @@ def test_both_labels_train_the_forest(spark):
         assert {(r.doc_id < 100, r.is_secret) for r in verdicts} == {(True, True), (False, False)}
 
 
+def test_every_secret_of_a_word_is_masked_whole(spark):
+    # Credentials here are made up for the test.
+    rows = [(k, f'text token = "{"%040x" % (k**9 + 7 * 16**38)}" end', "src") for k in range(1, 40)]
+    rows += [(100 + k, f"order {10**15 + k * 7919} shipped", "src") for k in range(40)]
+    signed = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.c2lnbmF0dXJlLW9mLXRlc3Q"
+    rows += [(200, '{"order":"1000000000007919","token":"3c42aa9c0d1a2b3c4d5e6f708192a3b4c5d6e7f8"}', "src"), (201, f'a token = "{signed}".', "src")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.scan(docs)
+    texts = {r.doc_id: r.text for r in secret_scan.masked(docs, found).collect()}
+    assert texts[200] == '{"order":"1000000000007919","token":"[SECRET]"}' and texts[201] == 'a token = "[SECRET]".'
+    assert [(r.position, r.place) for r in found.where("doc_id = 200").orderBy("place").collect()] == [(0, 0), (0, 1)]
+
+
 def test_measures_match_brute_force(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     got = {r.doc_id: r for r in quality_rules.measures(docs).collect()}
