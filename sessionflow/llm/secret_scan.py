@@ -1,11 +1,12 @@
 """Finds secrets in texts, with a random forest to sort out false alarms.
 
 A candidate is a run of ``MIN_CHARS`` or more key characters, at least one of them a digit, with
-all that dots join to it. A word can hold several. The forest judges each by its length, its
-transitions between kinds of characters, how much of it dictionary words cover, the document's
-path, and the neighbouring words. It is trained on labelled findings. Where a team has none, ``seed_labels`` labels the clear cases
-of the corpus itself: values assigned to a credential's name, against plain numbers and
-values that their neighbours call a checksum or an id.
+all that dots join to it, or any value assigned to a credential's name. A word can hold several.
+The forest judges each by its length, its transitions between kinds of characters, how much of
+it dictionary words cover, the document's path, and the neighbouring words. It is trained on
+labelled findings. Where a team has none, ``seed_labels`` labels the clear cases
+of the corpus itself: values assigned to a credential's name, against plain numbers, values that
+their neighbours call a checksum or an id, and words like ``null`` in place of a value.
 
 Everything runs as DataFrame operations and JVM-side ML.
 """
@@ -28,16 +29,30 @@ MASK = "[SECRET]"
 
 # A run of key characters with a digit, and the parts that dots join to it, as in a JWT.
 _RUN = rf"(?=[A-Za-z+/_-]{{0,200}}[0-9])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}(?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?={{0,2}}"
-_VALUE = _RUN
+# Any value assigned to a credential's name: up to the closing quote or, without quotes, up to a
+# blank, the next field or the next tag.
+_NAME = r"(?i:token|secret(?!ar)|passw|pwd|api.?key|auth(?!or(?!iz))|bearer|credential|private)[\w.-]{0,60}"
+_SIGN = r"[\"'`]?[ \t]{0,20}[=:>]{1,3}"
+_QUOTED = "|".join(rf"(?<={q})[^\n]+?(?<!(?<!\\)\\)(?={q})" for q in "\"'`")
+_BARE = r"\S+?(?=[,;:.)\]}>\"'`]{0,5}(?:\s|\z)|&[\w.-]{1,60}=|</|[,;][\"'`{\[])"
+_OPENING = r"[ \t]{0,20}(?:(?i:bearer|basic)[ \t]{1,5})?[\"'`]?"
+# The first two conditions are cheap and rule out most places.
+_ASSIGNED = (
+    rf"(?<=[=:>\s\"'`])(?<=[=:>]{_OPENING})(?<={_NAME}{_SIGN}{_OPENING})"
+    rf"(?![\s\"'`=:>]|\[SECRET\]|(?i:bearer|basic)[ \t])(?:{_QUOTED}|{_BARE})"
+)
+_VALUE = f"(?:{_ASSIGNED}|{_RUN})"
 # Stands for an earlier candidate in a candidate's surroundings.
 _EARLIER = "\u241f"
-_CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|auth|bearer|credential|private)"
+_CREDENTIAL = _NAME
+# What stands in place of a value in code and settings.
+_NO_VALUE = r"(?i)^(null|none|nil|true|false|undefined|str|string|required|optional|\$.*|<.*|\{.*|\*+)$"
 _HARMLESS = r"(?i)(sha|md5|checksum|digest|commit|uuid|etag|order|invoice|isbn|phone|card)"
 _SAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
 PLACE = ("doc_id", "text_hash", "place")
 FEATURES = (
     "length", "digit_share", "upper_share", "change_share", "vowel_share", "dictionary_share",
-    "sample_path", "after_credential", "after_assignment", "quoted", "near_harmless",
+    "sample_path", "after_credential", "after_assignment", "quoted", "near_harmless", "no_value",
 )
 
 
@@ -48,7 +63,8 @@ def _text() -> Column:
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, ``text_hash``, ``position``, ``place``, ``value`` and its surroundings.
 
-    ``position`` is the number of the word that holds the value, and ``place`` the value's number
+    ``position`` is the number of the word that holds the value (a value with blanks counts as one
+    word), and ``place`` the value's number
     among the text's candidates. ``before`` is the text since the third word before it; what
     belongs to an earlier candidate with a name of its own is left out.
     """
@@ -72,7 +88,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             F.when(F.get(text["parts"], k + 1).rlike(r"^\W*$"), F.get(text["parts"], k + 2)).otherwise("").alias("next"),
         ))
 
-    hits = docs.select("doc_id", F.col(path).alias("path"), _text().alias("text")).where(F.col("text").rlike(_RUN))
+    hits = docs.select("doc_id", F.col(path).alias("path"), _text().alias("text")).where(F.col("text").rlike(_RUN) | F.col("text").rlike(rf"[=:>](?<={_NAME}{_SIGN})"))
     rows = hits.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("path", F.lit("")).alias("path"),
         F.explode(F.transform(F.array(split), found)[0]).alias("c"),
@@ -111,13 +127,14 @@ def described(found: DataFrame, terms: DataFrame) -> DataFrame:
         F.col("before").rlike(r"[=:]\W*$").cast("double").alias("after_assignment"),
         F.col("before").rlike("[\"'`]$").cast("double").alias("quoted"),
         F.concat_ws(" ", "before", "next").rlike(_HARMLESS).cast("double").alias("near_harmless"),
+        ((F.col("before").rlike("[^\"'`]$")) & value.rlike(_NO_VALUE)).cast("double").alias("no_value"),
     )
 
 
 def seed_labels(findings: DataFrame) -> DataFrame:
     """The clear cases of ``described`` findings, with ``label`` 1 for a secret and 0 for a false alarm."""
-    secret = (F.col("after_credential") == 1) & (F.col("after_assignment") == 1) & (F.col("dictionary_share") < 0.3)
-    harmless = (F.col("after_credential") == 0) & (
+    secret = (F.col("after_credential") == 1) & (F.col("after_assignment") == 1) & (F.col("dictionary_share") < 0.3) & (F.col("no_value") == 0)
+    harmless = (F.col("no_value") == 1) | (F.col("after_credential") == 0) & (
         (F.col("near_harmless") == 1) | (F.col("digit_share") == 1) | (F.col("dictionary_share") > 0.5)
     )
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
@@ -163,6 +180,8 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
 def masked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``docs`` with every value found to be a secret replaced by ``MASK`` in its text.
 
+    Values of ``MIN_CHARS`` or more are replaced wherever the text repeats them. Shorter ones may
+    also be parts of ordinary words, so they are replaced where they stand as a candidate.
     ``n_chars``, where ``docs`` has it, follows the new text. No document is dropped.
     """
     values = (
@@ -171,9 +190,12 @@ def masked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
     same = F.col("row.doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64(F.coalesce("row.text", F.lit(""))) == F.col("secret_hash"))
     joined = docs.select(F.struct("*").alias("row")).join(values, same, "left")
+    shown = F.transform(F.regexp_extract_all("row.text", F.lit(_VALUE), F.lit(0)), lambda v: F.when(F.array_contains("secret_values", v), MASK).otherwise(v))
+    in_place = F.array_join(F.zip_with(F.split("row.text", _VALUE), shown, lambda part, v: F.concat(part, F.coalesce(v, F.lit("")))), "")
     # Longer values first, in case one contains another.
-    longest_first = F.reverse(F.sort_array(F.transform("secret_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    clean = F.aggregate(longest_first, F.col("row.text"), lambda text, s: F.replace(text, s["v"], F.lit(MASK)))
+    long = F.filter("secret_values", lambda v: F.length(v) >= MIN_CHARS)
+    longest_first = F.reverse(F.sort_array(F.transform(long, lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
+    clean = F.aggregate(longest_first, in_place, lambda text, s: F.replace(text, s["v"], F.lit(MASK)))
     text = F.when(F.col("secret_hash").isNull(), F.col("row.text")).otherwise(clean)
     columns = {c: F.col(f"row.`{c}`") for c in docs.columns} | {"text": text}
     if "n_chars" in columns:

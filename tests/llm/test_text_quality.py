@@ -73,6 +73,27 @@ def test_every_secret_of_a_word_is_masked_whole(spark):
     assert [(r.position, r.place) for r in found.where("doc_id = 200").orderBy("place").collect()] == [(0, 0), (0, 1)]
 
 
+def test_short_and_broken_credentials_are_masked(spark):
+    # Credentials here are made up for the test.
+    rows = [(k, f'text token = "{"%040x" % (k**9 + 7 * 16**38)}" end', "src") for k in range(1, 40)]
+    rows += [(100 + k, f"order {10**15 + k * 7919} shipped", "src") for k in range(40)]
+    rows += [(150 + k, "def f(token=None): pass", "src") for k in range(20)]
+    cases = [
+        ('password = "hunter2" a hunter2x', 'password = "[SECRET]" a hunter2x'),
+        ("PASSWORD=S3cure!Pass#2024, then", "PASSWORD=[SECRET], then"),
+        ("api_key: 'AbCdEf' b", "api_key: '[SECRET]' b"),
+        ('{"pwd":"x y\\"z1","n":5}', '{"pwd":"[SECRET]","n":5}'),
+        ("<password>hunter2</password>", "<password>[SECRET]</password>"),
+        ("author: Jane, private house", "author: Jane, private house"),
+        ('password = "" name = "bob"', 'password = "" name = "bob"'),
+    ]
+    rows += [(200 + k, text, "src") for k, (text, _) in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in secret_scan.masked(docs, secret_scan.scan(docs)).collect()}
+    assert [texts[200 + k] for k in range(len(cases))] == [clean for _, clean in cases]
+    assert texts[150] == "def f(token=None): pass" and texts[100] == rows[39][1]
+
+
 def test_measures_match_brute_force(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     got = {r.doc_id: r for r in quality_rules.measures(docs).collect()}
