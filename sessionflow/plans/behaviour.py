@@ -39,15 +39,16 @@ class CrawlerImpact:
 def crawler_impact(events: DataFrame, folder: str, flag: int = 10) -> CrawlerImpact:
     """Recomputes the session reports without the ``flag`` users with most events per active hour.
 
-    Users' totals and the flagged users are stored under ``folder``, so that the reports and
-    the new top ten read small tables instead of building all sessions again.
+    Users' totals, the flagged users and the new top ten are stored under ``folder``, so that
+    the reports read small tables instead of building all sessions again.
     """
     spark = events.sparkSession
     behaviour.user_totals(sessions.session_metrics(events)).write.parquet(f"{folder}/user_totals")
     reports.busiest_users(events, flag).write.parquet(f"{folder}/flagged_users")
     totals, flagged = spark.read.parquet(f"{folder}/user_totals"), spark.read.parquet(f"{folder}/flagged_users")
     others = totals.join(flagged, "user_id", "left_anti")
-    return CrawlerImpact(behaviour.reports_without(totals, flagged), flagged, reports.top_users(others))
+    reports.top_users(others).write.parquet(f"{folder}/top_users")
+    return CrawlerImpact(behaviour.reports_without(totals, flagged), flagged, spark.read.parquet(f"{folder}/top_users"))
 
 
 def crawler_exclusion(spark: SparkSession, tables: str) -> DataFrame:

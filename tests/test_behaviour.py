@@ -72,6 +72,12 @@ def test_reports_without_anyone_left(spark):
     ]
 
 
+def test_top_users_without_flagged_are_stored(spark, tmp_path):
+    rows = [(1, 1, k, "transaction") for k in range(5)] + [(2, 1, 0, "transaction"), (3, 1, 0, "transaction"), (3, 1, 1, "transaction")]
+    plans.crawler_impact(lake_of(spark, rows), str(tmp_path), flag=1)
+    assert [r.user_id for r in spark.read.parquet(f"{tmp_path}/top_users").collect()] == [3, 2]
+
+
 def test_empty_lake(spark):
     empty = lake_of(spark, [])
     for report in (behaviour.session_path_patterns, behaviour.bought_together, behaviour.weekly_retention):
