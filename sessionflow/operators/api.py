@@ -237,12 +237,6 @@ def ingest_bulk(requests: DataFrame) -> BulkIngested:
     return BulkIngested(accepted, counts, rejected, obs)
 
 
-def accepted_events(requests: DataFrame) -> DataFrame:
-    """Accepted events of both routes with ``request_id`` and ``position`` (0 for single events)."""
-    single = ingest_events(requests).accepted.select("request_id", F.lit(0).cast("int").alias("position"), *EVENT_FIELDS)
-    return single.unionByName(ingest_bulk(requests).accepted)
-
-
 def checked_requests(requests: DataFrame) -> tuple[DataFrame, Observation]:
     """Every request of both routes with its verdict, and an observation of the verdicts' counts.
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.metrics import observation
-from sessionflow.operators import api, codec, reports, sessions
+from sessionflow.operators import codec, reports, sessions
 from sessionflow.plans.api_ingest import INGEST_BULK_SQL, INGEST_EVENTS_SQL, requests
+from sessionflow.plans.jobs import ingest_requests
 from sessionflow.plans.lake_sessions import lake, sessions_sql
 from sessionflow.schema import EVENT_COLUMNS, RECORD_SCHEMA
 from sessionflow.sources.lake import read_event_lake, write_event_lake
@@ -55,20 +56,24 @@ def publish_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_to_topic(spark: SparkSession, tables: str) -> DataFrame:
-    """Validates both API routes and publishes accepted events keyed by user.
+    """Validates both API routes and publishes accepted events keyed by user."""
+    return publish_requests(requests(spark, tables), run_folder(spark, "api-topic"))
 
-    Per key, records go out in request order and, within a request, in array order; rejected
-    requests publish nothing.
+
+def publish_requests(received: DataFrame, folder: str) -> DataFrame:
+    """Publishes the events of accepted requests to ``<folder>/topic`` and returns its records.
+
+    Per key, records go out in request order and, within a request, in array order. Rejected
+    requests publish nothing; they are set aside with their reasons in ``<folder>/ingest/requests``.
     """
-    topic_path = run_folder(spark, "api-topic")
-    accepted = api.accepted_events(requests(spark, tables))
+    run = ingest_requests(received, f"{folder}/ingest")
     publish(
-        accepted,
-        path=topic_path,
+        run.events,
+        path=f"{folder}/topic",
         order_by=("request_id", "position"),
         extra_columns=("request_id", "position"),
     )
-    return spark.read.parquet(topic_path).select("request_id", "position", "key", "value")
+    return received.sparkSession.read.parquet(f"{folder}/topic").select("request_id", "position", "key", "value")
 
 
 def land_records(topic_records: DataFrame, lake_path: str) -> int:

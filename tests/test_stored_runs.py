@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sessionflow.plans import api_ingest, jobs, streams, warehouse
+from sessionflow.plans import api_ingest, jobs, streams, topic, warehouse
 from sessionflow.schema import WAREHOUSE_SCHEMA
 from tests.helpers import assert_same_rows, duck
 
@@ -45,6 +45,15 @@ def test_every_request_is_stored_on_one_side(spark, tmp_path):
     assert sorted((r.request_id, r.position) for r in run.events.collect()) == [(1, 0), (5, 0), (5, 1)]
 
 
+def test_rejected_requests_are_set_aside_when_publishing(spark, tmp_path):
+    # Made-up request bodies.
+    rows = [(1, "/ingest", '{"user_id": 1, "item_id": 2, "event_type": "view"}'), (2, "/ingest", "{")]
+    received = spark.createDataFrame([(k, dt.datetime(2026, 6, 1), *v) for k, *v in rows], "request_id BIGINT, received_at TIMESTAMP, route STRING, body STRING")
+    assert [r.request_id for r in topic.publish_requests(received, str(tmp_path)).collect()] == [1]
+    aside = spark.read.parquet(f"{tmp_path}/ingest/requests").where("NOT accepted").collect()
+    assert [(r.request_id, r.body, r.reasons) for r in aside] == [(2, "{", ["body"])]
+
+
 def test_repair_keeps_the_fullest_copy_and_is_stable(spark, tmp_path):
     start = dt.datetime(2026, 6, 1)
     row = ("7_1", 7, start, start, 0.0, 1, 0, 0, 1)
