@@ -162,7 +162,8 @@ def judged(findings: DataFrame, labelled: DataFrame | None = None, max_labelled:
         featuresCol="forest_features", labelCol="label", probabilityCol="forest_probability",
         rawPredictionCol="forest_raw", predictionCol="forest_label", numTrees=20, maxDepth=6, seed=7,
     )
-    model = forest.fit(columns.transform(known))
+    # A copy leaves out the training summary, whose session cannot always be sent to tasks.
+    model = forest.fit(columns.transform(known)).copy()
     chance = vector_to_array("forest_probability")[1]
     scored = model.transform(columns.transform(findings)).select(*findings.columns, chance.alias("probability"))
     return scored.withColumn("is_secret", F.col("probability") >= 0.5)
@@ -173,7 +174,8 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
 
     Verdicts are stored, so that later steps neither repeat the forest nor ship it with their tasks.
     """
-    findings = stored(described(candidates(docs, path), dictionary(docs)), "findings")
+    found = stored(candidates(docs, path), "secret-candidates")
+    findings = stored(described(found, dictionary(docs)), "findings")
     return stored(judged(findings, labelled), "secret-verdicts")
 
 
