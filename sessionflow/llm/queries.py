@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm import bpe, exact_dedup, line_dedup, packing, quality_rules, secret_scan, simhash, toxicity
+from sessionflow.llm import bpe, exact_dedup, line_dedup, packing, periodic_runs, quality_rules, secret_scan, sharding, simhash, toxicity
 from sessionflow.llm.storage import stored
 from sessionflow.sources.tables import read_table
 
@@ -90,3 +90,35 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its most repetitive run, and digests of all runs
+    and of the text without their repeats."""
+    found = periodic_runs.find(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length"), r["period"].alias("period"), r["start"].alias("start"))))
+    written = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.select("doc_id", "runs", "collapsed", best.alias("best")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(written, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+SHARDS = 40
+ROW_BYTES = 16
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal size, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("copies")
+    )
+    placed = sharding.assign(docs, SHARDS, group="copies")
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
