@@ -2,7 +2,8 @@
 
 A tokenizer file of the ``tokenizers`` library with a word-end BPE model (lower case, white
 space dropped) gives the vocabulary and the merges. Texts are cut at blanks and line breaks,
-each distinct piece is encoded once per block of texts, and the ids are gathered back.
+each distinct piece is encoded once, and the ids are gathered back. A task keeps the pieces it
+has encoded for its next blocks of texts, up to ``KNOWN_PIECES`` and what one block adds.
 
 The merges run in rounds over one flat array that holds the symbols of all distinct words.
 Each round looks up every adjacent pair by binary search in the sorted pair keys, and each
@@ -29,7 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 4_000_000
+KNOWN_PIECES = 200_000
 _NO_RANK = np.int64(2**62)
+# Letters of Latin-1, whose case and composition every Unicode version agrees on, and closing marks.
+_PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
 
 
 def _byte_letters() -> list[str]:
@@ -83,6 +87,11 @@ class WordBpe:
         made = np.array([vocab[a + b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.made = keys[order], order.astype(np.int64), made[order]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def _words(self, pieces: list[str]) -> list[str]:
         """The words of all pieces in one list, with a line break after each piece.
@@ -94,57 +103,92 @@ class WordBpe:
         find = _word_pattern().findall
         return [w for k, p in enumerate(parts) for w in ([" " + p] if k % 2 else find(_normal(p)))]
 
-    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _pairs(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and product of the pairs that begin at these places; no rank at a word's end."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        pair = np.where((word[at] == word[after]) & (after > at), symbols[at] * self.size + symbols[after], -1)
+        found = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return np.where(self.keys[found] == pair, self.ranks[found], _NO_RANK), self.made[found]
+
+    def _merge(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and where each word's ids begin and end."""
-        special = [k for k, w in enumerate(words) if w[0] == " "]
-        raw = [w.encode() if w[0] != " " else b"a" for w in words]
-        count = np.fromiter(map(len, raw), np.int64, len(raw))
-        flat = np.frombuffer(b"".join(raw), np.uint8)
+        special = np.flatnonzero(pc.starts_with(words, " ").to_numpy(zero_copy_only=False))
+        ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+        count = np.diff(ends)
+        flat = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
         symbols = self.inner[flat]
-        ends = np.cumsum(count) - 1
-        symbols[ends] = self.last[flat[ends]]
-        word = np.repeat(np.arange(len(raw)), count)
+        last = np.cumsum(count)[count > 0] - 1
+        symbols[last] = self.last[flat[last]]
+        word = np.repeat(np.arange(len(words)), count)
+        rank, made = self._pairs(symbols, word, np.arange(len(symbols)))
         done_word, done_symbol = [], []
         while len(symbols):
-            pair = np.full(len(symbols), -1, np.int64)
-            same = word[:-1] == word[1:]
-            pair[:-1][same] = symbols[:-1][same] * self.size + symbols[1:][same]
-            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == pair, self.ranks[at], _NO_RANK)
             starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
             length = np.diff(np.append(starts, len(symbols)))
-            lowest = np.minimum.reduceat(rank, starts)
-            open_word = np.repeat(lowest < _NO_RANK, length)
-            done_word.append(word[~open_word])
-            done_symbol.append(symbols[~open_word])
-            hits = np.flatnonzero((rank == np.repeat(lowest, length)) & open_word)
-            first = hits[np.concatenate(([True], word[hits][1:] != word[hits][:-1]))] if len(hits) else hits
-            symbols[first] = self.made[at[first]]
-            open_word[first + 1] = False
-            symbols, word = symbols[open_word], word[open_word]
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), length)
+            stay = lowest < _NO_RANK
+            done_word.append(word[~stay])
+            done_symbol.append(symbols[~stay])
+            hits = np.flatnonzero((rank == lowest) & stay)
+            if not len(hits):
+                symbols, word = symbols[:0], word[:0]
+                break
+            first = hits[np.concatenate(([True], word[hits][1:] != word[hits][:-1]))]
+            symbols[first] = made[first]
+            stay[first + 1] = False
+            merged = np.cumsum(stay)[first] - 1
+            symbols, word, rank, made = symbols[stay], word[stay], rank[stay], made[stay]
+            # Only pairs with a merged symbol are new.
+            changed = np.concatenate((merged, merged[merged > 0] - 1))
+            rank[changed], made[changed] = self._pairs(symbols, word, changed)
         word, symbols = np.concatenate([*done_word, word]), np.concatenate([*done_symbol, symbols])
         order = np.argsort(word, kind="stable")
         ids = symbols[order].astype(np.uint32)
         bounds = np.concatenate(([0], np.cumsum(np.bincount(word, minlength=len(words)))))
-        ids[bounds[special]] = [self.special[words[k][1:]] for k in special]
+        if len(special):
+            kept = np.ones(len(ids), bool)
+            for k in special:
+                kept[bounds[k] + 1 : bounds[k + 1]] = False
+            ids[bounds[special]] = [self.special[words[int(k)].as_py()[1:]] for k in special]
+            ids, bounds = ids[kept], np.concatenate(([0], np.cumsum(kept)))[bounds]
         return ids, bounds
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text; NULL encodes like an empty text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        coded = pieces.flatten().dictionary_encode()
-        flat = pa.array(self._words(coded.dictionary.to_pylist()), pa.large_string())
-        breaks = np.flatnonzero(pc.equal(flat, "\n").to_numpy(zero_copy_only=False))
-        words = flat.filter(pc.not_equal(flat, "\n")).dictionary_encode()
-        ids, ends = self._merge(words.dictionary.to_pylist())
-        by_word = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(ids)).take(words.indices)
-        piece_ends = np.concatenate(([0], breaks - np.arange(len(breaks))))
-        by_piece = pa.LargeListArray.from_arrays(pa.array(by_word.offsets.to_numpy()[piece_ends]), by_word.values)
-        placed = by_piece.take(coded.indices)
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        # Known pieces come first, so their numbers stay the same and the new ones follow.
+        coded = pa.concat_arrays([self.known, pieces.flatten()]).dictionary_encode()
+        new = coded.dictionary[len(self.known) :]
+        before = len(self.known)
+        if len(new):
+            self.known_ids = pa.concat_arrays([self.known_ids, self._piece_ids(new)])
+            self.known = coded.dictionary
+        placed = self.known_ids.take(coded.indices[before:])
         ends = placed.offsets.to_numpy()[pieces.offsets.to_numpy()]
         return pa.LargeListArray.from_arrays(pa.array(ends), placed.values)
 
+    def _piece_ids(self, pieces: pa.Array) -> pa.LargeListArray:
+        # Most pieces are letters with a mark after them: two words that need no search, the second often empty.
+        plain = pc.extract_regex(pieces, _PLAIN)
+        found = plain.is_valid().to_numpy(zero_copy_only=False)
+        letters, marks = (plain.filter(pa.array(found)).field(k) for k in range(2))
+        others = self._words(pieces.filter(pa.array(~found)).to_pylist())
+        breaks = np.fromiter((w == "\n" for w in others), bool, len(others))
+        words = pa.array(others, pa.large_string()).filter(pa.array(~breaks))
+        coded = pa.concat_arrays([pc.utf8_lower(letters), marks, words]).dictionary_encode()
+        ids, ends = self._merge(coded.dictionary)
+        n, codes = len(letters), coded.indices.to_numpy()
+        in_turn = np.concatenate((np.column_stack((codes[:n], codes[n : 2 * n])).ravel(), codes[2 * n :]))
+        by_word = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(ids)).take(pa.array(in_turn))
+        piece_ends = np.concatenate((np.arange(n + 1) * 2, 2 * n + np.cumsum(~breaks)[breaks]))
+        by_piece = pa.LargeListArray.from_arrays(pa.array(by_word.offsets.to_numpy()[piece_ends]), by_word.values)
+        place = np.empty(len(pieces), np.int64)
+        place[np.concatenate((np.flatnonzero(found), np.flatnonzero(~found)))] = np.arange(len(pieces))
+        return by_piece.take(pa.array(place))
+
     def decode(self, ids: pa.LargeListArray) -> pa.Array:
         """The token texts of each row, joined by blanks: this kind of file names no decoder."""
         tokens = self.tokens.take(ids.values)
