@@ -1,6 +1,6 @@
 """Typed field access on parsed JSON (VARIANT) values, as the ingest API's rules read them.
 
-A body is parsed once with ``try_parse_json``, as the first of two array elements. The work then runs in stages, each a separate
+A body is parsed once with ``try_parse_json``. The work then runs in stages, each a separate
 projection (or, inside arrays, a separate ``transform``): pick the fields out of the
 document, classify each field's JSON kind with ``schema_of_variant``, then apply the rules.
 Each stage refers to the previous one by name, so the parse and the lookups happen once per
@@ -9,6 +9,9 @@ value instead of once per rule that reads them. All of it is built-in expression
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +25,16 @@ def with_document(df: DataFrame, text: Column, keep: list[str] | tuple[str, ...]
     """``keep`` and ``_doc``: the text as a VARIANT, NULL unless all of it is one JSON object.
 
     The parser stops after the first value and ignores what follows. The text is therefore
-    parsed in front of an end mark: ``[text,"#end"]`` has the mark as its second and last
-    element only if the text is one complete value. Of repeated keys the last one counts,
-    which the session is told to accept.
+    parsed in front of an end mark: ``[text,"mark"]`` has the mark as its second and last
+    element only if the text is one complete value. The mark is new in every query, so no text
+    can bring it along. Of repeated keys the last one counts, which the session is told to accept.
     """
+    mark = uuid.uuid4().hex
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))
     parsed = df.select(*keep, F.when(looks_like_object(text), marked).alias("_marked"))
     pair = F.col("_marked")
-    complete = (F.try_variant_get(pair, "$[1]", "string") == "#end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    complete = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return parsed.select(*keep, F.when(complete, F.try_variant_get(pair, "$[0]", "variant")).alias("_doc"))
 
 
@@ -72,6 +76,13 @@ def strict_string(value: Column, k: Column) -> Column:
     return F.when(k == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
+def any_as_text(text: Column, name: str) -> Callable[[Column, Column], Column]:
+    """A reader of field ``name`` of the JSON object ``text``: a string's value, or the JSON text
+    of any other value as it was written; NULL for null."""
+    written = F.from_json(text, f"`{name}` string")[name]
+    return lambda value, k: F.when(k == F.lit("STRING"), strict_string(value, k)).when(k != F.lit("VOID"), written)
+
+
 def whole_number(value: Column, k: Column) -> Column:
     """The BIGINT a lenient integer field accepts, else NULL.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.json_fields import (
+    any_as_text,
     classify_fields,
     pick_fields,
     strict_long,
@@ -35,35 +36,41 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(message_key().alias("key"), message_value().alias("value"))
 
 
-def _staged_decode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def _staged_decode(records: DataFrame, keep: tuple[str, ...] = (), any_text: bool = False) -> DataFrame:
     """Decodes ``value`` into ``_e``, a struct of the five event fields, plus ``decodable``.
 
     Bytes are read as UTF-8 with invalid sequences replaced, then parsed as one JSON object.
-    A missing or wrong-typed field is NULL (ids and time must be JSON integers, type and
-    session JSON strings); a NULL, empty or unparsable value, or one that is not an object,
+    A missing or wrong-typed field is NULL: ids and time must be JSON integers, type and
+    session JSON strings. With ``any_text`` a type or session of another kind is kept as its
+    JSON text. A NULL, empty or unparsable value, or one that is not an object,
     gives all NULLs. Extra fields are ignored and nothing is validated, so legacy type names
     pass through. Parsing, field lookup and kind checks are separate projections, so each
     runs once per record.
     """
-    text = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = with_document(records, text, keep)
+    texts = records.withColumn("_text", F.make_valid_utf8(F.col("value").cast("string")))
+    keep = (*keep, "_text") if any_text else keep
+    parsed = with_document(texts, F.col("_text"), keep)
     picked = parsed.select(*keep, "_doc", pick_fields(F.col("_doc"), MESSAGE_FIELDS).alias("_f"))
     typed = picked.select(*keep, "_doc", classify_fields(F.col("_f"), MESSAGE_FIELDS).alias("_k"))
     k = F.col("_k")
-    readers = {"user_id": strict_long, "item_id": strict_long, "event_type": strict_string,
-               "timestamp": strict_long, "session_id": strict_string}
+    readers = dict.fromkeys(MESSAGE_FIELDS, strict_long)
+    for n in ("event_type", "session_id"):
+        readers[n] = any_as_text(F.col("_text"), n) if any_text else strict_string
     event = F.struct(*[readers[n](k[n], k[f"{n}_kind"]).alias(n) for n in MESSAGE_FIELDS])
     return typed.select(*keep, event.alias("_e"), F.col("_doc").isNotNull().alias("decodable"))
 
 
-def decode_events(records: DataFrame) -> DataFrame:
-    """One event row per record; key, topic, partition, offset and broker time are dropped."""
-    return _staged_decode(records).select(*[F.col(f"_e.{c}").alias(c) for c in MESSAGE_FIELDS])
+def decode_events(records: DataFrame, any_text: bool = False) -> DataFrame:
+    """One event row per record; key, topic, partition, offset and broker time are dropped.
+
+    ``any_text`` keeps a type or session that is not a string as its JSON text.
+    """
+    return _staged_decode(records, any_text=any_text).select(*[F.col(f"_e.{c}").alias(c) for c in MESSAGE_FIELDS])
 
 
-def decode_to_lake_columns(records: DataFrame) -> DataFrame:
+def decode_to_lake_columns(records: DataFrame, any_text: bool = False) -> DataFrame:
     """Decoded events in the lake's column order (the partition column last)."""
-    return decode_events(records).select(*EVENT_COLUMNS)
+    return decode_events(records, any_text).select(*EVENT_COLUMNS)
 
 
 def decode_with_status(records: DataFrame) -> DataFrame:
@@ -78,8 +85,8 @@ def decode_with_broker_time(records: DataFrame) -> DataFrame:
     return decoded.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], F.col("_broker_ms").alias("broker_ms"))
 
 
-def decode_with_position(records: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def decode_with_position(records: DataFrame, id_column: str = "doc_id", any_text: bool = False) -> DataFrame:
     """Decoded events in lake column order plus ``id_column``: ``topic_partition_offset``."""
     position = F.concat_ws("_", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    decoded = _staged_decode(records.withColumn("_position", position), keep=("_position",))
+    decoded = _staged_decode(records.withColumn("_position", position), ("_position",), any_text)
     return decoded.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], F.col("_position").alias(id_column))

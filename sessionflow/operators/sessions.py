@@ -245,6 +245,10 @@ def warehouse_projection(sessions: DataFrame) -> DataFrame:
     )
 
 
+# Rows of one user and cell beyond which the cell is not ordered in a single task.
+CROWDED_ROWS = 2_000_000
+# The key of a user's cell, see ``_with_keys``.
+_CELL = ["_u", "_nu", "_c"]
 # No cell index reaches this value, so it can stand for "no time" in a join key.
 _NO_CELL = -(2**63)
 
@@ -302,15 +306,17 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def _previous_times(events: DataFrame, gap_ms: int, row_id: str | None = None) -> DataFrame:
+def _previous_times(events: DataFrame, gap_ms: int, row_id: str | None = None, crowded: int = CROWDED_ROWS) -> DataFrame:
     """Every event with ``prev_timestamp``, the time of the row just before it in its user's order.
 
-    Computed without a per-user window over events. Timed rows are reduced to one per
-    distinct (user, timestamp) by a partial aggregate; the previous distinct time comes from
-    a window inside each (user, cell), which holds at most one row per millisecond of the
-    gap, or else from the last time of the user's previous cell. Among k rows tied at time t
-    after a row at p, one row (the lowest row id) gets p and the others t. Rows without a
-    time sort first, so their predecessor's time is always NULL, and they are not joined.
+    Events are shuffled once, by user and cell. A window inside each cell gives all rows but a
+    cell's first their predecessor; that row's is the last time of the user's previous cell, from
+    the small table of cells. Among k rows tied at time t after a row at p, one row (the lowest
+    row id) gets p and the others t. Rows without a time sort first, so their predecessor's time
+    is always NULL.
+
+    Only repeated rows can give a cell more than ``crowded`` rows. Such cells would keep one task
+    busy, so their rows go through ``_previous_in_crowded_cells`` instead.
 
     ``row_id`` names a column that identifies rows and is stable across scans, such as the
     one ``read_event_lake_with_row_ids`` adds; without it, ids come from
@@ -321,19 +327,32 @@ def _previous_times(events: DataFrame, gap_ms: int, row_id: str | None = None) -
         *EVENT_COLUMNS, F.lit(None).cast("long").alias("prev_timestamp")
     )
     timed = _with_keys(events.where(F.col("timestamp").isNotNull()), gap_ms).withColumn("_rid", rid)
-    distinct_times = timed.groupBy("_u", "_nu", "_c", "timestamp").agg(F.min("_rid").alias("_first_rid"))
-    in_cell = Window.partitionBy("_u", "_nu", "_c").orderBy("timestamp")
-    distinct_times = distinct_times.withColumn("_prev_in_cell", F.lag("timestamp").over(in_cell))
-    cell_last = timed.groupBy("_u", "_nu", "_c").agg(F.max("timestamp").alias("_last"))
     along_cells = Window.partitionBy("_u", "_nu").orderBy("_c")
-    cell_last = cell_last.withColumn("_prev_cell_last", F.lag("_last").over(along_cells)).drop("_last")
-    timeline = distinct_times.join(cell_last, ["_u", "_nu", "_c"]).select(
-        "_u", "_nu", "_c", "timestamp", "_first_rid",
-        F.coalesce(F.col("_prev_in_cell"), F.col("_prev_cell_last")).alias("_prev_distinct"),
-    )
-    joined = timed.join(timeline, ["_u", "_nu", "_c", "timestamp"])
-    prev = F.when(F.col("_rid") == F.col("_first_rid"), F.col("_prev_distinct")).otherwise(F.col("timestamp"))
-    return joined.select(*EVENT_COLUMNS, prev.alias("prev_timestamp")).unionByName(untimed)
+    cells = timed.groupBy("_u", "_nu", "_c").agg(F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_rows"))
+    cells = cells.withColumn("_prev_cell_last", F.lag("_last").over(along_cells)).drop("_last")
+    # At most one crowded cell per ``crowded`` events, so the list is small enough to broadcast.
+    full = cells.where(F.col("_rows") > crowded)
+    keys = F.broadcast(full.select(*_CELL))
+    in_cell = Window.partitionBy(*_CELL).orderBy("timestamp", "_rid")
+    ordered = timed.join(keys, _CELL, "left_anti").withColumn("_prev_in_cell", F.lag("timestamp").over(in_cell))
+    prev = F.coalesce("_prev_in_cell", "_prev_cell_last")
+    normal = ordered.join(cells.drop("_rows"), _CELL).select(*EVENT_COLUMNS, prev.alias("prev_timestamp"))
+    repeated = _previous_in_crowded_cells(timed.join(keys, _CELL, "left_semi"), full.drop("_rows"))
+    return normal.unionByName(repeated).unionByName(untimed)
+
+
+def _previous_in_crowded_cells(timed: DataFrame, cells: DataFrame) -> DataFrame:
+    """``prev_timestamp`` for cells with many repeated rows, without ordering a cell in one task.
+
+    Rows are first reduced to one per distinct time, by partial aggregates, and those are ordered.
+    The joins back to the rows are ordinary ones, of which adaptive execution splits hot keys.
+    """
+    in_cell = Window.partitionBy(*_CELL).orderBy("timestamp")
+    times = timed.groupBy(*_CELL, "timestamp").agg(F.min("_rid").alias("_first_rid"))
+    times = times.withColumn("_prev_in_cell", F.lag("timestamp").over(in_cell)).join(cells, _CELL)
+    timeline = times.select(*_CELL, "timestamp", "_first_rid", F.coalesce("_prev_in_cell", "_prev_cell_last").alias("_prev"))
+    prev = F.when(F.col("_rid") == F.col("_first_rid"), F.col("_prev")).otherwise(F.col("timestamp"))
+    return timed.join(timeline, [*_CELL, "timestamp"]).select(*EVENT_COLUMNS, prev.alias("prev_timestamp"))
 
 
 def previous_event_time(events: DataFrame, gap_ms: int = SESSION_GAP_MS, row_id: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sessionflow.operators import sessions
 from sessionflow.plans.jobs import write_counted
 from sessionflow.plans.lake_sessions import sessions_sql
-from sessionflow.plans.topic import DECODE_EVENTS_SQL, land_records, records
+from sessionflow.plans.topic import STRICT_EVENTS_SQL, land_records, records
 from sessionflow.schema import SESSION_COLUMNS, SESSION_GAP_MS, SESSION_SCHEMA
 from sessionflow.sources.lake import read_event_lake
 from sessionflow.sources.workspace import path_exists, run_folder
@@ -57,12 +57,18 @@ class SessionTable:
         """Folds in the events of load ``name`` and returns what changed.
 
         Changes have ``change`` (``insert``, ``update`` or ``delete``) and the new values, NULL for
-        deleted sessions. Events without a user or a time are set aside.
+        deleted sessions. Events without a user or a time are set aside. Loaded again with other
+        events, a load also drops what its earlier events brought.
         """
         set_aside = write_counted(sessions.incomplete_events(events), f"{self.folder}/set_aside/load={name}")
-        cells = sessions.cells_of(sessions.complete_events(events), self.gap_ms)
+        complete = sessions.complete_events(events)
+        cells = sessions.cells_of(complete, self.gap_ms)
+        # Noted before the cells are replaced: a run that breaks off in between must still find
+        # the users whose cells are gone.
+        touched = f"{self.folder}/users/load={name}"
+        complete.select("user_id").distinct().write.mode("append").parquet(touched)
         cells.write.mode("overwrite").parquet(f"{self.folder}/cells/load={name}")
-        users = self.spark.read.schema(cells.schema).parquet(f"{self.folder}/cells/load={name}").select("user_id").distinct()
+        users = self.spark.read.schema("user_id BIGINT").parquet(touched).distinct()
         history = self.spark.read.schema(cells.schema).parquet(f"{self.folder}/cells").join(users, "user_id", "left_semi")
         rebuilt = sessions.sessions_from_cells(sessions.merged_cells(history), self.gap_ms)
         path = f"{self.folder}/changes/{uuid.uuid4().hex}"
@@ -123,7 +129,7 @@ def incremental_session_load(spark: SparkSession, tables: str, since_ms: int = S
 
 
 def _decoded_sql(condition: str) -> str:
-    return "(" + DECODE_EVENTS_SQL.replace("FROM topic_records", f"FROM topic_records WHERE {condition}") + ")"
+    return "(" + STRICT_EVENTS_SQL.replace("FROM topic_records", f"FROM topic_records WHERE {condition}") + ")"
 
 
 # Sessions of the earlier records compared with those of all records.

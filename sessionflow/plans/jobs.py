@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionflow.functions.metrics import observation
+from sessionflow.functions.metrics import observation, observed
 from sessionflow.functions.time import utc_date
 from sessionflow.operators import api, raw_log, reports, sessions
 from sessionflow.schema import (
@@ -53,14 +53,14 @@ def import_raw_log(raw: DataFrame, out_path: str) -> ImportResult:
     events.write.mode("errorifexists").partitionBy("event_type").parquet(out_path)
     schema = StructType([EVENT_SCHEMA[n] for n in RAW_EVENT_COLUMNS])
     stored = spark.read.schema(schema).parquet(out_path).select(*RAW_EVENT_COLUMNS)
-    return ImportResult(stored, int(read_obs.get["rows"]), int(kept_obs.get["rows"]))
+    return ImportResult(stored, observed(read_obs, "rows"), observed(kept_obs, "rows"))
 
 
 def write_counted(rows: DataFrame, path: str) -> int:
     """Writes rows that need no shuffle to a new or replaced table and returns their number."""
     written = observation("rows_written")
     rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(written.get["rows"])
+    return observed(written, "rows")
 
 
 @dataclass
@@ -86,8 +86,8 @@ def ingest_requests(requests: DataFrame, folder: str) -> IngestRun:
     stored = spark.read.schema(checked.schema).parquet(f"{folder}/requests")
     events = stored.where("accepted").select("request_id", "route", F.posexplode("events").alias("position", "event"))
     events.select("request_id", "route", "position", "event.*").write.parquet(f"{folder}/events")
-    counts = verdicts.get
-    return IngestRun(stored, spark.read.parquet(f"{folder}/events"), int(counts["accepted"]), int(counts["rejected"]))
+    accepted, rejected = observed(verdicts, "accepted"), observed(verdicts, "rejected")
+    return IngestRun(stored, spark.read.parquet(f"{folder}/events"), accepted, rejected)
 
 
 @dataclass
@@ -122,8 +122,9 @@ def load_sessions(
     mode: str = "overwrite",
     set_aside_path: str | None = None,
     gap_ms: int = SESSION_GAP_MS,
+    may_be_empty: bool = False,
 ) -> LoadRun:
-    """Sessionizes ``events``, stores the sessions and gates on a non-empty table.
+    """Sessionizes ``events``, stores the sessions and, unless ``may_be_empty``, gates on a non-empty table.
 
     Rows without a user or a time are set aside: counted during the load and, with
     ``set_aside_path``, written there by a second scan of the lake. The counts come from the stage that writes the sessions, so a
@@ -139,14 +140,13 @@ def load_sessions(
     store.write(built, mode)
     if set_aside_path is not None:
         write_counted(sessions.incomplete_events(events), set_aside_path)
-    stored = check_loaded(store, spark)
+    stored = store.count(spark) if may_be_empty else check_loaded(store, spark)
     table = store.read_ranges(spark)
-    metrics = input_obs.get
     return LoadRun(
         table=table,
-        events_read=int(metrics["events_read"]),
-        events_set_aside=int(metrics["events_set_aside"]),
-        sessions_built=int(built_obs.get["sessions"]),
+        events_read=observed(input_obs, "events_read"),
+        events_set_aside=observed(input_obs, "events_set_aside"),
+        sessions_built=observed(built_obs, "sessions"),
         rows_stored=stored,
     )
 
@@ -243,14 +243,15 @@ def load_warehouse_table(built: DataFrame, store: JdbcSessionTable, mode: str =
     """Stores sessions in the documented nine-column warehouse shape.
 
     The table is declared with the documented SQL types (``WAREHOUSE_DDL_TYPES``). Sessions
-    whose user id does not fit a 32-bit INTEGER are left out and counted in the writing stage.
+    whose user id does not fit a 32-bit INTEGER are left out and counted in the writing stage;
+    without any session that fits, the table is empty.
     """
     left_out = observation("warehouse_left_out")
     counted = built.observe(left_out, F.count_if(~sessions.user_fits_int()).alias("sessions"))
     store.column_types = WAREHOUSE_DDL_TYPES
     store.write(sessions.warehouse_projection(counted), mode)
-    stored = check_loaded(store, built.sparkSession)
-    return WarehouseLoad(store.read_ranges(built.sparkSession), stored, int(left_out.get["sessions"]))
+    stored = store.count(built.sparkSession)
+    return WarehouseLoad(store.read_ranges(built.sparkSession), stored, observed(left_out, "sessions"))
 
 
 @dataclass
@@ -276,4 +277,4 @@ def repair_session_table(spark: SparkSession, table: str, folder: str) -> Repair
     kept.select(*WAREHOUSE_COLUMNS).write.parquet(f"{folder}/sessions")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}/sessions'")
     spark.catalog.refreshTable(table)
-    return Repair(spark.table(table), int(removed.get["rows"] or 0), without_user)
+    return Repair(spark.table(table), observed(removed, "rows"), without_user)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.metrics import observation
+from sessionflow.functions.metrics import observation, observed
 from sessionflow.operators import codec, reports, sessions
 from sessionflow.plans.api_ingest import INGEST_BULK_SQL, INGEST_EVENTS_SQL, requests
 from sessionflow.plans.jobs import ingest_requests
@@ -26,8 +27,11 @@ def records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Every topic record decoded into the five event fields."""
-    return codec.decode_events(records(spark, tables))
+    """Every topic record decoded into the five event fields.
+
+    A type or session that is not a string is kept as its JSON text, so that nothing is lost.
+    """
+    return codec.decode_events(records(spark, tables), any_text=True)
 
 
 def encode_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +90,7 @@ def land_records(topic_records: DataFrame, lake_path: str) -> int:
         undecodable, F.count_if(~F.col("decodable")).alias("records")
     )
     write_event_lake(decoded.select(*EVENT_COLUMNS), lake_path)
-    return int(undecodable.get["records"])
+    return observed(undecodable, "records")
 
 
 def topic_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,7 +124,7 @@ FROM late WHERE kind IN ('BIGINT', 'UBIGINT') AND ms IS NOT NULL GROUP BY 1, 2""
 
 # Topic records decoded: a JSON object's integer ids and time, and its string type and session;
 # anything else, and any value that is not valid UTF-8 JSON object text, gives NULLs.
-DECODE_EVENTS_SQL = """
+STRICT_EVENTS_SQL = """
 WITH docs AS (
   SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS doc
   FROM (SELECT TRY_CAST(try(decode(value)) AS JSON) AS j FROM topic_records)
@@ -135,7 +139,14 @@ SELECT CASE WHEN json_type(doc, '$.user_id') IN ('BIGINT', 'UBIGINT')
        CASE WHEN json_type(doc, '$.session_id') = 'VARCHAR' THEN json_extract_string(doc, '$.session_id') END AS session_id
 FROM docs"""
 
-TOPIC_SESSIONS_SQL = sessions_sql(f"({DECODE_EVENTS_SQL})") + "SELECT * FROM sessions"
+# The same, but a type or session of another kind becomes its JSON text.
+DECODE_EVENTS_SQL = re.sub(
+    r"CASE WHEN json_type\(doc, ('\$\.\w+')\) = 'VARCHAR' THEN (\S+ \S+) END",
+    r"CASE WHEN json_type(doc, \1) <> 'NULL' THEN \2 END",
+    STRICT_EVENTS_SQL,
+)
+
+TOPIC_SESSIONS_SQL = sessions_sql(f"({STRICT_EVENTS_SQL})") + "SELECT * FROM sessions"
 
 
 # Messages for every lake row: the user id as text, and the event as compact JSON, nulls kept.

@@ -50,10 +50,22 @@ def test_decode_edge_values(spark):
     assert got[7] == (None,) * 5
 
 
+def test_other_kinds_as_text(spark):
+    # Made-up record values with types and sessions that are not strings.
+    kinds = {"5": "5", "7.0": "7.0", "true": "true", '{"a":1}': '{"a":1}', "[1,null]": "[1,null]", "null": None, '"x\\"y"': 'x"y', '"5"': "5"}
+    values = [f'{{"user_id": 1, "event_type": {k}, "session_id": {k}}}'.encode() for k in kinds]
+    df = spark.createDataFrame([(v,) for v in values], "value binary")
+    got = [(r.event_type, r.session_id) for r in codec.decode_events(df, any_text=True).collect()]
+    assert got == [(text, text) for text in kinds.values()]
+    strict = [r.session_id for r in codec.decode_events(df).collect()]
+    assert strict == [None] * 6 + ['x"y', "5"]
+
+
+@pytest.mark.parametrize("any_text", [True, False])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decode_matches_python(spark, data_root, folder):
+def test_decode_matches_python(spark, data_root, folder, any_text):
     records = spark.read.parquet(f"{data_root}/{folder}/topic_records.parquet")
-    got = codec.decode_events(records).toPandas()
+    got = codec.decode_events(records, any_text).toPandas()
 
     def decode(raw):
         try:
@@ -67,7 +79,7 @@ def test_decode_matches_python(spark, data_root, folder):
             return v if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 else None
 
         def text(v):
-            return v if isinstance(v, str) else None
+            return v if isinstance(v, str) else json.dumps(v) if any_text and v is not None else None
 
         return (integer(doc.get("user_id")), integer(doc.get("item_id")), text(doc.get("event_type")),
                 integer(doc.get("timestamp")), text(doc.get("session_id")))

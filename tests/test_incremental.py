@@ -36,3 +36,15 @@ def test_late_event_joins_sessions_once(spark, tmp_path):
     assert table.load(late, "b").changes.count() == 0
     assert table.load(events(), "c").changes.count() == 0
     assert rows_of(table.read().toPandas()) == whole
+
+
+def test_load_repeated_with_fewer_events(spark, tmp_path):
+    def events(*rows):
+        return spark.createDataFrame([(u, 1, t, None, "view") for u, t in rows], EVENTS)
+
+    table = incremental.SessionTable(spark, str(tmp_path / "table"), buckets=2)
+    table.load(events((1, 0), (2, 0)), "a")
+    table.load(events((2, 10), (3, 0)), "b")
+    gone = {(r.session_id, r.change, r.total_events) for r in table.load(events((2, 10)), "b").changes.collect()}
+    assert gone == {("3_1", "delete", None)}
+    assert rows_of(table.read().toPandas()) == rows_of(sessions.session_metrics(events((1, 0), (2, 0), (2, 10))).toPandas())

@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sessionflow.operators import reports, sessions
 from sessionflow.schema import EVENT_SCHEMA
@@ -227,3 +228,15 @@ def test_extreme_times_do_not_overflow(spark):
         report(built).collect()
     assert sessions.warehouse_projection(built).where("session_start IS NULL").count() == 3
     sessions.item_funnel(df).collect()
+
+
+def test_crowded_cells_give_the_same_times(spark, odd):
+    rows = spark.read.schema(EVENT_SCHEMA).parquet(f"{odd}/lake_events.parquet").limit(3000).withColumn("row_id", F.monotonically_increasing_id()).cache()
+
+    def times(crowded):
+        prev = sessions._previous_times(rows, 1_800_000, "row_id", crowded)
+        return sorted(map(repr, prev.select("user_id", "timestamp", "prev_timestamp").collect()))
+
+    usual = times(sessions.CROWDED_ROWS)
+    assert len(usual) == 3000
+    assert times(1) == times(0) == usual

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.operators import sessions
-from sessionflow.plans import jobs
+from sessionflow.plans import jobs, loads
 from sessionflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION_COLUMNS
 from sessionflow.sources.lake import read_event_lake, write_event_lake
 from sessionflow.sources.search_index import read_index, write_index_batch
@@ -131,3 +131,11 @@ def test_warehouse_load_declares_types_and_counts_left_out(spark, tmp_path):
     assert types["session_start"] == "timestamp" and types["total_events"] == "int"
     row = load.table.first()
     assert row.session_duration_seconds == 36.967 and row.session_id == "1_1"
+
+
+def test_only_the_hourly_load_needs_events(spark, tmp_path):
+    spark.createDataFrame([], EVENT_SCHEMA).write.parquet(str(tmp_path / "lake_events.parquet"))
+    assert tuple(loads.run_counts(spark, str(tmp_path)).first()) == (0, 0, 0)
+    assert loads.warehouse_projection(spark, str(tmp_path)).count() == 0
+    with pytest.raises(jobs.LoadVerificationError):
+        loads.session_etl(spark, str(tmp_path)).count()
