@@ -124,15 +124,24 @@ def _sessions_from_cells(numbered: DataFrame, weights: tuple[float, float, float
         F.sum("_carts").cast("long").alias("addtocart_count"),
         F.sum("_purchases").cast("long").alias("transaction_count"),
     )
+    return _scored(sessions, weights)
+
+
+def scored_sessions(rolled_up: DataFrame, weights: tuple[float, float, float] = SCORE_WEIGHTS) -> DataFrame:
+    """``session_metrics`` of rows that hold the cell columns of whole numbered sessions, beside
+    their other columns."""
+    names = ("session_start", "session_end", "total_events", "view_count", "addtocart_count", "transaction_count")
+    cell = ("_first", "_last", "_rows", "_views", "_carts", "_purchases")
+    return _scored(rolled_up.withColumnsRenamed(dict(zip(cell, names))), weights)
+
+
+def _scored(sessions: DataFrame, weights: tuple[float, float, float]) -> DataFrame:
+    counted = ("session_start", "session_end", "total_events", "view_count", "addtocart_count", "transaction_count")
     return sessions.select(
         "user_id",
         _session_id(F.col("user_id"), F.col("session_number")).alias("session_id"),
-        "session_start",
-        "session_end",
-        "total_events",
-        "view_count",
-        "addtocart_count",
-        "transaction_count",
+        *counted,
+        *[c for c in sessions.columns if c not in ("user_id", "session_number", *counted)],
         ms_to_seconds(F.col("session_end") - F.col("session_start")).alias("session_duration_seconds"),
         weighted(F.col("view_count"), F.col("addtocart_count"), F.col("transaction_count"), weights).alias(
             "engagement_score"
