@@ -78,15 +78,23 @@ def decode_with_status(records: DataFrame) -> DataFrame:
     return _staged_decode(records).select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], "decodable")
 
 
+def record_position() -> Column:
+    """A record's place in the topic as text: ``topic_partition_offset``."""
+    return F.concat_ws("_", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+
+
+def decode_beside(records: DataFrame, columns: dict[str, Column], any_text: bool = False) -> DataFrame:
+    """Decoded events in lake column order plus ``columns``, each an expression over the record."""
+    hidden = {f"_{name}": column for name, column in columns.items()}
+    decoded = _staged_decode(records.withColumns(hidden), tuple(hidden), any_text)
+    return decoded.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], *[F.col(f"_{name}").alias(name) for name in columns])
+
+
 def decode_with_broker_time(records: DataFrame) -> DataFrame:
     """Decoded events in lake column order plus ``broker_ms``, the record's append time in epoch ms."""
-    with_time = records.withColumn("_broker_ms", F.unix_millis(F.col("timestamp")))
-    decoded = _staged_decode(with_time, keep=("_broker_ms",))
-    return decoded.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], F.col("_broker_ms").alias("broker_ms"))
+    return decode_beside(records, {"broker_ms": F.unix_millis(F.col("timestamp"))})
 
 
 def decode_with_position(records: DataFrame, id_column: str = "doc_id", any_text: bool = False) -> DataFrame:
     """Decoded events in lake column order plus ``id_column``: ``topic_partition_offset``."""
-    position = F.concat_ws("_", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    decoded = _staged_decode(records.withColumn("_position", position), ("_position",), any_text)
-    return decoded.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], F.col("_position").alias(id_column))
+    return decode_beside(records, {id_column: record_position()}, any_text)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.operators import behaviour, reports, sessions
+from sessionflow.operators import attribution, behaviour, reports, sessions
 from sessionflow.plans.lake_panels import BUSIEST_USERS_SQL
 from sessionflow.plans.lake_sessions import LAKE_SESSIONS_SQL, lake
 from sessionflow.sources.workspace import run_folder
@@ -115,3 +115,27 @@ SELECT scope, COUNT(DISTINCT user_id) AS users, COUNT(*) AS sessions,
        COUNT(*) FILTER (WHERE session_duration_seconds >= 300 AND session_duration_seconds < 1800) AS from_5_to_30_min,
        COUNT(*) FILTER (WHERE session_duration_seconds >= 1800) AS over_30_min
 FROM scopes GROUP BY scope"""
+
+
+def purchase_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Every purchase with the buyer's last view of that item in the week before it."""
+    return attribution.purchase_attribution(lake(spark, tables))
+
+
+# The last view by a correlated maximum, and both sessions by their bounds.
+PURCHASE_ATTRIBUTION_SQL = (
+    LAKE_SESSIONS_SQL
+    + """,
+known AS (SELECT * FROM lake_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND "timestamp" IS NOT NULL),
+views AS (SELECT DISTINCT user_id, item_id, "timestamp" AS seen FROM known WHERE event_type = 'view'),
+bought AS (SELECT row_number() OVER () AS n, user_id, item_id, "timestamp" AS purchased_at FROM known WHERE event_type = 'transaction'),
+matched AS (
+  SELECT n, ANY_VALUE(b.user_id) AS user_id, ANY_VALUE(b.item_id) AS item_id, ANY_VALUE(purchased_at) AS purchased_at, MAX(seen) AS viewed_at
+  FROM bought b LEFT JOIN views v
+    ON v.user_id = b.user_id AND v.item_id = b.item_id AND seen BETWEEN purchased_at - 604800000 AND purchased_at
+  GROUP BY n
+)
+SELECT m.user_id, item_id, purchased_at, viewed_at, (purchased_at - viewed_at) / 1000.0::DOUBLE AS seconds_to_purchase,
+       CASE WHEN viewed_at IS NOT NULL THEN viewed_at >= s.session_start END AS same_session
+FROM matched m JOIN sessions s ON s.user_id = m.user_id AND purchased_at BETWEEN s.session_start AND s.session_end"""
+)

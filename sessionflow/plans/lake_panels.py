@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.operators import reports
+from sessionflow.operators import reports, traffic
 from sessionflow.plans.lake_sessions import lake
 
 
@@ -74,3 +76,27 @@ HOURLY_TRAFFIC_BY_TYPE_SQL = """
 SELECT make_timestamp(CAST(floor("timestamp" / 3600000) AS BIGINT) * 3600000 * 1000) AS hour_start,
        event_type, COUNT(*) AS events
 FROM lake_events WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
+
+
+# The first of the four weeks that the anomaly report compares by default.
+FIRST_WEEK = dt.date(2026, 6, 1)
+
+
+def traffic_anomalies(spark: SparkSession, tables: str, start: dt.date = FIRST_WEEK, weeks: int = 4) -> DataFrame:
+    """Every hour of the period with far more or fewer events than that hour of the week usually has."""
+    return traffic.traffic_anomalies(lake(spark, tables), start, weeks)
+
+
+TRAFFIC_ANOMALIES_SQL = """
+WITH hours AS (SELECT range AS h FROM range(1780272000000 // 3600000, 1780272000000 // 3600000 + 672)),
+counts AS (
+  SELECT h, COUNT("timestamp") AS events
+  FROM hours LEFT JOIN lake_events ON "timestamp" >= h * 3600000 AND "timestamp" < (h + 1) * 3600000 GROUP BY h
+),
+judged AS (
+  SELECT a.h, ANY_VALUE(a.events) AS events, CAST(median(b.events) AS DOUBLE) AS usual
+  FROM counts a JOIN counts b ON a.h % 168 = b.h % 168 AND a.h <> b.h GROUP BY a.h
+)
+SELECT make_timestamp(h * 3600000000) AS hour_start, events, usual,
+       CASE WHEN events > 2 * usual THEN 'high' WHEN events < usual / 2 THEN 'low' ELSE 'normal' END AS verdict
+FROM judged"""

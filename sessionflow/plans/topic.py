@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.metrics import observation, observed
-from sessionflow.operators import codec, reports, sessions
+from sessionflow.operators import codec, reports, sessions, traffic
 from sessionflow.plans.api_ingest import INGEST_BULK_SQL, INGEST_EVENTS_SQL, requests
 from sessionflow.plans.jobs import ingest_requests
 from sessionflow.plans.lake_sessions import lake, sessions_sql
@@ -106,6 +106,25 @@ def lateness_distribution(spark: SparkSession, tables: str) -> DataFrame:
     return reports.lateness_distribution(decoded).select("bucket_order", "bucket", "records")
 
 
+def offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The offset ranges that arrived from each topic partition, and the records missing between them."""
+    return traffic.offset_gaps(read_table(spark, tables, "topic_records", RECORD_SCHEMA))
+
+
+OFFSET_GAPS_SQL = """
+WITH held AS (
+  SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS island FROM topic_records
+),
+ranges AS (
+  SELECT topic, "partition", MIN("offset") AS first_offset, MAX("offset") AS last_offset,
+         MIN("timestamp") AS first_time, MAX("timestamp") AS last_time
+  FROM held GROUP BY topic, "partition", island
+)
+SELECT topic, "partition", first_offset, last_offset,
+       COALESCE(first_offset - 1 - LAG(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset), 0) AS missing_before,
+       first_time, last_time
+FROM ranges"""
+
 LATENESS_DISTRIBUTION_SQL = """
 WITH late AS (
   SELECT epoch_us("timestamp") // 1000 - TRY_CAST(json_extract(doc, '$.timestamp') AS BIGINT) AS ms,
