@@ -10,9 +10,12 @@ Two things are learned from labelled documents. The lexicon gives insulting word
 beginnings a weight, the share of toxic documents among those that have it. A noisy-or fit
 first settles which of the words in a toxic document explain its label, so words that merely
 appear beside an insult earn nothing. And each kind of match gets a factor: how often it
-really comes with a toxic label.
+really comes with a toxic label. The factors of negated and reported matches are learned from
+documents without any other match.
 
-A document's score is the chance that at least one of its clauses is toxic.
+A clause is as toxic as its strongest match. A document's score is the chance that at least one of
+its clauses is toxic. Clauses that deny or report an insult say the same thing however often they
+are repeated, so only the strongest of them counts.
 """
 
 from __future__ import annotations
@@ -39,9 +42,12 @@ WORDS = {
     "R": "said says wrote called quoted reported sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 PREFIXES = range(4, 8)
-FACTORS = {"I": 0.9, "J": 1.0, "K": 0.6, "n": 0.4, "r": 0.5}
+FACTORS = {"I": 0.9, "J": 1.0, "K": 0.6, "n": 0.15, "r": 0.2}
 """Prior factor of each match: insult, targeted insult, threat, negated match, reported match."""
 PRIOR_DOCS = 5
+DISTANT = {"n", "r"}
+"""Matches that the author does not assert. Their priors weigh as much as ``DISTANT_DOCS`` documents."""
+DISTANT_DOCS = 20
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -109,26 +115,36 @@ class ToxicityModel:
             found = self.seen[word] = max((self.weights.get(f, 0.0) for f in features([word])), default=0.0)
         return found
 
-    def matches(self, text: str | None) -> Iterator[tuple[str, float]]:
-        """The kind and lexicon weight of every match, clause by clause."""
+    def clauses(self, text: str | None) -> Iterator[list[tuple[str, float]]]:
+        """The kind and lexicon weight of every match of each clause that has one."""
         lowered = (text or "").lower()
         words = set(_WORD.findall(lowered))
         if not any(self.weight(w) or _SYMBOL.get(w) == "T" for w in words):
             return
         for clause in _CLAUSE.findall(lowered):
-            state = 0
+            state, found = 0, []
             for word in _WORD.findall(clause):
                 weight = self.weight(word)
                 state, out = self.table[state, "I" if weight else _SYMBOL.get(word, "o")]
                 if out in self.factors:
-                    yield out, weight or 1.0
+                    found.append((out, weight or 1.0))
+            if found:
+                yield found
+
+    def matches(self, text: str | None) -> list[tuple[str, float]]:
+        """All matches of a text in order."""
+        return [match for clause in self.clauses(text) for match in clause]
 
     def score(self, text: str | None) -> float:
         """The chance that some clause is toxic; 0 without a match, so also for empty texts."""
-        harmless = 1.0
-        for kind, weight in self.matches(text):
-            harmless *= 1 - weight * self.factors[kind]
-        return 1 - harmless
+        harmless, distant = 1.0, 0.0
+        for clause in self.clauses(text):
+            toxic, kind = max((weight * self.factors[kind], kind) for kind, weight in clause)
+            if kind in DISTANT:
+                distant = max(distant, toxic)
+            else:
+                harmless *= 1 - toxic
+        return 1 - harmless * (1 - distant)
 
 
 def explain(docs: list[list[str]], toxic: Counter, clean: Counter, rounds: int = 12) -> dict[str, float]:
@@ -155,7 +171,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     """Learns from up to ``max_labelled`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows without either are ignored). Repeated
-    texts count once. What reaches the driver is bounded by ``max_labelled``. Known insults
+    texts count once, as toxic if any of their labels says so. What reaches the driver is bounded by ``max_labelled``. Known insults
     start with a few documents' credit, so the model also works with few labels or none.
     """
     chosen = (
@@ -163,7 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = stored(texts.select("text", "toxic").dropDuplicates(["text"]), "toxicity-sample")
+    texts = stored(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity-sample")
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
@@ -194,13 +210,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
 
     def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(k, int(y)) for t, y in zip(batch["text"], batch["toxic"], strict=True) for k in {m[0] for m in model.matches(t)}]
+            found = [({m[0] for m in model.matches(t)}, int(y)) for t, y in zip(batch["text"], batch["toxic"], strict=True)]
+            rows = [(k, y) for kinds, y in found for k in kinds if k not in DISTANT or len(kinds) == 1]
             if rows:
                 yield pd.DataFrame(rows, columns=["kind", "toxic"])
 
     seen = texts.mapInPandas(kinds, "kind string, toxic long").groupBy("kind").agg(F.sum("toxic"), F.count(F.lit(1)))
     for kind, hits, total in seen.collect():
-        model.factors[kind] = (hits + PRIOR_DOCS * FACTORS[kind]) / (total + PRIOR_DOCS)
+        prior = DISTANT_DOCS if kind in DISTANT else PRIOR_DOCS
+        model.factors[kind] = (hits + prior * FACTORS[kind]) / (total + prior)
     return model
 
 

@@ -19,6 +19,27 @@ def test_grammar_marks_context():
     assert model.score("you moron") > model.score("not a moron") > model.score("fine") == 0
 
 
+def test_denied_and_reported_insults_stay_clean(spark):
+    # Made-up insults. A list of bad words cannot tell these documents apart.
+    people = ["he", "she", "my boss", "our mayor", "the driver", "that cook"]
+    said = [(f"{p} spoke to me. you are a {w}. day {k}", 1) for p in people for w in ("moron", "zwurgel") for k in range(4)]
+    said += [(f"{p} is not a {w}. day {k}", 0) for p in people for w in ("moron", "zwurgel") for k in range(2)]
+    said += [(f"{p} said the {w} was late. day {k}", 0) for p in people for w in ("moron",) for k in range(2)]
+    docs = spark.createDataFrame([(k, text, y) for k, (text, y) in enumerate(said)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    assert model.score("you moron") > 0.3 and model.score("you are a zwurgel") > 0.3
+    for harmless in ("he is not a moron. ", "she wrote that the moron left. "):
+        assert model.score(harmless) == model.score(harmless * 50) < 0.3
+    assert [model.score(text) >= 0.3 for text, _ in said] == [bool(y) for _, y in said]
+
+
+def test_equal_texts_with_different_labels(spark):
+    # Made-up insult; the same text is labelled both ways.
+    docs = spark.createDataFrame([(k, "you moron") for k in range(6)], "doc_id long, text string")
+    models = [toxicity.fit(docs, docs.selectExpr("doc_id", f"int(doc_id % 2 = {k}) AS toxic")) for k in (0, 1)]
+    assert models[0].weights == models[1].weights and models[0].factors == models[1].factors
+
+
 def test_held_out_toxicity(spark, data_root):
     tables = f"{data_root}/sf0.1"
     scored = queries.toxicity_scores(spark, tables)
