@@ -1,7 +1,8 @@
 """Drops lines that many documents share, from an index kept as levelled sorted runs.
 
 The index holds, per line hash, the number of documents with that line. Every batch of
-documents adds one run, a table sorted by hash, to level 0. When a level has ``FAN_IN`` runs
+documents adds one run, a table bucketed and sorted by hash, to level 0. Joins with runs work bucket
+by bucket, without shuffling the run. When a level has ``FAN_IN`` runs
 they are merged into one run of the next level, so few runs exist at any time and each count
 is rewritten once per level. A new batch is first merge-anti-joined with the runs: lines that
 a run already proves frequent need no more counting and are left out of the batch's own run.
@@ -18,9 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.storage import stored
+from sessionflow.sources.workspace import run_folder
 
 MIN_DOCS = 10
 FAN_IN = 4
+BATCHES = 5
 _SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -38,8 +41,10 @@ def keyed_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` and ``text_hash`` together name a row, so repeated or missing ids mix up no lines.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(line_keys(text)).alias("position", "key"))
-    return lines.where("key IS NOT NULL")
+    # The hash belongs to what is exploded. A column beside it would be computed for every line.
+    whole = F.struct(F.xxhash64(text).alias("text_hash"), line_keys(text).alias("keys"))
+    lines = F.transform(F.array(whole), lambda t: F.transform(t["keys"], lambda key, k: F.struct(t["text_hash"].alias("text_hash"), k.alias("position"), key.alias("key"))))
+    return docs.select("doc_id", F.explode(F.filter(lines[0], lambda line: line["key"].isNotNull())).alias("line")).select("doc_id", "line.*")
 
 
 @dataclass
@@ -78,14 +83,24 @@ class LineRuns:
 
 
 def _total(runs: list[DataFrame]) -> DataFrame:
-    merged = runs[0]
-    for run in runs[1:]:
+    # Spark 4.1 takes a union of bucketed tables for bucketed and then adds up each one's rows
+    # apart. A computed key has no buckets, so the counts are shuffled and meet.
+    plain = [run.select(F.col("key").bitwiseXOR(0).alias("key"), "docs") for run in runs]
+    merged = plain[0]
+    for run in plain[1:]:
         merged = merged.unionAll(run)
     return merged.groupBy("key").agg(F.sum("docs").alias("docs"))
 
 
 def _sorted_run(counts: DataFrame) -> DataFrame:
-    return stored(counts.repartitionByRange("key").sortWithinPartitions("key"), "line-run")
+    """Stores a run as a table with one sorted file per bucket of keys."""
+    spark = counts.sparkSession
+    folder = run_folder(spark, "line-run")
+    name = "line_run_" + folder.rsplit("-", 1)[-1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counts.repartition(buckets, "key")
+    dealt.write.bucketBy(buckets, "key").sortBy("key").option("path", folder).saveAsTable(name)
+    return spark.table(name)
 
 
 def drop_frequent_lines(docs: DataFrame, lines: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -131,3 +146,19 @@ def dedup_lines(batches: list[DataFrame], min_docs: int = MIN_DOCS) -> DataFrame
     for batch, more in zip(batches[1:], keyed[1:], strict=True):
         docs, lines = docs.unionByName(batch), lines.unionAll(more)
     return drop_frequent_lines(docs, lines, stored(runs.frequent(), "frequent-lines"))
+
+
+def dedup_table(docs: DataFrame, batches: int = BATCHES, min_docs: int = MIN_DOCS) -> DataFrame:
+    """``dedup_lines`` of one table, dealt into ``batches`` by document id.
+
+    The texts are split into lines once, for all batches together.
+    """
+    runs = LineRuns(docs.sparkSession, min_docs)
+    folder = run_folder(docs.sparkSession, "lines")
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
+    keyed = keyed_lines(docs).withColumn("batch", batch)
+    keyed.write.partitionBy("batch").parquet(folder)
+    lines = docs.sparkSession.read.schema(keyed.schema).parquet(folder)
+    for k in range(batches):
+        runs.add(lines.where(F.col("batch") == k))
+    return drop_frequent_lines(docs, lines.drop("batch"), stored(runs.frequent(), "frequent-lines"))

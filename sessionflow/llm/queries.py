@@ -12,7 +12,6 @@ from sessionflow.llm.storage import stored
 from sessionflow.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-LINE_BATCHES = 4
 
 
 def tokenizer_path() -> str:
@@ -20,18 +19,9 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def arrival_batches(docs: DataFrame, most: int) -> list[DataFrame]:
-    """The table's files in at most ``most`` batches, as if each had arrived as a delivery."""
-    files = sorted(docs.inputFiles())
-    size = -(-len(files) // most)
-    reader = docs.sparkSession.read.schema(docs.schema)
-    return [reader.parquet(*files[k : k + size]) for k in range(0, len(files), size)]
-
-
 def frequent_lines_dropped(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's line counts and the digest of its text without lines that 10 documents share."""
-    batches = arrival_batches(read_table(spark, tables, "documents"), LINE_BATCHES)
-    kept = line_dedup.dedup_lines(batches)
+    kept = line_dedup.dedup_table(read_table(spark, tables, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 

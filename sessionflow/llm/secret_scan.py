@@ -28,7 +28,7 @@ NEAR_CHARS = 100
 MASK = "[SECRET]"
 
 # A run of key characters with a digit, and the parts that dots join to it, as in a JWT.
-_RUN = rf"(?=[A-Za-z+/_-]{{0,200}}[0-9])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}(?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?={{0,2}}"
+_RUN = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{{{MIN_CHARS},}}(?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?={{0,2}}"
 # Any value assigned to a credential's name: up to the closing quote or, without quotes, up to a
 # blank, the next field or the next tag.
 _NAME = r"(?i:token|secret(?!ar)|passw|pwd|api.?key|auth(?!or(?!iz))|bearer|credential|private)[\w.-]{0,60}"
@@ -70,7 +70,8 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     # The text as marks, each a candidate or a blank, and the parts between them.
     marks = F.regexp_extract_all("text", F.lit(rf"{_VALUE}|\s+"), F.lit(0))
-    split = F.struct(marks.alias("marks"), F.split("text", rf"{_VALUE}|\s+").alias("parts"))
+    # The text's hash travels with them. A column beside the candidates would be computed for each.
+    split = F.struct(F.xxhash64("text").alias("text_hash"), marks.alias("marks"), F.split("text", rf"{_VALUE}|\s+").alias("parts"))
 
     def around(text: Column, k: Column) -> Column:
         mark, part = (lambda n: F.get(text["marks"], n)), (lambda n: F.coalesce(F.get(text["parts"], n), F.lit("")))
@@ -84,16 +85,17 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     def found(text: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(text["marks"]) - 1), lambda k: F.get(text["marks"], k).rlike(r"^\S"))
         return F.transform(places, lambda k, place: F.struct(
+            text["text_hash"].alias("text_hash"),
             (k - place).alias("position"), place.alias("place"), F.get(text["marks"], k).alias("value"), around(text, k).alias("before"),
             F.when(F.get(text["parts"], k + 1).rlike(r"^\W*$"), F.get(text["parts"], k + 2)).otherwise("").alias("next"),
         ))
 
     hits = docs.select("doc_id", F.col(path).alias("path"), _text().alias("text")).where(F.col("text").rlike(_RUN) | F.col("text").rlike(rf"[=:>](?<={_NAME}{_SIGN})"))
     rows = hits.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("path", F.lit("")).alias("path"),
+        "doc_id", F.coalesce("path", F.lit("")).alias("path"),
         F.explode(F.transform(F.array(split), found)[0]).alias("c"),
     )
-    return rows.select("doc_id", "text_hash", "path", "c.*").withColumn("next", F.coalesce("next", F.lit("")))
+    return rows.select("doc_id", "path", "c.*").withColumn("next", F.coalesce("next", F.lit("")))
 
 
 def dictionary(docs: DataFrame, min_docs: int = DICTIONARY_DOCS) -> DataFrame:

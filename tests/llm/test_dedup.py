@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sessionflow.llm import components, exact_dedup, line_dedup, simhash
 
@@ -64,6 +67,38 @@ def test_lines_over_many_batches(spark):
     assert (got[90].kept_text, got[90].n_lines, got[90].n_dropped) == ("", 1, 0)
 
 
+def test_line_dedup_equals_brute_force(spark):
+    rng = random.Random(6)
+    lines = ["", " ", "A b", "a B\t", "é", "c", "d d", *(f"own {k}" for k in range(40))]
+    texts = [None if k == 3 else "\n".join(rng.choices(lines, k=rng.randint(1, 12))) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = [[(line, re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t"))) for line in (t or "").split("\n")] for t in texts]
+    seen = Counter(key for text in plain for key in {key for _, key in text if key})
+    expected = {k: (len(text), "\n".join(line for line, key in text if seen[key] < 10)) for k, text in enumerate(plain)}
+    for kept in (line_dedup.dedup_table(docs), line_dedup.dedup_lines([docs.where(f"doc_id % 6 = {k}") for k in range(6)])):
+        assert {r.doc_id: (r.n_lines, r.kept_text) for r in kept.collect()} == expected
+    assert line_dedup.dedup_table(docs.limit(0)).count() == 0
+
+
+def test_runs_are_joined_without_a_shuffle(spark):
+    runs = line_dedup.LineRuns(spark)
+    docs = spark.createDataFrame([(k, f"line {k % 50}") for k in range(1000)], "doc_id long, text string")
+    for _ in range(line_dedup.FAN_IN):
+        runs.add(line_dedup.keyed_lines(docs))
+    assert [len(level) for level in runs.levels] == [0, 1]
+    new = spark.range(1000).select(F.xxhash64("id").alias("key")).repartition(8, "key")
+    plan = new.join(runs.runs()[0].hint("merge"), "key", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+
+
+def test_a_text_with_very_many_lines(spark):
+    # Time must not grow with lines times length: hashing 8 MB for every line would take hours.
+    text = "\n".join(f"line {k}" for k in range(600_000))
+    docs = spark.createDataFrame([(1, text), (2, "x")], "doc_id long, text string")
+    kept = {r.doc_id: (r.n_lines, r.n_dropped) for r in line_dedup.dedup_table(docs).select("doc_id", "n_lines", "n_dropped").collect()}
+    assert kept == {1: (600_000, 0), 2: (1, 0)}
+
+
 def test_line_dedup_with_repeated_and_missing_ids(docs):
     got = line_dedup.dedup_lines([docs, docs.where("doc_id = 7"), docs.where("doc_id = 7")], min_docs=3).collect()
     assert sorted(r.kept_text for r in got if r.doc_id == 7) == [""] * 3

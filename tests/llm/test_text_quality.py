@@ -153,3 +153,13 @@ def test_cutoffs_limit_false_rejections(spark):
     judged = quality_rules.judge(rows.unionByName(junk), limits)
     assert not judged.where("doc_id = -1").first().kept
     assert judged.where("NOT kept").count() <= 0.02 * 12_000
+
+
+def test_long_keys_and_very_many_candidates(spark):
+    # Credentials here are made up for the test.
+    key = "Q" * 250 + "x7" + "r" * 90
+    many = " ".join(f"token=k{k:07d}x" for k in range(60_000))
+    docs = spark.createDataFrame([(1, f"see {key} end", "src"), (2, many, "src"), (3, "w" * 400_000, "src")], "doc_id long, text string, source string")
+    found = secret_scan.candidates(docs)
+    assert [r.value for r in found.where("doc_id = 1").collect()] == [key]
+    assert {r.doc_id: r["count"] for r in found.groupBy("doc_id").count().collect()} == {1: 1, 2: 60_000}
