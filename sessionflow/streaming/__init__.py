@@ -1,4 +1,5 @@
-"""Structured Streaming jobs: the topic into the lake and the search index, and the live panels.
+"""Structured Streaming jobs: the topic into the lake and the search index, the live
+panels and sessions, and a lake that holds every event once.
 
 Triggers are keyword arguments of ``DataStreamWriter.trigger``: ``{"processingTime": "30
 seconds"}`` for the lake, ``{"processingTime": "5 seconds"}`` for the index and the panels,
