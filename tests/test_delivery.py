@@ -26,8 +26,8 @@ def test_body_must_be_one_object_and_nothing_more(spark):
     # Made-up bodies; only the first four are complete objects.
     bodies = [EVENT, f" {EVENT}\n", '{"user_id": 9, "user_id": 1, "item_id": 2, "event_type": "view"}',
               '{"user_id": 1, "item_id": 2, "event_type": "view", "timestamp": true}',
-              EVENT + " junk", EVENT + "}", f"{EVENT} {EVENT}", f"{EVENT},{EVENT}", EVENT + '], "x"', EVENT + ',"#end"', EVENT + ',"#end"]', EVENT + ',"x"]', EVENT[:-1], "",
-              EVENT.replace("1", '"12\\n"')]
+              EVENT + " junk", EVENT + "}", f"{EVENT} {EVENT}", f"{EVENT},{EVENT}", EVENT + '], "x"', EVENT + ',"#end"', EVENT[:-1], "",
+              EVENT.replace("1", '"12\\n"'), EVENT + ',"#end"]', EVENT + ',"x"]']
     rows = [(k, "2026-06-01 00:00:00", "/ingest", b) for k, b in enumerate(bodies)]
     requests = spark.createDataFrame(rows, "request_id long, received_at string, route string, body string").withColumn(
         "received_at", F.to_timestamp("received_at"))
