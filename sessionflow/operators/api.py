@@ -14,6 +14,7 @@ array functions and flattened with ``posexplode``, so nothing shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -29,7 +30,7 @@ from sessionflow.functions.json_fields import (
 )
 from sessionflow.functions.metrics import observation
 from sessionflow.functions.time import to_epoch_ms
-from sessionflow.schema import EVENT_TYPES
+from sessionflow.schema import EVENT_TYPES, OLD_EVENT_TYPES
 
 SINGLE_ROUTE = "/ingest"
 BULK_ROUTE = "/ingest/bulk"
@@ -58,6 +59,21 @@ PARTS = {
 EVENT_FIELDS = ("user_id", "item_id", "event_type", "timestamp", "session_id")
 
 
+TypeReader = Callable[[Column], Column]
+
+
+def type_as_sent(text: Column) -> Column:
+    """The event type just as the client wrote it."""
+    return text
+
+
+def repaired_type(text: Column) -> Column:
+    """The event type without white space around it, in lower case and under its present name."""
+    trimmed = F.lower(F.btrim(text, F.lit(" \t\n\r")))
+    present = F.create_map(*[F.lit(name) for pair in OLD_EVENT_TYPES.items() for name in pair])
+    return F.coalesce(F.try_element_at(present, trimmed), trimmed)
+
+
 def _clock(received_at: str = "received_at") -> Column:
     return to_epoch_ms(received_at)
 
@@ -73,7 +89,7 @@ def _counted(checked: DataFrame, what: str, ok: Column) -> tuple[DataFrame, Obse
     return counted, obs
 
 
-def _normalized(k: Column, clock_ms: Column, allowed: tuple[str, ...]) -> Column:
+def _normalized(k: Column, clock_ms: Column, allowed: tuple[str, ...], read_type: TypeReader) -> Column:
     """Stage 3: typed values and per-field verdicts from classified fields ``k``."""
 
     def v(name: str) -> Column:
@@ -82,7 +98,7 @@ def _normalized(k: Column, clock_ms: Column, allowed: tuple[str, ...]) -> Column
     def kd(name: str) -> Column:
         return k[f"{name}_kind"]
 
-    type_text = F.when(kd("event_type") == F.lit("STRING"), F.try_variant_get(v("event_type"), "$", "string"))
+    type_text = F.when(kd("event_type") == F.lit("STRING"), read_type(F.try_variant_get(v("event_type"), "$", "string")))
     falsy = is_falsy_time(v("timestamp"), kd("timestamp"))
     session_kind = kd("session_id")
     return F.struct(
@@ -111,14 +127,14 @@ def _finished(n: Column, is_obj: Column, not_object_reason: str) -> Column:
     return F.struct(*[n[c].alias(c) for c in EVENT_FIELDS], reasons.alias("reasons"))
 
 
-def _single(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+def _single(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYPES, read_type: TypeReader = type_as_sent) -> DataFrame:
     """Single-event requests with ``_n`` (normalized fields) and ``_event`` (event and reasons)."""
     cols = requests.columns
     body = F.col("body")
     parsed = with_document(requests.where(F.col("route") == F.lit(SINGLE_ROUTE)), body, cols)
     picked = parsed.select(*cols, "_doc", pick_fields(F.col("_doc"), EVENT_FIELDS).alias("_f"))
     typed = picked.select(*cols, "_doc", classify_fields(F.col("_f"), EVENT_FIELDS).alias("_k"))
-    normal = typed.select(*cols, "_doc", _normalized(F.col("_k"), _clock(), allowed).alias("_n"))
+    normal = typed.select(*cols, "_doc", _normalized(F.col("_k"), _clock(), allowed, read_type).alias("_n"))
     obj = F.col("_doc").isNotNull()
     return normal.select(*cols, obj.alias("_is_object"), "_n", _finished(F.col("_n"), obj, NOT_AN_OBJECT).alias("_event"))
 
@@ -173,7 +189,7 @@ def ingest_events(requests: DataFrame) -> Ingested:
     return Ingested(accepted, rejected, obs)
 
 
-def _checked_envelopes(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+def _checked_envelopes(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYPES, read_type: TypeReader = type_as_sent) -> DataFrame:
     """Bulk requests with ``_events`` (checked events) and ``_reasons`` (empty when accepted)."""
     cols = requests.columns
     body = F.col("body")
@@ -192,7 +208,7 @@ def _checked_envelopes(requests: DataFrame, allowed: tuple[str, ...] = EVENT_TYP
     )
     normal = typed.select(
         *cols, "_doc",
-        F.transform("_items", lambda s: F.struct(s["is_obj"].alias("is_obj"), _normalized(s["k"], clock, allowed).alias("n"))).alias("_items"),
+        F.transform("_items", lambda s: F.struct(s["is_obj"].alias("is_obj"), _normalized(s["k"], clock, allowed, read_type).alias("n"))).alias("_items"),
     )
     checked = normal.select(
         *cols, "_doc",
@@ -237,16 +253,25 @@ def ingest_bulk(requests: DataFrame) -> BulkIngested:
     return BulkIngested(accepted, counts, rejected, obs)
 
 
-def checked_requests(requests: DataFrame) -> tuple[DataFrame, Observation]:
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """The requests of both routes that are not accepted, with all their columns."""
+    single, _ = _counted(_single(requests), "rejected_single", F.size("_event.reasons") == 0)
+    bulk, _ = _counted(_checked_envelopes(requests), "rejected_bulk", F.size("_reasons") == 0)
+    columns = [F.col(f"`{c}`") for c in requests.columns]
+    return single.where(F.size("_event.reasons") > 0).select(*columns).unionByName(bulk.where(F.size("_reasons") > 0).select(*columns))
+
+
+def checked_requests(requests: DataFrame, read_type: TypeReader = type_as_sent) -> tuple[DataFrame, Observation]:
     """Every request of both routes with its verdict, and an observation of the verdicts' counts.
 
+    ``read_type`` turns the event type that a client sent into the one that is judged and kept.
     Columns: ``request_id``, ``route``, ``accepted``, ``reasons`` (the distinct parts that broke
     a rule, ascending), ``body`` (of rejected requests) and ``events`` (of accepted ones).
     """
     columns = ["request_id", "route", "body", F.col("_texts"), F.col("_events")]
-    single = _single(requests).select("*", F.col("_event.reasons").alias("_texts"), F.array("_event").alias("_events"))
+    single = _single(requests, read_type=read_type).select("*", F.col("_event.reasons").alias("_texts"), F.array("_event").alias("_events"))
     texts = F.coalesce(F.flatten("_events.reasons"), F.col("_reasons"))
-    bulk = _checked_envelopes(requests).select("*", texts.alias("_texts"))
+    bulk = _checked_envelopes(requests, read_type=read_type).select("*", texts.alias("_texts"))
     accepted = F.size("_texts") == 0
     both, obs = _counted(single.select(*columns).unionByName(bulk.select(*columns)), "ingest", accepted)
     part = F.create_map(*[F.lit(text) for pair in PARTS.items() for text in pair])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.operators import api
-from sessionflow.plans.jobs import ingest_requests
+from sessionflow.plans.jobs import ingest_requests, recover_requests
 from sessionflow.sources.tables import read_table, spread
 from sessionflow.sources.workspace import run_folder
 
@@ -53,6 +53,13 @@ def ingest_and_store(spark: SparkSession, tables: str) -> DataFrame:
     return run.requests.select("request_id", "route", "accepted", stored, "reasons")
 
 
+def recover_rejected_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The events of rejected requests whose only fault was an event type in an old name or other writing."""
+    folder = run_folder(spark, "recovery")
+    api.rejected_requests(requests(spark, tables)).write.parquet(f"{folder}/rejected")
+    return recover_requests(spark.read.parquet(f"{folder}/rejected"), folder).events
+
+
 def _json_whole_sql(path: str) -> str:
     """SQL for the lenient integer rule on one JSON field of ``doc``."""
     kind, text = f"json_type(doc, '{path}')", f"json_extract_string(doc, '{path}')"
@@ -200,3 +207,25 @@ WITH single AS ({SINGLE_REQUESTS_SQL}
 SELECT request_id, route, len(reasons) = 0 AS accepted,
        CAST(CASE WHEN len(reasons) = 0 THEN n ELSE 0 END AS BIGINT) AS events, reasons
 FROM verdicts"""
+
+
+# DuckDB lower-cases some letters to ASCII that Spark keeps apart, so only ASCII types are repaired.
+_REPAIRED_SQL = r"""
+SELECT *, is_object AND user_id IS NOT NULL AND item_id IS NOT NULL AND "timestamp" IS NOT NULL AND session_ok
+          AND COALESCE(repaired IN ('view', 'addtocart', 'transaction'), FALSE) AS passes
+FROM (
+  SELECT *, CASE lower(trim(event_type, E' \t\n\r')) WHEN 'page_view' THEN 'view' WHEN 'add_to_cart' THEN 'addtocart'
+                 WHEN 'purchase' THEN 'transaction' ELSE lower(trim(event_type, E' \t\n\r')) END AS repaired
+  FROM (SELECT * REPLACE (CASE WHEN regexp_full_match(event_type, '[\x00-\x7f]*') THEN event_type END AS event_type) FROM checked)
+)"""
+
+# Requests that pass with repaired types and did not pass before; bulk requests as a whole.
+RECOVER_REJECTED_REQUESTS_SQL = f"""
+WITH single AS ({SINGLE_REQUESTS_SQL} SELECT *, 0 AS position FROM ({_REPAIRED_SQL})),
+bulk AS ({BULK_REQUESTS_SQL} {_REPAIRED_SQL}),
+judged AS (
+  SELECT request_id, position, user_id, item_id, repaired, "timestamp", session_id, passes, valid FROM single
+  UNION ALL SELECT request_id, position, user_id, item_id, repaired, "timestamp", session_id, passes, valid FROM bulk
+)
+SELECT request_id, position, user_id, item_id, repaired AS event_type, "timestamp", session_id FROM judged
+QUALIFY bool_and(passes) OVER (PARTITION BY request_id) AND NOT bool_and(valid) OVER (PARTITION BY request_id)"""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.operators import attribution, behaviour, reports, sessions
+from sessionflow.operators import attribution, behaviour, recommendations, reports, sessions
 from sessionflow.plans.lake_panels import BUSIEST_USERS_SQL
 from sessionflow.plans.lake_sessions import LAKE_SESSIONS_SQL, lake
 from sessionflow.sources.workspace import run_folder
@@ -56,6 +56,21 @@ def crawler_exclusion(spark: SparkSession, tables: str) -> DataFrame:
     return crawler_impact(lake(spark, tables), run_folder(spark, "crawler-impact")).reports
 
 
+def recommend_items(events: DataFrame, folder: str, k: int = 10) -> DataFrame:
+    """Stores what users showed interest in and how items relate, and recommends from both tables."""
+    spark = events.sparkSession
+    recommendations.interests(events).write.parquet(f"{folder}/interests")
+    seen = spark.read.parquet(f"{folder}/interests")
+    recommendations.related_items(seen).write.parquet(f"{folder}/related_items")
+    recommendations.recommended_items(seen, spark.read.parquet(f"{folder}/related_items"), k).write.parquet(f"{folder}/recommended_items")
+    return spark.read.parquet(f"{folder}/recommended_items")
+
+
+def recommended_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten items to recommend to every visitor."""
+    return recommend_items(lake(spark, tables), run_folder(spark, "recommendations"))
+
+
 # Each session's known event types in time order, runs of one type written once.
 SESSION_PATH_PATTERNS_SQL = LAKE_SESSIONS_SQL + """
 , steps AS (

@@ -7,7 +7,9 @@ count needs a second pass over the input.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from sessionflow.schema import (
 )
 from sessionflow.sources.lake import read_event_lake
 from sessionflow.sources.session_table import JdbcSessionTable, ParquetSessionTable
+from sessionflow.sources.workspace import finished_folders
 
 
 class LoadVerificationError(RuntimeError):
@@ -90,6 +93,46 @@ def ingest_requests(requests: DataFrame, folder: str) -> IngestRun:
     return IngestRun(stored, spark.read.parquet(f"{folder}/events"), accepted, rejected)
 
 
+@dataclass
+class Recovery:
+    """What all runs so far recovered and rejected again, and how many requests this run did."""
+
+    events: DataFrame
+    rejected: DataFrame
+    recovered: int
+    still_rejected: int
+
+
+def recover_requests(rejected: DataFrame, folder: str) -> Recovery:
+    """Judges rejected requests again with their event types repaired, and stores what came of it.
+
+    Every run writes one new table ``<folder>/run-...`` in one partition per outcome: requests that
+    now pass with their events, the others with body and reasons. A request that a finished run
+    holds is not judged again, so a repeated run stores nothing twice, and one that broke off
+    counts as if it had never started.
+    """
+    spark = rejected.sparkSession
+
+    def judged(runs: list[str], schema: StructType) -> DataFrame:
+        return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(run).select(*schema.names) for run in runs])
+
+    earlier = finished_folders(spark, folder, "run-")
+    if earlier:
+        known = judged(earlier, rejected.select("request_id").schema)
+        rejected = rejected.join(known, "request_id", "left_anti")
+    checked, verdicts = api.checked_requests(rejected, api.repaired_type)
+    run = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+    checked.write.partitionBy("accepted").parquet(run)
+    requests = judged([*earlier, run], checked.schema)
+    events = requests.where("accepted").select("request_id", F.posexplode("events").alias("position", "event"))
+    return Recovery(
+        events=events.select("request_id", "position", "event.*"),
+        rejected=requests.where("NOT accepted").select("request_id", "route", "reasons", "body"),
+        recovered=observed(verdicts, "accepted"),
+        still_rejected=observed(verdicts, "rejected"),
+    )
+
+
 @dataclass
 class LoadRun:
     """What one session load did."""

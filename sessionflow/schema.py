@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 # The three event types the shop emits; matching is exact and case-sensitive.
 EVENT_TYPES = ("view", "addtocart", "transaction")
 VIEW, ADDTOCART, TRANSACTION = EVENT_TYPES
+# Names that older clients still send, and what they are called now.
+OLD_EVENT_TYPES = {"page_view": VIEW, "add_to_cart": ADDTOCART, "purchase": TRANSACTION}
 
 # A user's session ends after a silence strictly longer than this (30 minutes).
 SESSION_GAP_MS = 1_800_000

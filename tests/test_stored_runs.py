@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from sessionflow.operators import api
 from sessionflow.plans import api_ingest, jobs, streams, topic, warehouse
 from sessionflow.schema import WAREHOUSE_SCHEMA
 from tests.helpers import assert_same_rows, duck
 
 QUERIES = {
     api_ingest.ingest_and_store: api_ingest.INGEST_AND_STORE_SQL,
+    api_ingest.recover_rejected_requests: api_ingest.RECOVER_REJECTED_REQUESTS_SQL,
     warehouse.repair_session_table: warehouse.REPAIR_SESSION_TABLE_SQL,
     streams.stream_to_external_index: streams.STREAM_TO_EXTERNAL_INDEX_SQL,
     streams.delivery_counts: streams.DELIVERY_COUNTS_SQL,
@@ -75,3 +78,31 @@ def test_repair_keeps_the_fullest_copy_and_is_stable(spark, tmp_path):
 def test_index_ids_name_the_record(spark, sf001):
     ids = spark.read.parquet(f"{sf001}/topic_records.parquet").select(F.concat_ws("_", "topic", "partition", "offset").alias("doc_id"))
     assert streams.stream_to_external_index(spark, sf001).select("doc_id").exceptAll(ids).count() == 0
+
+
+def test_recovery_repairs_types_only_and_runs_once(spark, tmp_path):
+    def event(kind, **more):
+        return json.dumps({"user_id": 1, "item_id": 2, "event_type": kind, "timestamp": 5, **more})
+
+    # Made-up request bodies.
+    bodies = {
+        1: ("/ingest", event(" Page_View\r\n")), 2: ("/ingest", event("view")), 3: ("/ingest", event("purchase", user_id="x")),
+        4: ("/ingest", event("v\u0456ew")), 5: ("/ingest", event(7)), 6: ("/ingest/bulk", f'{{"events": [{event("view")}, {event("ADD_TO_CART")}]}}'),
+        7: ("/ingest/bulk", f'{{"events": [{event("VIEW")}, {event("page view")}]}}'), 8: ("/ingest/bulk", '{"events": []}'),
+        9: ("/ingest", event("\u00a0view")),
+    }
+    rows = [(k, dt.datetime(2026, 6, 1), *v) for k, v in bodies.items()]
+    received = spark.createDataFrame(rows, "request_id BIGINT, received_at TIMESTAMP, route STRING, body STRING")
+    rejected = api.rejected_requests(received)
+    first = jobs.recover_requests(rejected.where("request_id < 9"), str(tmp_path))
+    assert (first.recovered, first.still_rejected) == (2, 4)
+    expected = [(1, 0, "view"), (6, 0, "view"), (6, 1, "addtocart")]
+    assert sorted((r.request_id, r.position, r.event_type) for r in first.events.collect()) == expected
+    again = jobs.recover_requests(rejected, str(tmp_path))
+    assert (again.recovered, again.still_rejected) == (0, 1)
+    assert sorted((r.request_id, r.position, r.event_type) for r in again.events.collect()) == expected
+    third = jobs.recover_requests(rejected, str(tmp_path))
+    assert (third.recovered, third.still_rejected) == (0, 0)
+    kept = jobs.recover_requests(rejected, str(tmp_path)).rejected.collect()
+    assert {r.request_id: r.reasons for r in kept} == {3: ["user_id"], 4: ["event_type"], 5: ["event_type"], 7: ["event_type"], 9: ["event_type"]}
+    assert all(r.body == bodies[r.request_id][1] for r in kept)
