@@ -11,7 +11,7 @@ from sessionflow.schema import ADDTOCART, EVENT_TYPES, SCORE_WEIGHTS, TRANSACTIO
 
 SPAN_MS = 3_600_000
 NEXT_ITEMS = 5
-RELATED = 50
+RELATED = 20
 PRIOR_VISITORS = 10.0
 POPULAR = 100
 
