@@ -36,57 +36,87 @@ _COUNTS = ["_rows", "_views", "_carts", "_purchases"]
 _CELL = ["_cell", "_first", "_last", *_COUNTS]
 _BY_CELL = {"_first": "min", "_last": "max", **dict.fromkeys(_COUNTS, "sum")}
 # ``whole`` is false in the rows of events without a user or a time, which only tell the time.
-_CELL_ROWS = "user_id BIGINT, whole BOOLEAN, newest BIGINT, " + ", ".join(f"{c} BIGINT" for c in _CELL)
-_CHANGES = "user_id BIGINT, whole BOOLEAN, newest BIGINT, session_number BIGINT, gone BOOLEAN, " + ", ".join(f"{c} BIGINT" for c in _CELL[1:])
+# Both kinds of rows cross the state packed: for each user Spark handles every column apart.
+_PACKED_CELLS = "user_id BIGINT, whole BOOLEAN, cells BINARY"
+_CHANGED = ["user_id", "whole", "newest", "session_number", "gone", *_CELL[1:]]
+_CHANGES = ", ".join(f"{c} BIGINT" for c in _CHANGED)
 _STATE = "cells BINARY, sessions_before BIGINT, newest BIGINT"
 _LOG = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SESSION_SCHEMA) + ", newest BIGINT, batch_id BIGINT"
 _KEY = ["user_id", "session_id"]
 
 
 def _rolled_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per user and cell of each batch of events."""
+    """One row per user of each batch of events, with the user's cells."""
     for batch in batches:
-        yield batch.groupby(["user_id", "whole", "_cell"], as_index=False).agg({"newest": "max"} | _BY_CELL)
+        rolled = batch.groupby(["user_id", "whole", "_cell"], as_index=False).agg({"newest": "max"} | _BY_CELL)
+        users = rolled[["user_id", "whole"]].drop_duplicates()
+        cells = np.split(rolled[["newest", *_CELL]].to_numpy(np.int64), users.index[1:])
+        yield users.assign(cells=[c.tobytes() for c in cells])
 
 
-def _numbered(cells: pd.DataFrame, gap_ms: int, before: int) -> pd.DataFrame:
-    """Sessions of one user's cells, numbered on from ``before``."""
-    cells = cells.sort_values("_cell")
-    # Differences of Python's whole numbers cannot overflow.
-    opens = [1, *(int(first - last > gap_ms) for first, last in zip(cells["_first"].tolist()[1:], cells["_last"].tolist()))]
-    numbers = before + np.cumsum(opens[: len(cells)], dtype=np.int64)
-    return cells.groupby(numbers).agg(_BY_CELL).rename_axis("session_number")
+def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The changed sessions of many users as rows."""
+    for batch in batches:
+        rows = np.frombuffer(b"".join(batch["changes"]), np.int64)
+        yield pd.DataFrame(rows.reshape(-1, len(_CHANGED)), columns=_CHANGED)
+
+
+def _merged(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Rows of cell columns combined by ``groups``, whose equal values stand together."""
+    if not len(rows):
+        return rows
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    first, last = np.minimum.reduceat(rows[:, 1], starts), np.maximum.reduceat(rows[:, 2], starts)
+    return np.column_stack([rows[starts, 0], first, last, np.add.reduceat(rows[:, 3:], starts)])
+
+
+def _sessions(cells: np.ndarray, gap_ms: int) -> np.ndarray:
+    """One user's sessions in order, from cells in order."""
+    # The next cell begins later, so that its distance fits an unsigned number, however large.
+    silent = (cells[1:, 1] - cells[:-1, 2]).view(np.uint64) > np.uint64(gap_ms)
+    return _merged(cells, np.r_[0, np.cumsum(silent)][: len(cells)])
 
 
 def _changed_sessions(
     key: tuple[int, bool], batches: Iterator[pd.DataFrame], state: GroupState, gap_ms: int, lateness_ms: int | None
 ) -> Iterator[pd.DataFrame]:
-    """The sessions of one user that a trigger's cells add, change or remove (``gone``)."""
-    new = pd.concat(list(batches))
-    newest = int(new["newest"].max())
-    user = {"user_id": key[0], "whole": key[1]}
+    """The sessions of one user that a trigger's cells add, change or remove (``gone``).
+
+    Most users bring a few cells, so that any work on data frames would cost more than the sessions.
+    """
+    new = np.frombuffer(b"".join(cells for batch in batches for cells in batch["cells"]), np.int64).reshape(-1, 1 + len(_CELL))
+    newest, new = int(new[:, 0].max()), new[:, 1:]
     if not key[1]:
-        yield pd.DataFrame([user | {"newest": newest, "session_number": 0, "gone": True} | dict.fromkeys(_CELL[1:], 0)])
+        yield _packed(key, newest, np.zeros(1, np.int64), np.ones(1, np.int64), np.zeros((1, len(_CELL)), np.int64))
         return
     stored, before, seen = state.get if state.exists else (b"", 0, None)
-    old = pd.DataFrame(np.frombuffer(bytes(stored), np.int64).reshape(-1, len(_CELL)), columns=_CELL)
+    old = np.frombuffer(bytes(stored), np.int64).reshape(-1, len(_CELL))
     if lateness_ms is not None and seen is not None:
-        new = new[new["_last"] >= seen - lateness_ms]
-    cells = pd.concat([old, new[_CELL]]).groupby("_cell", as_index=False).agg(_BY_CELL)
-    was, now = _numbered(old, gap_ms, before), _numbered(cells, gap_ms, before)
+        new = new[new[:, 2] >= seen - lateness_ms]
+    cells = np.concatenate([old, new])
+    cells = cells[np.argsort(cells[:, 0], kind="stable")]
+    cells = _merged(cells, cells[:, 0])
+    was, now = _sessions(old, gap_ms), _sessions(cells, gap_ms)
+    both = min(len(was), len(now))
+    differs = np.ones(len(now), bool)
+    differs[:both] = (now[:both, 1:] != was[:both, 1:]).any(axis=1)
+    changed = np.flatnonzero(differs)
+    numbers = before + 1 + np.r_[changed, np.arange(both, len(was))]
+    gone = np.r_[np.zeros(len(changed), np.int64), np.ones(len(was) - both, np.int64)]
     newest = max(newest, seen or newest)
     if lateness_ms is not None:
         # Cells that may still come begin more than a gap after the end of these sessions.
-        done = now.index[now["_last"] < newest - lateness_ms - 2 * gap_ms]
+        done = np.flatnonzero(now[:, 2] < newest - lateness_ms - 2 * gap_ms)
         if len(done):
-            cells = cells[cells["_first"] > now.loc[done[-1], "_last"]]
-            before = int(done[-1])
-    state.update((cells[_CELL].to_numpy(np.int64).tobytes(), before, newest))
-    both = now.index.intersection(was.index)
-    same = (now.loc[both] == was.loc[both]).all(axis=1)
-    gone = was.loc[was.index.difference(now.index)]
-    changes = pd.concat([now.drop(both[same]).assign(gone=False), gone.assign(gone=True)]).reset_index()
-    yield changes.assign(**user, newest=newest)[["user_id", "whole", "newest", "session_number", "gone", *_CELL[1:]]]
+            cells = cells[cells[:, 1] > now[done[-1], 2]]
+            before += int(done[-1]) + 1
+    state.update((cells.tobytes(), before, newest))
+    yield _packed(key, newest, numbers, gone, np.concatenate([now[changed], was[both:]]))
+
+
+def _packed(key: tuple[int, bool], newest: int, numbers: np.ndarray, gone: np.ndarray, found: np.ndarray) -> pd.DataFrame:
+    user = np.tile(np.array([key[0], key[1], newest], np.int64), (len(numbers), 1))
+    return pd.DataFrame({"changes": [np.column_stack([user, numbers, gone, found[:, 1:]]).tobytes()]})
 
 
 def session_changes(records: DataFrame, gap_ms: int = SESSION_GAP_MS, lateness_ms: int | None = None) -> DataFrame:
@@ -100,15 +130,16 @@ def session_changes(records: DataFrame, gap_ms: int = SESSION_GAP_MS, lateness_m
         F.coalesce(user, F.lit(0)).alias("user_id"),
         (user.isNotNull() & time.isNotNull()).alias("whole"),
         F.col("broker_ms").alias("newest"),
-        F.coalesce(sessions.cell_of(gap_ms), F.lit(0)).alias("_cell"),
+        F.when(user.isNotNull() & time.isNotNull(), sessions.cell_of(gap_ms)).otherwise(0).alias("_cell"),
         F.coalesce(time, F.lit(0)).alias("_first"), F.coalesce(time, F.lit(0)).alias("_last"),
         F.lit(1).cast("long").alias("_rows"), *flags,
     )
     rows = rows.withColumn("user_id", F.when(F.col("whole"), F.col("user_id")).otherwise(0))
     update = functools.partial(_changed_sessions, gap_ms=gap_ms, lateness_ms=lateness_ms)
-    return rows.mapInPandas(_rolled_up, _CELL_ROWS).groupBy("user_id", "whole").applyInPandasWithState(
-        update, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout
+    packed = rows.mapInPandas(_rolled_up, _PACKED_CELLS).groupBy("user_id", "whole").applyInPandasWithState(
+        update, "changes BINARY", _STATE, "update", GroupStateTimeout.NoTimeout
     )
+    return packed.mapInPandas(_unpacked, _CHANGES).withColumns({c: F.col(c).cast("boolean") for c in ("whole", "gone")})
 
 
 def start_live_sessions(
@@ -129,13 +160,14 @@ def start_live_sessions(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        named = sessions.scored_sessions(batch.where("whole"))
-        # A removed session has no times; the rows of no user only carry the newest time.
-        shaped = named.select(
-            *_KEY, *[F.when(~F.col("gone"), F.col(c)).alias(c) for c in SESSION_COLUMNS if c not in _KEY], "newest"
+        named = sessions.scored_sessions(batch)
+        # A removed session has no times; the rows of no user only carry the newest time. One pass over
+        # the batch, since each one updates the state anew.
+        log = named.select(
+            *[F.when(F.col("whole"), F.col(c)).alias(c) for c in _KEY],
+            *[F.when(~F.col("gone"), F.col(c)).alias(c) for c in SESSION_COLUMNS if c not in _KEY],
+            "newest", F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        clock = batch.agg(F.max("newest").alias("newest")).where("newest IS NOT NULL")
-        log = shaped.unionByName(clock, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
         log.write.mode("overwrite").parquet(f"{path}/changes-{batch_id:012d}")
         if (batch_id + 1) % merge_every == 0:
             _latest(batch.sparkSession, path).write.mode("overwrite").parquet(f"{path}/merged-{batch_id:012d}")

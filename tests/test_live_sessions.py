@@ -79,3 +79,12 @@ def test_lateness_limit_keeps_numbers(spark, tmp_path):
         [(1, 600, 600), (2, 700, 700)],
     ], lateness_ms=60 * MINUTE)
     assert seen[-1] == {("1_1", 1), ("1_2", 1), ("1_3", 2), ("1_4", 1)}
+
+
+def test_a_trigger_updates_each_user_once(spark, tmp_path):
+    records(spark, [(user, 5 * at, 100) for user in range(20) for at in range(3)]).write.parquet(str(tmp_path / "topic"))
+    stream = spark.readStream.schema(RECORD_SCHEMA).parquet(str(tmp_path / "topic"))
+    query = start_live_sessions(stream, str(tmp_path / "out"), str(tmp_path / "ck"), CATCH_UP)
+    query.awaitTermination()
+    assert sum(progress["stateOperators"][0]["numRowsUpdated"] for progress in query.recentProgress) == 20
+    assert read_live_sessions(spark, str(tmp_path / "out")).count() == 20
