@@ -28,7 +28,7 @@ from sessionflow.schema import (
     WAREHOUSE_DDL_TYPES,
 )
 from sessionflow.sources.lake import read_event_lake
-from sessionflow.sources.session_table import JdbcSessionTable, ParquetSessionTable
+from sessionflow.sources.session_table import CatalogSessionTable, JdbcSessionTable, ParquetSessionTable
 from sessionflow.sources.workspace import finished_folders
 
 
@@ -282,7 +282,9 @@ class WarehouseLoad:
     sessions_left_out: int
 
 
-def load_warehouse_table(built: DataFrame, store: JdbcSessionTable, mode: str = "overwrite") -> WarehouseLoad:
+def load_warehouse_table(
+    built: DataFrame, store: JdbcSessionTable | CatalogSessionTable, mode: str = "overwrite"
+) -> WarehouseLoad:
     """Stores sessions in the documented nine-column warehouse shape.
 
     The table is declared with the documented SQL types (``WAREHOUSE_DDL_TYPES``). Sessions

@@ -12,7 +12,7 @@ from sessionflow.plans import jobs, loads
 from sessionflow.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION_COLUMNS
 from sessionflow.sources.lake import read_event_lake, write_event_lake
 from sessionflow.sources.search_index import read_index, write_index_batch
-from sessionflow.sources.session_table import SESSION_JDBC_TYPES, JdbcSessionTable, ParquetSessionTable
+from sessionflow.sources.session_table import SESSION_JDBC_TYPES, CatalogSessionTable, JdbcSessionTable, ParquetSessionTable
 from sessionflow.sources.topic import publish_events, read_records
 from tests.helpers import rows_of
 
@@ -133,6 +133,22 @@ def test_warehouse_load_declares_types_and_counts_left_out(spark, tmp_path):
     assert row.session_duration_seconds == 36.967 and row.session_id == "1_1"
 
 
+def test_warehouse_load_into_the_catalog(spark, tmp_path):
+    events = spark.createDataFrame([(u, 1, 1000, None, "view") for u in (1, 2, 3_000_000_000)], EVENT_SCHEMA)
+    store = CatalogSessionTable("warehouse_test", str(tmp_path / "sessions"))
+    for mode, rows in (("overwrite", 2), ("overwrite", 2), ("append", 4)):
+        load = jobs.load_warehouse_table(sessions.session_metrics(events), store, mode)
+        assert (load.rows_stored, load.sessions_left_out, load.table.count()) == (rows, 1, rows)
+    declared = {r.col_name: r.data_type for r in spark.sql("DESCRIBE warehouse_test").collect()}
+    assert declared["session_id"] == "varchar(36)" and declared["user_id"] == "int"
+
+
+def test_warehouse_projection_needs_no_database(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 1, 1000, None, "view")], EVENT_SCHEMA).write.parquet(str(tmp_path / "lake_events.parquet"))
+    monkeypatch.setattr(JdbcSessionTable, "write", None)
+    assert [r.session_id for r in loads.warehouse_projection(spark, str(tmp_path)).collect()] == ["1_1"]
+
+
 def test_only_the_hourly_load_needs_events(spark, tmp_path):
     spark.createDataFrame([], EVENT_SCHEMA).write.parquet(str(tmp_path / "lake_events.parquet"))
     assert tuple(loads.run_counts(spark, str(tmp_path)).first()) == (0, 0, 0)
