@@ -22,7 +22,8 @@ from sessionflow.functions.metrics import observation, observed
 from sessionflow.schema import EVENT_COLUMNS
 from sessionflow.sources.lake import LakeFiles, lake_files, read_files
 
-FILE_ROWS = 20_000_000
+# One task sorts a file's rows in memory, where each takes about 100 bytes.
+FILE_ROWS = 8_000_000
 
 
 @dataclass

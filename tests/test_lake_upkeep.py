@@ -12,7 +12,7 @@ from sessionflow.operators import attribution, traffic
 from sessionflow.plans import behaviour, lake_panels, streams, topic
 from sessionflow.plans.active_users import HourlyUsers, users_by_period
 from sessionflow.schema import EVENT_SCHEMA, RECORD_SCHEMA
-from sessionflow.sources.compaction import compact_lake, rows_by_file
+from sessionflow.sources.compaction import FILE_ROWS, compact_lake, rows_by_file
 from sessionflow.sources.lake import read_event_lake
 from sessionflow.streaming.ingest import await_all, decoded, start_lake_sink
 from sessionflow.streaming.resends import dropped_sends, first_sends, start_lake_without_resends
@@ -59,6 +59,12 @@ def test_compaction_of_a_streamed_lake(spark, sf001, tmp_path):
     assert read_event_lake(spark, lake).count() == records.count()
 
 
+def test_default_files_are_sorted_within_a_gigabyte():
+    session_id, event_type = 40, 16
+    row = 8 + 5 * 8 + session_id + event_type  # NULL marks, five fields and the texts
+    assert FILE_ROWS * row < 10**9
+
+
 def test_resent_events_after_a_restart(spark, sf001, tmp_path):
     records = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf001}/topic_records.parquet").limit(3000)
     folder = str(tmp_path / "out")
