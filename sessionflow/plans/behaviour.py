@@ -57,13 +57,18 @@ def crawler_exclusion(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def recommend_items(events: DataFrame, folder: str, k: int = 10) -> DataFrame:
-    """Stores what users showed interest in and how items relate, and recommends from both tables."""
+    """Stores what users showed interest in and how items relate, and recommends from these tables."""
     spark = events.sparkSession
-    recommendations.interests(events).write.parquet(f"{folder}/interests")
-    seen = spark.read.parquet(f"{folder}/interests")
-    recommendations.related_items(seen).write.parquet(f"{folder}/related_items")
-    recommendations.recommended_items(seen, spark.read.parquet(f"{folder}/related_items"), k).write.parquet(f"{folder}/recommended_items")
-    return spark.read.parquet(f"{folder}/recommended_items")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    seen = stored(recommendations.interests(events), "interests")
+    users = stored(recommendations.item_users(seen), "item_users")
+    related = stored(recommendations.related_items(seen, users), "related_items")
+    found = stored(recommendations.recommended_items(seen, users, related, k), "recommended_items")
+    return found.unionByName(stored(recommendations.popular_others(seen, users, found, k), "popular_items"))
 
 
 def recommended_items(spark: SparkSession, tables: str) -> DataFrame:

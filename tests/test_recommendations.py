@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
+
+from sessionflow.operators import recommendations
 from sessionflow.plans.behaviour import recommend_items
 
 HOUR = 3_600_000
@@ -52,3 +55,41 @@ def test_every_visitor_gets_ten_different_items(spark, sf001, tmp_path):
     per_user = rows.groupby("user_id")
     assert (per_user["rank"].apply(sorted).map(list) == per_user["rank"].size().map(lambda n: list(range(1, n + 1)))).all()
     assert (per_user.size() == 10).all() and not rows.duplicated(["user_id", "item_id"]).any()
+
+
+def made_up_tastes(spark):
+    # Made-up visits: every user opens 12 of 40 items, some twice, in an order of its own. Ids need all 64 bits.
+    ids = [(n - 20) * 3_000_000_007 for n in range(40)]
+    kinds = ("view", "view", "addtocart", "view", "transaction")
+    rows = [(u, ids[(u * 7 + n * n) % 40], HOUR * (n // 5) + n, None, kinds[(u + n) % 5]) for u in range(60) for n in range(12)]
+    return spark.createDataFrame([(u, i, t, s, e) for u, i, t, s, e in rows + rows[::3]], EVENTS)
+
+
+def shuffled_rows(plan):
+    """Rows that the shuffles of an executed plan wrote."""
+    stages = dict.fromkeys(("ResultQueryStage", "ShuffleQueryStage", "BroadcastQueryStage"), "plan")
+    inner = (stages | {"AdaptiveSparkPlan": "executedPlan"}).get(plan.nodeName())
+    below = [getattr(plan, inner)()] if inner else [plan.children().apply(n) for n in range(plan.children().size())]
+    written = plan.metrics().get("shuffleRecordsWritten")
+    return (written.get().value() if written.isDefined() else 0) + sum(map(shuffled_rows, below))
+
+
+def test_candidates_are_scored_where_the_user_is(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "KNOWN_LISTS", 5)
+    seen = recommendations.interests(made_up_tastes(spark)).cache()
+    users = recommendations.item_users(seen).cache()
+    related = recommendations.related_items(seen, users).cache()
+    found = recommendations.recommended_items(seen, users, related)
+    assert len(found.collect()) == 600
+    # An interest crosses to its item and back, with up to 20 candidates in one row; items cross once.
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 2 * seen.count() + 3 * 40
+
+
+@pytest.mark.parametrize("busy, known", [(5, 10_000), (10_000, 3), (14, 0)])
+def test_busy_users_and_sent_lists_change_nothing(spark, tmp_path, monkeypatch, busy, known):
+    events = made_up_tastes(spark)
+    usual = recommend_items(events, str(tmp_path / "usual")).collect()
+    monkeypatch.setattr(recommendations, "KNOWN_LISTS", known)
+    monkeypatch.setattr(recommendations, "BUSY_EVENTS", busy)
+    assert sorted(recommend_items(events, str(tmp_path / "other")).collect()) == sorted(usual)
+    assert any(row.score > 0 for row in usual)
